@@ -73,9 +73,9 @@ def segment_ratios(totals: DataFrame) -> DataFrame:
 
 
 def segment_metrics(labelled: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Totals, ratios, withdrawal mix and mean features in a single aggregation."""
-    measures = [*_totals(), _non_withdrawal_fraction(), *_feature_means()]
-    return segment_ratios(_per_segment(labelled, by).agg(*measures))
+    """Totals, ratios, withdrawal mix and, if the rows carry features, their means, in one aggregation."""
+    means = _feature_means() if set(FEATURES) <= set(labelled.columns) else []
+    return segment_ratios(_per_segment(labelled, by).agg(*_totals(), _non_withdrawal_fraction(), *means))
 
 
 def observed_types(rows: DataFrame) -> list[str]:

@@ -55,11 +55,8 @@ def total_measures(config: RFVConfig) -> dict[str, Column]:
 
 def merged_measures() -> dict[str, Column]:
     """Aggregates that combine rows of totals into coarser ones."""
-    return {
-        **{name: total(name) for name in ADDITIVE_TOTALS},
-        "sum_value": F.sum("sum_value"),
-        "max_tdate": F.max("max_tdate"),
-    }
+    sums = {name: F.sum(name) for name in (*ADDITIVE_TOTALS, "sum_value")}
+    return {**sums, "max_tdate": F.max("max_tdate")}
 
 
 def account_totals(ledger: DataFrame, config: RFVConfig, by: Sequence[Column | str] = ()) -> DataFrame:
