@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from typing import Literal, get_args
+from typing import Any, Literal, Self, get_args
 
 from segmill.functions.scores import SEGMENT_ORDER
 from segmill.functions.times import naive_utc
@@ -60,6 +60,16 @@ class RFVConfig:
         if not 0 <= self.rank_error < 1:
             raise ValueError(f"rank_error must be at least 0 and below 1: {self.rank_error}")
 
+    @classmethod
+    def from_settings(cls, settings: Mapping[str, Any]) -> Self:
+        """Settings as a JSON or YAML file gives them: lists for tuples, text for times and lookup codes."""
+        fields = {name: tuple(value) if isinstance(value, list) else value for name, value in settings.items()}
+        if isinstance(fields.get("as_of"), str):
+            fields["as_of"] = datetime.fromisoformat(fields["as_of"])
+        if fields.get("mapping") is not None:
+            fields["mapping"] = {int(code): name for code, name in fields["mapping"].items()}
+        return cls(**fields)
+
     @property
     def cuts(self) -> dict[str, tuple[float, float, float]]:
         """The cuts by score."""
