@@ -44,14 +44,15 @@ def lookup_code() -> Column:
 def segment_name() -> Column:
     """The standard name for a row's ``r``, ``f``, ``v`` and ``rfv``; null if it has no ``rfv``."""
     r, f, v, rfv = (F.col(name) for name in (*SCORES, "rfv"))
-    cohorts = list(SEGMENT_ORDER[: len(COHORT_RFV)])
-    wakefulness = F.when(r == TOP_SCORE, "awaken").otherwise("sleepy")
-    engagement = F.when(v == TOP_SCORE, "high").when((f <= 2) & (v <= 2), "unengaged").otherwise("median")
-    return (
-        F.when(rfv < len(cohorts), F.get(F.lit(cohorts), rfv.cast("int")))
-        .when(rfv == TOP_SCORE * len(SCORES), "Hero!")
-        .when(rfv.isNotNull(), F.concat_ws(", ", wakefulness, engagement))
-    )
+
+    def by_engagement(prefix: str) -> Column:
+        name = F.when(v == TOP_SCORE, f"{prefix}, high").when((f <= 2) & (v <= 2), f"{prefix}, unengaged")
+        return name.otherwise(f"{prefix}, median")
+
+    name = F.when(rfv == TOP_SCORE * len(SCORES), "Hero!")
+    for cohort in COHORT_RFV.values():
+        name = name.when(rfv == cohort, SEGMENT_ORDER[cohort])
+    return name.when(r == TOP_SCORE, by_engagement("awaken")).when(r < TOP_SCORE, by_engagement("sleepy"))
 
 
 def group_or_none(group: Column | str = "group") -> Column:

@@ -5,16 +5,19 @@ All times are UTC, held as TIMESTAMP_NTZ. Several built-ins (``date_trunc``, ``t
 results are the same in every zone.
 """
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 EPOCH = datetime(1970, 1, 1)
+MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
+_LONGER_THAN_ANY_SPAN = timedelta(days=10_000_000)
+
 
 def naive_utc(moment: datetime) -> datetime:
     """The same moment in UTC, without a zone. A time that has no zone is taken to be UTC already."""
@@ -35,19 +38,33 @@ def utc_column(frame: DataFrame, name: str) -> Column:
     return F.col(name).cast("timestamp_ntz")
 
 
-def seconds_between(start: datetime | Column, end: datetime | Column) -> Column:
-    """Seconds from ``start`` to ``end``, as a decimal that is exact to the microsecond."""
-    return (instant(end) - instant(start)).cast("decimal(18,6)")
+def elapsed(start: datetime | Column, end: datetime | Column) -> Column:
+    """The interval from ``start`` to ``end``. It compares with a ``timedelta``."""
+    return instant(end) - instant(start)
+
+
+def whole_seconds(span: Column) -> Column:
+    """The floor of an interval's seconds. Spark's cast cuts towards zero, so it is given a positive span."""
+    return (span + _LONGER_THAN_ANY_SPAN).cast("long") - int(_LONGER_THAN_ANY_SPAN.total_seconds())
 
 
-def epoch_seconds(moment: datetime | Column) -> Column:
+def microseconds(span: Column) -> Column:
+    """An interval's exact length, in integer arithmetic: a cast to decimal costs several times as much."""
+    seconds = span.cast("long")
+    fraction = span - seconds.cast("interval second")
+    return seconds * MICROS_PER_SECOND + (fraction * MICROS_PER_SECOND).cast("long")
+
+
+def epoch_seconds(moment: datetime | Column) -> Column | int:
     """Whole seconds since 1970, fractions cut off."""
-    return F.floor(seconds_between(EPOCH, moment)).cast("long")
+    if isinstance(moment, Column):
+        return whole_seconds(elapsed(EPOCH, moment))
+    return (naive_utc(moment) - EPOCH) // timedelta(seconds=1)
 
 
 def whole_days_between(start: datetime | Column, end: datetime | Column) -> Column:
     """Complete 24-hour days from ``start`` to ``end``, at full precision."""
-    return F.floor(F.floor(seconds_between(start, end)).cast("long") / SECONDS_PER_DAY)
+    return F.floor(whole_seconds(elapsed(start, end)) / SECONDS_PER_DAY)
 
 
 def days_since(moment: Column, as_of: datetime | Column) -> Column:
@@ -73,6 +90,6 @@ def hour_start(moment: Column) -> Column:
     return F.timestamp_add("HOUR", F.hour(moment), moment.cast("date").cast("timestamp_ntz"))
 
 
-def time_slot(moment: Column, seconds: int) -> Column:
-    """Numbers consecutive stretches of time. Two moments in one slot are less than ``seconds`` apart."""
-    return F.floor(epoch_seconds(moment) / seconds)
+def time_slot(moment: Column, length: timedelta) -> Column:
+    """Numbers consecutive stretches of time. Two moments in one slot are less than ``length`` apart."""
+    return F.floor(epoch_seconds(moment) / int(length.total_seconds()))

@@ -31,7 +31,10 @@ def fit_clusters(features: DataFrame, folder: str, clusters: int = 7, seed: int
     stages = [
         VectorAssembler(inputCols=list(LOG_FEATURES), outputCol="point"),
         StandardScaler(inputCol="point", outputCol="scaled"),
-        KMeans(featuresCol="scaled", predictionCol="cluster", k=clusters, seed=seed, maxIter=100, tol=0.01),
+        # The block solver fails when there are fewer distinct points than clusters.
+        KMeans(
+            featuresCol="scaled", predictionCol="cluster", k=clusters, seed=seed, maxIter=100, tol=0.01, solver="row"
+        ),
     ]
     Pipeline(stages=stages).fit(features.withColumns(log_features())).write().overwrite().save(f"{folder}/clusters")
 

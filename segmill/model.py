@@ -5,30 +5,37 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from segmill.config import RFVConfig
-from segmill.operators.ledger import prepare_ledger
+from segmill.operators import summary
+from segmill.operators.ledger import label_transactions, prepare_ledger
 from segmill.operators.segments import SEGMENT_COLUMNS
-from segmill.operators.summary import segment_summary
-from segmill.operators.totals import account_totals, merge_totals
+from segmill.operators.totals import account_totals, account_volumes, type_volume
 from segmill.plans.segmentation import Segmentation, segment_from_totals
 from segmill.sources.catalog import DEFAULT_DATABASE, publish
-from segmill.sources.schemas import prepare_accounts
 from segmill.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class RFVModel(Segmentation):
-    """A fitted segmentation. It never changes, and none of its methods reads the transactions again.
+    """A fitted segmentation of a ``ledger``. It never changes, so its methods can be called in any order.
 
     Wherever a method takes a ``lookup``, that is a table of ``code`` and ``group`` with the caller's own
     segment names.
     """
 
-    type_totals: DataFrame
+    ledger: DataFrame
 
     def summary(self, lookup: DataFrame | None = None) -> DataFrame:
-        """The report: customers, volume, ticket size, transaction mix and mean features per segment."""
-        order, types = self.config.segment_order, self.config.types
-        return segment_summary(self.members(lookup), self.type_totals, order, types)
+        """The report: customers, volume, ticket size, transaction mix and mean features per segment.
+
+        The volumes of the types listed in the settings were totalled during the fit. If none are listed,
+        the report reads the ledger once more, to find the types and total them.
+        """
+        metrics = summary.segment_metrics(self.cells(lookup))
+        if self.config.types is None:
+            by_type = materialize(account_volumes(self.ledger, ["ttype"]))
+            labelled = label_transactions(by_type, self.members(lookup))
+            metrics = summary.join_segment_metrics(metrics, summary.segment_type_volume(labelled))
+        return summary.segment_summary(metrics, self.config.segment_order)
 
     def transform(self, lookup: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
         """The segment table and the report."""
@@ -58,7 +65,7 @@ class RFVSegmenter:
             TiedEdgesError: Bin edges coincide and the settings don't allow it.
         """
         config = self.config or RFVConfig()
-        ledger, accounts = prepare_ledger(transactions), prepare_accounts(accounts)
-        type_totals = materialize(account_totals(ledger, config, by=["ttype"]))
-        fitted = segment_from_totals(accounts, merge_totals(type_totals), config)
-        return RFVModel(fitted.standing, config, fitted.edges, type_totals)
+        ledger = prepare_ledger(transactions)
+        volumes = {name: type_volume(ttype) for ttype, name in summary.volume_names(config.types or ()).items()}
+        fitted = segment_from_totals(accounts, account_totals(ledger, config, extra=volumes), config)
+        return RFVModel(fitted.standing, config, fitted.edges, ledger)

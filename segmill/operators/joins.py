@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from segmill.functions.amounts import or_zero, total
 from segmill.sources.scratch import small_table
 
+# The part of the rows from which key sizes are estimated. It steers the work only, never the result.
+PROBE_FRACTION = 0.01
+
 _SIZE_UNITS = "kmgtp"
 _BYTES_PER_FIELD = 8
-_SMALLEST_HOT_SHARE = 1e-4
-_COUNTERS_PER_HEAVY_KEY = 16
+_PIECES_PER_TASK = 4
 
 
 def lookup_join(
@@ -44,20 +46,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table.agg(total(row_bytes)).first()[0] <= limit
 
 
-def heavy_keys(rows: DataFrame, key: Column, min_share: float) -> DataFrame:
-    """The non-null keys that hold about ``min_share`` of the rows or more, found in one pass.
-
-    Returns ``key``, its estimated ``rows`` and the exact ``all_rows``. The estimate comes from a
-    frequent-items sketch and is off by less than a quarter of ``min_share``, in any row order.
-    """
-    most = math.ceil(2 / min_share)
-    counters = math.ceil(_COUNTERS_PER_HEAVY_KEY / min_share)
-    sketch = rows.where(key.isNotNull()).agg(
-        F.call_function("approx_top_k", key, F.lit(most), F.lit(counters)).alias("top"),
-        F.count("*").alias("all_rows"),
-    )
-    candidates = sketch.select(F.inline("top").alias("key", "rows"), "all_rows")
-    return candidates.where(F.col("rows") >= F.col("all_rows") * min_share)
+def _hot_keys(rows: DataFrame, key: Column, min_share: float) -> dict:
+    """The estimated share of each key that holds at least ``min_share``: at most ``1 / min_share`` keys."""
+    counts = rows.select(key.alias("key")).sample(PROBE_FRACTION, seed=0).groupBy("key").count()
+    shares = counts.select("key", (F.col("count") / counts.agg(F.sum("count")).scalar()).alias("share"))
+    return dict(shares.where(F.col("share") >= min_share).collect())
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -68,16 +61,12 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     spark = facts.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pieces = _PIECES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
-    hot = heavy_keys(facts, key_hash, max(0.5 / tasks, _SMALLEST_HOT_SHARE)).collect()
+    hot = [(key, math.ceil(share * pieces)) for key, share in _hot_keys(facts, key_hash, 1 / pieces).items()]
     if not hot:
         return facts.join(lookup, list(keys), how)
-    spreads = small_table(
-        spark,
-        [(row.key, math.ceil(4 * tasks * row.rows / row.all_rows)) for row in hot],
-        "_hot_key bigint, _spread int",
-    )
+    spreads = small_table(spark, hot, "_hot_key bigint, _spread int")
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(F.broadcast(spreads), key_hash == F.col("_hot_key"), "left")

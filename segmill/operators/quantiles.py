@@ -56,7 +56,7 @@ class _Cell:
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, probabilities: Sequence[float]
 ) -> dict[tuple, Quantiles]:
-    """Linearly interpolated quantiles of ``value`` for each combination of the non-null ``keys``.
+    """Linearly interpolated quantiles of ``value`` for each combination of one or more non-null ``keys``.
 
     Nulls and NaN are ignored, and a group without values is absent from the result.
     """

@@ -1,18 +1,20 @@
 """The segment report.
 
-Its inputs are *labelled* totals: rows per account (or per account and type) that carry a ``group``. The
-ledger itself is never joined to the segments. Rows with a null group are left out.
+Accounts with the same scores and cohorts always share their segments, whatever the lookup. So they are first
+added up into *cells*, of which there are a few dozen, and everything else works on labelled cells: cells
+with a ``group``. Rows with a null group are left out.
 """
 
 from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from segmill.functions.amounts import or_zero, ratio
-from segmill.functions.scores import FEATURES
+from segmill.functions.scores import COHORT_RFV, FEATURES, SCORES
+from segmill.operators.segments import all_memberships
 from segmill.sources.scratch import small_table
 
 VOLUME_SUFFIX = "Volume"
@@ -20,22 +22,58 @@ SHARE_SUFFIX = "TPVshare"
 MEAN_COLUMNS = tuple(f"avg_{feature}" for feature in FEATURES)
 BUSINESS_COLUMNS = ("customers", "TPN", "TPV", "ATP", "TPNperCustomer", "TPVperCustomer", "notPixFrac")
 
+_CELL_KEY = (*COHORT_RFV, *SCORES)
+
 
 def _column(name: str) -> Column:
     """A column whose name comes from the data, and may hold dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def _per_segment(labelled: DataFrame, by: Sequence[str] = ()) -> GroupedData:
-    return labelled.where(F.col("group").isNotNull()).groupBy(*by, "group")
+def _volume_columns(table: DataFrame) -> list[str]:
+    return [name for name in table.columns if name.endswith(VOLUME_SUFFIX)]
+
+
+def _sums(names: Sequence[str]) -> list[Column]:
+    return [F.sum(_column(name)).alias(name) for name in names]
+
+
+def volume_names(types: Sequence[str]) -> dict[str, str]:
+    """The column ``<ttype>Volume`` of each type.
+
+    Spark's column names ignore case, so later types that differ only in case get a number.
+    """
+    taken = {ttype.lower() for ttype in types}
+    seen: Counter[str] = Counter()
+    names = {}
+    for ttype in dict.fromkeys(types):
+        folded = ttype.lower()
+        seen[folded] += 1
+        while seen[folded] > 1 and f"{folded}_{seen[folded]}" in taken:
+            seen[folded] += 1
+        names[ttype] = (ttype if seen[folded] == 1 else f"{ttype}_{seen[folded]}") + VOLUME_SUFFIX
+    return names
+
+
+def score_cells(standing: DataFrame) -> DataFrame:
+    """Adds scored standings up into cells, and repeats each cell for every ``rfv`` that its accounts have."""
+    cells = standing.groupBy(*_CELL_KEY).agg(
+        F.count_if(F.col("TPN") > 0).alias("customers"),
+        F.count("recency").alias("scored"),
+        *_sums(["TPN", "TPV", "non_withdrawals", *FEATURES, *_volume_columns(standing)]),
+    )
+    return all_memberships(cells)
+
+
+def _per_segment(cells: DataFrame, by: Sequence[str] = ()) -> GroupedData:
+    """A lookup can put a cell in one group twice. Its transactions then count twice, its customers once."""
+    repeat = F.row_number().over(Window.partitionBy(*by, "group", *_CELL_KEY).orderBy("rfv")) > 1
+    labelled = cells.where(F.col("group").isNotNull()).repartition(*by, "group")
+    return labelled.withColumn("customers", F.when(repeat, 0).otherwise(F.col("customers"))).groupBy(*by, "group")
 
 
 def _totals() -> list[Column]:
-    return [
-        F.count_distinct(F.when(F.col("TPN") > 0, F.col("aid"))).alias("customers"),
-        F.sum("TPN").alias("TPN"),
-        F.sum("TPV").alias("TPV"),
-    ]
+    return _sums(["customers", "TPN", "TPV"])
 
 
 def _non_withdrawal_fraction() -> Column:
@@ -43,22 +81,22 @@ def _non_withdrawal_fraction() -> Column:
 
 
 def _feature_means() -> list[Column]:
-    return [F.avg(feature).alias(name) for feature, name in zip(FEATURES, MEAN_COLUMNS)]
+    return [F.try_divide(F.sum(name), F.sum("scored")).alias(mean) for name, mean in zip(FEATURES, MEAN_COLUMNS)]
 
 
-def segment_totals(labelled: DataFrame) -> DataFrame:
-    """Per segment: ``customers`` (accounts that have a transaction), ``TPN`` and ``TPV``."""
-    return _per_segment(labelled).agg(*_totals())
+def segment_totals(cells: DataFrame) -> DataFrame:
+    """Per segment: ``customers`` (distinct accounts that have a transaction), ``TPN`` and ``TPV``."""
+    return _per_segment(cells).agg(*_totals())
 
 
-def non_withdrawal_fraction(labelled: DataFrame) -> DataFrame:
+def non_withdrawal_fraction(cells: DataFrame) -> DataFrame:
     """Per segment: ``notPixFrac``, the share of transactions that are no withdrawal of any type."""
-    return _per_segment(labelled).agg(_non_withdrawal_fraction())
+    return _per_segment(cells).agg(_non_withdrawal_fraction())
 
 
-def segment_feature_means(labelled: DataFrame) -> DataFrame:
+def segment_feature_means(cells: DataFrame) -> DataFrame:
     """Per segment: the mean features of its scored accounts; null for the cohorts."""
-    return _per_segment(labelled).agg(*_feature_means())
+    return _per_segment(cells).agg(*_feature_means())
 
 
 def segment_ratios(totals: DataFrame) -> DataFrame:
@@ -72,10 +110,10 @@ def segment_ratios(totals: DataFrame) -> DataFrame:
     )
 
 
-def segment_metrics(labelled: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Totals, ratios, withdrawal mix and, if the rows carry features, their means, in one aggregation."""
-    means = _feature_means() if set(FEATURES) <= set(labelled.columns) else []
-    return segment_ratios(_per_segment(labelled, by).agg(*_totals(), _non_withdrawal_fraction(), *means))
+def segment_metrics(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Totals, ratios, withdrawal mix, mean features and any type volumes of the cells, in one aggregation."""
+    measures = [*_totals(), _non_withdrawal_fraction(), *_feature_means(), *_sums(_volume_columns(cells))]
+    return segment_ratios(_per_segment(cells, by).agg(*measures))
 
 
 def observed_types(rows: DataFrame) -> list[str]:
@@ -87,27 +125,13 @@ def observed_types(rows: DataFrame) -> list[str]:
     return sorted(row.ttype for row in found)
 
 
-def _column_stems(types: Sequence[str]) -> list[str]:
-    """Spark's column names ignore case, so later types that differ only in case get a number."""
-    taken = Counter(ttype.lower() for ttype in types)
-    seen: Counter[str] = Counter()
-    stems = []
-    for ttype in types:
-        folded = ttype.lower()
-        seen[folded] += 1
-        while seen[folded] > 1 and f"{folded}_{seen[folded]}" in taken:
-            seen[folded] += 1
-        stems.append(ttype if seen[folded] == 1 else f"{ttype}_{seen[folded]}")
-    return stems
-
-
 def segment_type_volume(labelled: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
-    """Per segment: a column ``<ttype>Volume`` for each listed type, by default all that occur."""
-    types = observed_types(labelled) if types is None else list(dict.fromkeys(types))
-    if not types:
-        return labelled.select("group").dropna().distinct()
-    volumes = _per_segment(labelled).pivot("ttype", types).sum("TPV")
-    return volumes.toDF("group", *(stem + VOLUME_SUFFIX for stem in _column_stems(types)))
+    """Pivots rows of ``group``, ``ttype`` and ``TPV`` to a volume column per type, by default all found."""
+    names = volume_names(observed_types(labelled) if types is None else types)
+    grouped = labelled.where(F.col("group").isNotNull())
+    if not names:
+        return grouped.select("group").distinct()
+    return grouped.groupBy("group").pivot("ttype", list(names)).sum("TPV").toDF("group", *names.values())
 
 
 def join_segment_metrics(totals: DataFrame, *metrics: DataFrame) -> DataFrame:
@@ -115,14 +139,11 @@ def join_segment_metrics(totals: DataFrame, *metrics: DataFrame) -> DataFrame:
     return reduce(lambda wide, more: wide.join(more, "group", "left"), metrics, totals)
 
 
-def segment_type_shares(volumes: DataFrame, totals: DataFrame) -> DataFrame:
-    """Adds to ``totals`` a column ``<ttype>TPVshare`` for each type: its part of the segment's volume."""
-    shares = [
-        ratio(_column(name), "TPV").alias(name.removesuffix(VOLUME_SUFFIX) + SHARE_SUFFIX)
-        for name in volumes.columns
-        if name != "group"
-    ]
-    return join_segment_metrics(totals, volumes).select(*totals.columns, *shares)
+def segment_type_shares(metrics: DataFrame) -> DataFrame:
+    """Replaces each volume column with ``<ttype>TPVshare``: that type's part of the segment's ``TPV``."""
+    volumes = _volume_columns(metrics)
+    shares = [ratio(_column(name), "TPV").alias(name.removesuffix(VOLUME_SUFFIX) + SHARE_SUFFIX) for name in volumes]
+    return metrics.select(*(name for name in metrics.columns if name not in volumes), *shares)
 
 
 def order_segments(summary: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -135,13 +156,8 @@ def order_segments(summary: DataFrame, order: Sequence[str]) -> DataFrame:
     return listed.join(summary, "group", "left").orderBy("position").select(*filled)
 
 
-def segment_summary(
-    members: DataFrame, type_totals: DataFrame, order: Sequence[str], types: Sequence[str] | None = None
-) -> DataFrame:
-    """The whole report, from labelled account totals and unlabelled totals per account and type."""
-    types = observed_types(type_totals) if types is None else types
-    listed = type_totals.where(F.col("ttype").isin(*types)).select("aid", "ttype", "TPV")
-    volumes = segment_type_volume(listed.join(members.select("aid", "group"), "aid"), types)
-    report = segment_type_shares(volumes, segment_metrics(members))
+def segment_summary(metrics: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Lays ``segment_metrics`` with volume columns out as the report."""
+    report = segment_type_shares(metrics)
     shares = [_column(name) for name in report.columns if name.endswith(SHARE_SUFFIX)]
     return order_segments(report.select("group", *BUSINESS_COLUMNS, *shares, *MEAN_COLUMNS), order)

@@ -53,15 +53,25 @@ def total_measures(config: RFVConfig) -> dict[str, Column]:
     }
 
 
+def type_volume(ttype: str) -> Column:
+    """Aggregate over ``ledger_copies``: the part of ``TPV`` that has this type."""
+    return F.sum(F.when(F.col("ttype") == ttype, F.col("amount").cast("double") * F.col("copies")))
+
+
 def merged_measures() -> dict[str, Column]:
     """Aggregates that combine rows of totals into coarser ones."""
     sums = {name: F.sum(name) for name in (*ADDITIVE_TOTALS, "sum_value")}
     return {**sums, "max_tdate": F.max("max_tdate")}
 
 
-def account_totals(ledger: DataFrame, config: RFVConfig, by: Sequence[Column | str] = ()) -> DataFrame:
-    """``total_measures`` per account, split further by any expressions over the ledger's columns."""
-    return ledger_copies(ledger).groupBy("aid", *by).agg(*named(total_measures(config)))
+def account_totals(
+    ledger: DataFrame,
+    config: RFVConfig,
+    by: Sequence[Column | str] = (),
+    extra: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """``total_measures`` and any ``extra`` aggregates per account, split further by the expressions ``by``."""
+    return ledger_copies(ledger).groupBy("aid", *by).agg(*named({**total_measures(config), **(extra or {})}))
 
 
 def merge_totals(totals: DataFrame) -> DataFrame:

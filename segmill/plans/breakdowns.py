@@ -22,11 +22,11 @@ def account_profiles(segmentation: Segmentation) -> DataFrame:
     return with_ranks(accounts, FEATURES).select("aid", *FEATURES, *ranks, *SCORES, "code", "group")
 
 
-def type_breakdown(segmentation: Segmentation, type_totals: DataFrame) -> DataFrame:
-    """Each segment's transactions and volume by type, null included, from stored totals per account and type."""
-    groups = segmentation.members().select("aid", "group").dropna()
+def type_breakdown(segmentation: Segmentation, transactions: DataFrame) -> DataFrame:
+    """Each segment's transactions and volume by type, with null as a type of its own."""
+    by_type = materialize(account_volumes(prepare_ledger(transactions), ["ttype"]))
     totals = (
-        lookup_join(type_totals.select("aid", "ttype", "TPN", "TPV"), groups, ["aid"])
+        lookup_join(by_type, segmentation.members().select("aid", "group").dropna(), ["aid"])
         .groupBy("group", "ttype")
         .agg(F.sum("TPN").alias("TPN"), F.sum("TPV").alias("TPV"))
     )

@@ -1,16 +1,18 @@
 """Reports from sketches: summaries of fixed size that merge, at the price of a small, bounded error."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmill.functions.times import month_start
-from segmill.operators.joins import heavy_keys, lookup_join
-from segmill.operators.ledger import prepare_ledger
+from segmill.operators.joins import lookup_join
+from segmill.operators.ledger import owned_rows, prepare_ledger
 from segmill.operators.quantiles import sketched_quantiles
 from segmill.operators.totals import account_volumes
 from segmill.plans.segmentation import Segmentation
+from segmill.sources.scratch import materialize
 
 # 2**14 HyperLogLog registers: 16 KB at most, and a standard error of 0.8%.
 HLL_PRECISION = 14
@@ -98,8 +100,22 @@ def ticket_percentiles(
 def heavy_accounts(transactions: DataFrame, house_accounts: DataFrame, share: float = 0.002) -> DataFrame:
     """The accounts that dominate the ledger, and whether the exclusion list has them.
 
-    Every account with ``share`` of the rows appears, and none with less than half of that.
+    Every account with ``share`` of the rows appears, and none with less than half of that. Each input
+    partition reports its own most frequent accounts from a sketch, so the ledger is never shuffled. What a
+    partition misses or leaves out is under a quarter of ``share`` of its rows, in any row order.
     """
-    heavy = heavy_keys(prepare_ledger(transactions), F.col("aid"), 0.75 * share).toDF("aid", "TPN", "ledger_rows")
+    most, counters = F.lit(math.ceil(8 / share)), F.lit(math.ceil(64 / share))
+    reports = materialize(
+        owned_rows(prepare_ledger(transactions))
+        .groupBy(F.spark_partition_id().alias("part"))
+        .agg(F.count("*").alias("rows"), F.call_function("approx_top_k", "aid", most, counters).alias("top"))
+    )
+    heavy = (
+        reports.select(F.inline("top").alias("aid", "TPN"))
+        .groupBy("aid")
+        .agg(F.sum("TPN").alias("TPN"))
+        .withColumn("ledger_rows", reports.agg(F.sum("rows")).scalar())
+        .where(F.col("TPN") >= 0.75 * share * F.col("ledger_rows"))
+    )
     listed = house_accounts.select("aid", F.lit(True).alias("listed")).distinct()
     return heavy.join(listed, "aid", "left").select(*heavy.columns, F.col("listed").isNotNull().alias("is_house"))

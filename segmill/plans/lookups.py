@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from segmill.functions.amounts import or_zero, ratio
 from segmill.operators.joins import lookup_join
 from segmill.operators.segments import SEGMENT_COLUMNS, all_memberships, score_grid, segment_code
-from segmill.operators.summary import BUSINESS_COLUMNS, segment_metrics
+from segmill.operators.summary import BUSINESS_COLUMNS, score_cells, segment_metrics
 from segmill.plans.segmentation import Segmentation
 
 
@@ -50,8 +50,8 @@ def segments_by_scheme(segmentation: Segmentation, segment_maps: DataFrame) -> D
 def summary_by_scheme(segmentation: Segmentation, segment_maps: DataFrame) -> DataFrame:
     """The report's totals and ratios for every label of every scheme, used or not."""
     entries = _entries(segment_maps).where(F.col("group").isNotNull())
-    coded = _coded_members(segmentation).select("aid", "code", "TPN", "TPV", "non_withdrawals")
-    metrics = segment_metrics(lookup_join(coded, entries, ["code"]), by=["scheme"])
+    cells = segment_code(score_cells(segmentation.standing))
+    metrics = segment_metrics(entries.join(F.broadcast(cells), "code"), by=["scheme"])
     labels = entries.select("scheme", "group").distinct()
     filled = [or_zero(name).alias(name) for name in BUSINESS_COLUMNS]
     return labels.join(metrics, ["scheme", "group"], "left").select("scheme", "group", *filled)

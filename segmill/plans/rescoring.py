@@ -14,7 +14,7 @@ from segmill.operators.joins import lookup_join
 from segmill.operators.ledger import prepare_ledger
 from segmill.operators.ranking import quantile_of_ranks, value_ranks
 from segmill.operators.scoring import score_against, stack_features
-from segmill.operators.totals import account_totals, ledger_copies, merge_totals, named, total_measures
+from segmill.operators.totals import account_totals, merge_totals, named
 from segmill.plans.segmentation import Segmentation, account_standing, segment_from_totals
 from segmill.sources.mapped import LedgerMapping
 from segmill.sources.schemas import prepare_accounts
@@ -84,5 +84,4 @@ def score_event_log(events: DataFrame, mapping: LedgerMapping, config: RFVConfig
 
 def _totals_with_start(ledger: DataFrame, config: RFVConfig, may_start: Column) -> DataFrame:
     """Account totals, with ``adate`` set to the earliest row that ``may_start`` the tenure."""
-    measures = {**total_measures(config), "adate": F.min(F.when(may_start, F.col("tdate")))}
-    return materialize(ledger_copies(ledger).groupBy("aid").agg(*named(measures)))
+    return materialize(account_totals(ledger, config, extra={"adate": F.min(F.when(may_start, F.col("tdate")))}))

@@ -5,14 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from segmill.functions.times import SECONDS_PER_HOUR, instant, seconds_between
+from segmill.functions.times import MICROS_PER_SECOND, SECONDS_PER_HOUR, elapsed, instant, microseconds
 from segmill.operators.joins import lookup_join
 from segmill.operators.ledger import owned_rows, prepare_ledger
 from segmill.operators.ranking import quantile_of_ranks, value_ranks, with_previous
 from segmill.sources.scratch import materialize
 
 MAX_ROWS_PER_WINDOW = 100_000
-_MICROS_PER_SECOND = 1_000_000
+_MICROS_PER_HOUR = MICROS_PER_SECOND * SECONDS_PER_HOUR
 
 
 def transaction_gaps(
@@ -27,8 +27,7 @@ def transaction_gaps(
     ``max_rows_per_window`` rows are spread over many tasks instead, with the same exact result.
     """
     dated = owned_rows(prepare_ledger(transactions)).where(F.col("tdate") <= instant(as_of))
-    micros = (seconds_between(as_of, F.col("tdate")) * _MICROS_PER_SECOND).cast("long")
-    moments = dated.select("aid", micros.alias("moment"))
+    moments = dated.select("aid", microseconds(elapsed(as_of, F.col("tdate"))).alias("moment"))
     large = materialize(moments.groupBy("aid").count().where(F.col("count") > max_rows_per_window).select("aid"))
     if large.isEmpty():
         gaps = _gaps_in_one_window(moments)
@@ -39,7 +38,7 @@ def transaction_gaps(
 
     silence = -F.col("latest")
     spans = {"median_gap": F.col("median_gap"), "max_gap": F.col("max_gap"), "silence": silence}
-    hours = [(span / (_MICROS_PER_SECOND * SECONDS_PER_HOUR)).alias(f"{name}_hours") for name, span in spans.items()]
+    hours = [(span / _MICROS_PER_HOUR).alias(f"{name}_hours") for name, span in spans.items()]
     overdue = (silence > F.col("median_gap") * overdue_factor).alias("overdue")
     return gaps.where(F.col("gaps") >= 2).select("aid", "gaps", *hours, overdue)
 

@@ -26,6 +26,7 @@ from segmill.operators.segments import (
     order_accounts,
     segment_lookup,
 )
+from segmill.operators.summary import score_cells
 from segmill.operators.totals import ADDITIVE_TOTALS, account_totals
 from segmill.sources.schemas import prepare_accounts
 from segmill.sources.scratch import materialize
@@ -79,6 +80,10 @@ class Segmentation(ScoredAccounts):
         """The segment table, ordered by account. ``lookup`` (``code``, ``group``) renames the segments."""
         return order_accounts(self.members(lookup))
 
+    def cells(self, lookup: DataFrame | None = None) -> DataFrame:
+        """The accounts added up by their scores, once for each segment that they are in: the report's input."""
+        return name_segments(score_cells(self.standing), self._lookup(lookup))
+
 
 def derive_standing(ids: DataFrame, as_of: datetime | Column, exclusive: bool) -> DataFrame:
     """Adds cohort flags and features to rows that hold an id's account columns and its totals."""

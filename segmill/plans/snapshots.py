@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from segmill.config import RFVConfig
 from segmill.functions.amounts import or_zero
+from segmill.functions.scores import COHORT_RFV, FEATURES
 from segmill.functions.times import instant, naive_utc
 from segmill.operators.ledger import prepare_ledger
 from segmill.operators.scoring import Edges, quantile_edges_by, score_features_by
@@ -29,9 +30,9 @@ from segmill.sources.scratch import materialize
 class Snapshots(ScoredAccounts):
     """Scored standings at each of ``times``.
 
-    Each row also has its ``snapshot`` (an index into ``times``) and ``snapshot_date``, and the account's
-    ``period_TPN`` and ``period_TPV`` since the snapshot before. The first period is one month long. An id
-    that has a row in one snapshot has one in all later snapshots.
+    Instead of account columns and totals, each row has its ``snapshot`` (an index into ``times``), its
+    ``snapshot_date``, and the id's ``period_TPN`` and ``period_TPV`` since the snapshot before. The first
+    period is one month long. An id that has a row in one snapshot has one in all later snapshots.
     """
 
     times: tuple[datetime, ...]
@@ -66,7 +67,8 @@ def take_snapshots(
     )
     as_of = F.array(*map(instant, times))[F.col("snapshot")]
     ids = _accumulate(steps, len(times)).withColumn("snapshot_date", as_of.cast("date"))
-    standing = materialize(derive_standing(ids, as_of, config.exclusive))
+    kept = ["aid", "snapshot", "snapshot_date", "period_TPN", "period_TPV", *COHORT_RFV, *FEATURES]
+    standing = materialize(derive_standing(ids, as_of, config.exclusive).select(*kept))
     configs = {index: replace(config, as_of=time) for index, time in enumerate(times)}
     edges = quantile_edges_by(standing, "snapshot", configs)
     return Snapshots(score_features_by(standing, "snapshot", edges), config, times, edges)

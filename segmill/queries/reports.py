@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from segmill.plans import breakdowns, lookups, rhythm, signups
 from segmill.queries import rules_sql as sql
-from segmill.queries.extract import COPIED_AT, model_of, segmentation_of
+from segmill.queries.extract import COPIED_AT, segmentation_of
 from segmill.sources.tables import Wallet
 
 _CUSTOMERS = f"""{sql.CURRENT_RULES},
@@ -64,8 +64,7 @@ WHERE label IS NOT NULL GROUP BY scheme, label
 
 def segment_type_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Each segment's volume by every transaction type, rare and missing ones included."""
-    model = model_of(spark, folder)
-    return breakdowns.type_breakdown(model, model.type_totals)
+    return breakdowns.type_breakdown(segmentation_of(spark, folder), Wallet(spark, folder).transactions)
 
 
 SEGMENT_TYPE_SHARES_SQL = f"""{sql.CURRENT_RULES}

@@ -6,7 +6,7 @@ Each query stops after one step, so that an analyst can see what that step does
 from pyspark.sql import DataFrame, SparkSession
 
 from segmill.functions.scores import FEATURES, SCORES
-from segmill.operators import cohorts, ledger, scoring, segments, summary
+from segmill.operators import cohorts, ledger, scoring, segments, summary, totals
 from segmill.queries import daily, ledger_steps
 from segmill.queries import rules_sql as sql
 from segmill.queries.extract import ANALYSIS, COPIED_AT, USUAL_TYPES, ledger_of, model_of, segmentation_of
@@ -106,7 +106,7 @@ SELECT aid, tdate, amount, ttype, "group" FROM ledger LEFT JOIN segments USING (
 
 def segment_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Customers, transactions and volume of each segment that has members."""
-    return summary.segment_totals(segmentation_of(spark, folder).members())
+    return summary.segment_totals(segmentation_of(spark, folder).cells())
 
 
 SEGMENT_TOTALS_SQL = f"""{_PER_SEGMENT} SELECT "group", customers, TPN, TPV FROM business"""
@@ -122,7 +122,7 @@ SEGMENT_RATIOS_SQL = f"{_PER_SEGMENT} SELECT * EXCLUDE (notPixFrac) FROM busines
 
 def non_withdrawal_fraction(spark: SparkSession, folder: str) -> DataFrame:
     """The share of each segment's transactions that are not withdrawals."""
-    return summary.non_withdrawal_fraction(segmentation_of(spark, folder).members())
+    return summary.non_withdrawal_fraction(segmentation_of(spark, folder).cells())
 
 
 NON_WITHDRAWAL_FRACTION_SQL = f"""{_PER_SEGMENT} SELECT "group", notPixFrac FROM business"""
@@ -130,7 +130,7 @@ NON_WITHDRAWAL_FRACTION_SQL = f"""{_PER_SEGMENT} SELECT "group", notPixFrac FROM
 
 def segment_feature_means(spark: SparkSession, folder: str) -> DataFrame:
     """Each segment's mean recency, daily frequency and daily value."""
-    return summary.segment_feature_means(segmentation_of(spark, folder).members())
+    return summary.segment_feature_means(segmentation_of(spark, folder).cells())
 
 
 SEGMENT_FEATURE_MEANS_SQL = f"{_PER_SEGMENT} SELECT * FROM means"
@@ -138,8 +138,9 @@ SEGMENT_FEATURE_MEANS_SQL = f"{_PER_SEGMENT} SELECT * FROM means"
 
 def segment_type_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Each segment's volume, with one column per usual type."""
-    model = model_of(spark, folder)
-    return summary.segment_type_volume(ledger.label_transactions(model.type_totals, model.members()), USUAL_TYPES)
+    by_type = materialize(totals.account_volumes(ledger_of(spark, folder), ["ttype"]))
+    labelled = ledger.label_transactions(by_type, segmentation_of(spark, folder).members())
+    return summary.segment_type_volume(labelled, USUAL_TYPES)
 
 
 _VOLUMES = ", ".join(
@@ -153,9 +154,9 @@ SELECT "group", {_VOLUMES} FROM segments JOIN ledger USING (aid) GROUP BY "group
 
 def join_segment_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Totals, withdrawal mix and mean features of each segment, side by side."""
-    members = segmentation_of(spark, folder).members()
+    cells = segmentation_of(spark, folder).cells()
     steps = (summary.segment_totals, summary.non_withdrawal_fraction, summary.segment_feature_means)
-    return summary.join_segment_metrics(*(step(members) for step in steps))
+    return summary.join_segment_metrics(*(step(cells) for step in steps))
 
 
 JOIN_SEGMENT_METRICS_SQL = f"""{_PER_SEGMENT}

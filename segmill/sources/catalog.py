@@ -5,9 +5,9 @@ a run that stopped at any point is finished by running it again.
 """
 
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # The names under which consumers look for the results.
 DEFAULT_DATABASE = "rfv"
@@ -36,8 +36,8 @@ def write_table(rows: DataFrame, name: str, database: str = DEFAULT_DATABASE) ->
     """
     spark = rows.sparkSession
     ensure_database(spark, database)
-    folder = spark.sql("DESCRIBE DATABASE IDENTIFIER(:database)", args={"database": database})
-    location = folder.where(F.col("info_name") == "Location").first().info_value
+    facts = spark.sql("DESCRIBE DATABASE IDENTIFIER(:database)", args={"database": database})
+    location = unquote(dict(facts.collect())["Location"])
     rows.write.mode("overwrite").option("path", f"{location}/{name}").saveAsTable(f"{database}.{name}")
     return spark.table(f"{database}.{name}")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from segmill.functions.amounts import is_true
-from segmill.functions.times import seconds_between
+from segmill.functions.times import elapsed
 from segmill.plans.incremental import first_deliveries
 from segmill.sources.schemas import FEED_SCHEMA
 from segmill.streaming.base import start_query
@@ -27,8 +27,8 @@ class FeedLanding:
 
     def start(self, feed: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Starts one query per table. They run every ``interval`` or, without one, until caught up."""
-        delay = seconds_between(F.col("tdate"), F.col("posted_at"))
-        marked = feed.withColumn("late", is_true(delay > self._late_after.total_seconds()))
+        delay = elapsed(F.col("tdate"), F.col("posted_at"))
+        marked = feed.withColumn("late", is_true(delay > self._late_after))
         owned = F.col("aid").isNotNull()
         queries = []
         for table, belongs in (("ledger", owned), ("quarantine", ~owned)):

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from segmill.functions.amounts import is_true, total
-from segmill.functions.times import SECONDS_PER_DAY, seconds_between, time_slot, whole_days_between
+from segmill.functions.times import elapsed, time_slot, whole_days_between
 from segmill.operators.ledger import absolute_amounts, prepare_ledger
 from segmill.plans.incremental import first_deliveries
 from segmill.sources.batches import KeyedTable
@@ -27,12 +27,12 @@ class ActivitySpells(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str, max_gap: timedelta = timedelta(hours=72)) -> None:
         super().__init__(spark, folder)
-        self._gap_seconds = int(max_gap.total_seconds())
+        self._max_gap = max_gap
         self._slots = KeyedTable(spark, f"{folder}/slots", f"{_SLOT_SCHEMA}, TPN bigint, TPV double", _SLOT_KEY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         ledger = absolute_amounts(first_deliveries(stream.dropna(subset=["aid", "tdate"])))
-        return ledger.groupBy("aid", time_slot(F.col("tdate"), self._gap_seconds).alias("slot")).agg(
+        return ledger.groupBy("aid", time_slot(F.col("tdate"), self._max_gap).alias("slot")).agg(
             F.min("tdate").alias("first_tdate"),
             F.max("tdate").alias("last_tdate"),
             F.count("*").alias("TPN"),
@@ -44,10 +44,10 @@ class ActivitySpells(LiveTable):
 
     def read(self) -> DataFrame:
         in_order = Window.partitionBy("aid").orderBy("slot")
-        pause = seconds_between(F.lag("last_tdate").over(in_order), F.col("first_tdate"))
+        pause = elapsed(F.lag("last_tdate").over(in_order), F.col("first_tdate"))
         return (
             self._slots.read()
-            .withColumn("breaks", is_true(pause > self._gap_seconds))
+            .withColumn("breaks", is_true(pause > self._max_gap))
             .withColumn("spell", F.count_if("breaks").over(in_order))
             .groupBy("aid", "spell")
             .agg(
@@ -110,7 +110,7 @@ class Reactivations(LiveTable):
         tdate = F.col("tdate")
         return rows.dropna(subset=["aid", "tdate"]).select(
             "aid",
-            time_slot(tdate, self._min_days * SECONDS_PER_DAY).alias("slot"),
+            time_slot(tdate, timedelta(days=self._min_days)).alias("slot"),
             tdate.alias("first_tdate"),
             tdate.alias("last_tdate"),
             F.when(F.lit(live), tdate).alias("first_live"),

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from segmill import scratch_scope
+from segmill.operators import joins
 from segmill.session import build_session
 from tests.odd_wallet import write_empty_wallet, write_odd_wallet
 
@@ -48,10 +49,11 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 
 
 @pytest.fixture
-def as_if_large(set_conf: Callable[[str, str], None]) -> None:
+def as_if_large(set_conf: Callable[[str, str], None], monkeypatch: pytest.MonkeyPatch) -> None:
     """Makes small tables take the plans of large ones: nothing is broadcast, no partitions are merged."""
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(joins, "PROBE_FRACTION", 0.5)
 
 
 @pytest.fixture(scope="session")
