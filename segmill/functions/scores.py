@@ -49,10 +49,13 @@ def segment_name() -> Column:
         name = F.when(v == TOP_SCORE, f"{prefix}, high").when((f <= 2) & (v <= 2), f"{prefix}, unengaged")
         return name.otherwise(f"{prefix}, median")
 
-    name = F.when(rfv == TOP_SCORE * len(SCORES), "Hero!")
-    for cohort in COHORT_RFV.values():
-        name = name.when(rfv == cohort, SEGMENT_ORDER[cohort])
-    return name.when(r == TOP_SCORE, by_engagement("awaken")).when(r < TOP_SCORE, by_engagement("sleepy"))
+    cohorts = F.lit([SEGMENT_ORDER[cohort] for cohort in COHORT_RFV.values()])
+    return (
+        F.when(r == 0, F.get(cohorts, rfv.cast("int")))
+        .when(r < TOP_SCORE, by_engagement("sleepy"))
+        .when(f + v < 2 * TOP_SCORE, by_engagement("awaken"))
+        .when(r == TOP_SCORE, "Hero!")
+    )
 
 
 def group_or_none(group: Column | str = "group") -> Column:

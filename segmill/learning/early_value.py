@@ -1,16 +1,16 @@
 """Telling from an account's first days whether it will reach the top value score."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmill.functions.amounts import is_true, is_withdrawal, or_zero
 from segmill.functions.scores import TOP_SCORE
-from segmill.functions.times import instant, whole_days_between
+from segmill.functions.times import instant, time_slot, whole_days_between
 from segmill.learning.predictors import fit_chance, predict_chance
 from segmill.operators.cohorts import is_active
-from segmill.operators.joins import lookup_join
+from segmill.operators.joins import lookup_join, may_match
 from segmill.operators.ledger import prepare_ledger
 from segmill.operators.totals import named
 from segmill.plans.segmentation import Segmentation
@@ -44,16 +44,24 @@ def early_high_value(
         "largest_amount": F.max(amount),
         "last_day": F.max(day),
     }
-    early = (
-        lookup_join(prepare_ledger(transactions), accounts.select("aid", "adate"), ["aid"])
-        .withColumn("day", whole_days_between(F.col("adate"), F.col("tdate")))
-        .where(day.between(0, early_days - 1))
-        .groupBy("aid")
-        .agg(*named(measures))
-    )
+    ledger = prepare_ledger(transactions).where(F.col("tdate") < instant(end + timedelta(days=early_days)))
+    early = _early_rows(ledger, accounts, early_days).groupBy("aid").agg(*named(measures))
     inputs = {f"log_{name}": F.log1p(name) for name in measures}
     rows = accounts.join(early, "aid", "left").withColumns({name: or_zero(name) for name in measures})
     rows = materialize(rows).withColumns(inputs)
     older = F.col("adate") < instant(start)
     fit_chance(rows.where(older), list(inputs), "top_value", folder)
     return predict_chance(rows.where(~older), folder, "chance").select("aid", "early_volume", "top_value", "chance")
+
+
+def _early_rows(ledger: DataFrame, accounts: DataFrame, days: int) -> DataFrame:
+    """The rows of each account's first ``days`` days, with their ``day`` counted from 0.
+
+    Those days lie within two time slots, so rows of other slots are dropped before the join.
+    """
+    length, keys = timedelta(days=days), ["aid", "slot"]
+    first = time_slot(F.col("adate"), length)
+    windows = accounts.select("aid", "adate", F.explode(F.array(first, first + 1)).alias("slot"))
+    nearby = may_match(ledger.withColumn("slot", time_slot(F.col("tdate"), length)), windows, keys)
+    rows = lookup_join(nearby, windows, keys).withColumn("day", whole_days_between(F.col("adate"), F.col("tdate")))
+    return rows.where(F.col("day").between(0, days - 1))

@@ -3,10 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,13 +17,14 @@ _MAX_LOG_VOLUME = 700.0
 
 def fit_chance(examples: DataFrame, inputs: Sequence[str], outcome: str, folder: str) -> None:
     """Fits a logistic regression of a true-or-false ``outcome``, and saves it under ``folder``."""
-    learner = LogisticRegression(family="binomial", regParam=_RIDGE, tol=1e-5, weightCol="weight")
+    # With this few inputs, reweighted least squares needs a tenth of the passes of a gradient method.
+    learner = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, tol=1e-4, weightCol="weight")
     _fit(examples, inputs, F.col(outcome).cast("double"), learner, folder, prior_labels=(0.0, 1.0))
 
 
 def predict_chance(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Adds the probability that the model saved by ``fit_chance`` gives each row."""
-    return _score(rows, folder).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
+    return _score(rows, folder).select(*rows.columns, F.col("prediction").alias(name))
 
 
 def fit_volume(examples: DataFrame, inputs: Sequence[str], outcome: str, folder: str) -> None:

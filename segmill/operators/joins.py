@@ -17,6 +17,7 @@ PROBE_FRACTION = 0.01
 _SIZE_UNITS = "kmgtp"
 _BYTES_PER_FIELD = 8
 _PIECES_PER_TASK = 4
+_BITMAP_WORDS = 2**21
 
 
 def lookup_join(
@@ -33,9 +34,25 @@ def lookup_join(
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
+    if how == "left_semi":
+        facts = may_match(facts, lookup, keys)
     return _salted_join(facts, lookup, keys, how)
 
 
+def may_match(facts: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The facts whose key occurs in ``wanted``, and those of a few other keys, without a shuffle of facts.
+
+    Nulls equal nulls. The wanted keys are hashed into a bitmap of at most ``_BITMAP_WORDS`` words, so it can
+    be broadcast however many they are; ten million keys let about 7% of the others through.
+    """
+    key_hash = _key_hash(facts, keys)
+    word = F.pmod(F.shiftright(key_hash, 6), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), key_hash.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return facts.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table of flat columns is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = _broadcast_limit(table.sparkSession)
@@ -46,6 +63,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table.agg(total(row_bytes)).first()[0] <= limit
 
 
+def _key_hash(facts: DataFrame, keys: Sequence[str]) -> Column:
+    """One number per key, the same on both sides of a join even if their column types differ."""
+    return F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+
+
 def _hot_keys(rows: DataFrame, key: Column, min_share: float) -> dict:
     """The estimated share of each key that holds at least ``min_share``: at most ``1 / min_share`` keys."""
     counts = rows.select(key.alias("key")).sample(PROBE_FRACTION, seed=0).groupBy("key").count()
@@ -62,7 +84,7 @@ def _broadcast_limit(spark: SparkSession) -> int:
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     spark = facts.sparkSession
     pieces = _PIECES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+    key_hash = _key_hash(facts, keys)
     hot = [(key, math.ceil(share * pieces)) for key, share in _hot_keys(facts, key_hash, 1 / pieces).items()]
     if not hot:
         return facts.join(lookup, list(keys), how)

@@ -116,9 +116,14 @@ def _known_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     return rows.where(number.isNotNull() & ~F.isnan(number)).select(*keys, number.alias("value"))
 
 
+def as_fraction(probability: float) -> Fraction:
+    """The fraction that a probability stands for. In floats, 0.7 of 90 places would fall short of 63."""
+    return Fraction(probability).limit_denominator(10**6)
+
+
 def _place(probability: float, count: int) -> Fraction:
-    """Where the quantile lies among the sorted values. In floats, 0.7 * 90 would fall short of 63."""
-    return Fraction(str(probability)) * (count - 1)
+    """Where the quantile lies among the sorted values, counted from 0."""
+    return as_fraction(probability) * (count - 1)
 
 
 def _interpolate(by_rank: dict[int, float], place: Fraction) -> float:

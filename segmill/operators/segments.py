@@ -1,6 +1,8 @@
 """From scores and cohort flags to named segments."""
 
+import operator
 from collections.abc import Mapping
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,6 +55,16 @@ def name_segments(rows: DataFrame, lookup: DataFrame | None = None) -> DataFrame
     return assign_segments(segment_code(rows), lookup)
 
 
+def is_scored() -> Column:
+    """Whether a standing has features, and so gets scores."""
+    return F.col("recency").isNotNull()
+
+
+def is_segmented() -> Column:
+    """Whether a standing is in any segment. A filter on ``group`` would make Spark derive the name twice."""
+    return reduce(operator.or_, map(F.col, COHORT_RFV), is_scored())
+
+
 def _memberships() -> list[Column]:
     """The ``rfv`` of each segment an account could be in, lowest first; null where it isn't in it."""
     return [*(F.when(F.col(flag), F.lit(rfv).cast("long")) for flag, rfv in COHORT_RFV.items()), F.col("rfv")]
@@ -60,7 +72,7 @@ def _memberships() -> list[Column]:
 
 def _zero_cohort_scores(rows: DataFrame) -> DataFrame:
     """No account is both scored and in a cohort, so a member without scores is a cohort member."""
-    return rows.withColumns({score: F.when(F.col("rfv").isNotNull(), or_zero(score)) for score in SCORES})
+    return rows.withColumns({score: or_zero(score) for score in SCORES})
 
 
 def all_memberships(scored: DataFrame) -> DataFrame:

@@ -34,14 +34,18 @@ def ledger_copies(ledger: DataFrame) -> DataFrame:
     return count_copies(owned_rows(ledger).select(*LEDGER_COLUMNS))
 
 
-def total_measures(config: RFVConfig) -> dict[str, Column]:
+def total_measures(config: RFVConfig, copies_column: str = "copies") -> dict[str, Column]:
     """Aggregates over ``ledger_copies``.
 
     ``TPN`` (number), ``TPV`` (volume), ``non_withdrawals`` and ``cash_outs`` cover every row, and serve
     cohorts and reports. ``frequency``, ``sum_value`` and ``max_tdate`` cover the rows that count for scoring.
     """
-    copies, amount = F.col("copies"), F.col("amount").cast("double")
-    counted = {"drop_all": F.when(copies == 1, 1), "keep_one": F.lit(1), "keep_all": copies}[config.repeats]
+    copies, amount = F.col(copies_column), F.col("amount").cast("double")
+    counted = {
+        "drop_all": F.when(copies == 1, 1),
+        "keep_one": F.when(copies > 0, 1),
+        "keep_all": F.when(copies > 0, copies),
+    }[config.repeats]
     return {
         "TPN": total(copies),
         "TPV": total(amount * copies),

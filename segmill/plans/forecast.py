@@ -52,8 +52,8 @@ def fit_chain(snapshots: Snapshots) -> SegmentChain:
 def mix_forecast(snapshots: Snapshots, months: int) -> DataFrame:
     """The expected size of each segment for ``months`` after the last snapshot, if nobody joins or leaves."""
     chain = fit_chain(snapshots)
-    latest = snapshots.primary().where(F.col("snapshot") == len(snapshots.times) - 1)
-    sizes = dict(latest.where(F.col("group").isin(*chain.groups)).groupBy("group").count().collect())
+    latest = snapshots.segmented().where(F.col("snapshot") == len(snapshots.times) - 1)
+    sizes = dict(latest.groupBy("group").count().collect())
     expected = np.array([sizes.get(group, 0) for group in chain.groups], dtype=float)
     rows = []
     for ahead in range(months + 1):

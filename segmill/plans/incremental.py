@@ -5,19 +5,20 @@ Every update here is idempotent: applying a batch twice, or again after a stop,
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmill.config import RFVConfig
-from segmill.functions.amounts import or_zero
+from segmill.functions.amounts import is_true, or_zero
 from segmill.functions.scores import SCORES
-from segmill.operators.joins import lookup_join
-from segmill.operators.ledger import absolute_amounts, owned_rows, prepare_ledger
+from segmill.operators.joins import may_match
+from segmill.operators.ledger import LEDGER_COLUMNS, absolute_amounts, owned_rows, prepare_ledger
 from segmill.operators.segments import SEGMENT_COLUMNS
-from segmill.operators.totals import TOTALS_SCHEMA, account_totals, merge_totals
+from segmill.operators.totals import ADDITIVE_TOTALS, TOTALS_SCHEMA, account_totals, named, total_measures
 from segmill.plans.segmentation import Segmentation
 from segmill.sources.batches import BatchTable, KeyedTable
 from segmill.sources.schemas import ACCOUNTS_SCHEMA, SEGMENTS_SCHEMA, prepare_accounts
+from segmill.sources.scratch import materialize, scratch_scope
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
@@ -34,8 +35,8 @@ class LedgerState:
     """A ledger's totals per account, kept up to date.
 
     Totals can't just be added to: a new transaction may repeat one of any age, which takes both out of
-    scoring. But copies share their account and time. So totals are saved per account and month, beside the
-    rows themselves, and a batch recomputes only the months of the accounts that it touches.
+    scoring. So the rows are saved too, by month. A batch looks up the earlier copies of its own rows, and
+    adjusts its accounts by the difference. Saved rows are scanned, but only their matches are shuffled.
 
     The bonus limit, withdrawal types and repeat policy of ``config`` must stay the same for one folder.
     """
@@ -44,41 +45,72 @@ class LedgerState:
         row = "aid bigint, tdate timestamp_ntz, amount float, ttype string, message_id bigint, month int"
         self._config = config
         self._rows = BatchTable(spark, f"{folder}/rows", row, partition_by=["month"])
-        self._totals = KeyedTable(
-            spark, f"{folder}/totals", f"aid bigint, month int, {TOTALS_SCHEMA}", key=["aid", "month"]
-        )
-        self._month = or_zero(F.year("tdate") * 100 + F.month("tdate")).alias("month")
+        self._totals = KeyedTable(spark, f"{folder}/totals", f"aid bigint, {TOTALS_SCHEMA}", key=["aid"])
 
     def seed(self, transactions: DataFrame) -> None:
         """Starts from an existing ledger. Does nothing if the state was started before."""
-        ledger = prepare_ledger(transactions).withColumn("message_id", F.lit(None).cast("long"))
-        self._append(ledger, 0)
-        self._totals.seed(self._monthly_totals(self._rows.read([0])))
+        self._append(prepare_ledger(transactions).withColumn("message_id", F.lit(None).cast("long")), 0)
+        self._totals.seed(account_totals(self._rows.read([0]), self._config))
 
     def apply(self, messages: DataFrame) -> None:
         """Takes in feed messages: transactions with a ``message_id``, each of which counts once."""
-        taken = self._rows.read().select("message_id").dropna()
+        taken = may_match(self._rows.read().select("message_id").dropna(), messages, ["message_id"])
         unseen = first_deliveries(messages).join(taken, "message_id", "left_anti")
         batch = self._rows.next_batch()
         self._append(absolute_amounts(unseen, keep=["message_id"]), batch)
 
-        # Rows that a stopped run saved but didn't get to total are covered here too.
-        touched = self._rows.read(range(self._totals.last_batch() + 1, batch + 1)).select("aid", "month")
-        months = [row.month for row in touched.select("month").distinct().collect()]
-        in_months = self._rows.read().where(F.col("month").isin(months))
-        affected = lookup_join(in_months, touched.distinct(), ["aid", "month"], "left_semi")
-        self._totals.upsert(self._monthly_totals(affected), batch)
+        # Rows that a stopped run saved but didn't get to total are pending too.
+        pending = range(self._totals.last_batch() + 1, batch + 1)
+        with scratch_scope():
+            adjusted = materialize(self._adjusted_totals(pending))
+            unsure = adjusted.where("unsure").select("aid")
+            recounted = account_totals(may_match(self._rows.read(), unsure, ["aid"]), self._config)
+            sure = adjusted.where(~F.col("unsure")).drop("unsure")
+            self._totals.upsert(sure.unionByName(recounted.join(unsure, "aid", "left_semi")), batch)
 
-    def totals(self, only: DataFrame | None = None) -> DataFrame:
-        """One row of totals per account, or just for the distinct ids in ``only``."""
-        return merge_totals(self._totals.read(only))
+    def totals(self) -> DataFrame:
+        """One row of totals per account."""
+        return self._totals.read()
 
     def _append(self, ledger: DataFrame, batch: int) -> None:
+        month = or_zero(F.year("tdate") * 100 + F.month("tdate"))
         # Rebalancing gives each month a few files of even size, and splits a month that is too large.
-        self._rows.append(owned_rows(ledger).select("*", self._month).hint("rebalance", "month"), batch)
+        self._rows.append(owned_rows(ledger).withColumn("month", month).hint("rebalance", "month"), batch)
+
+    def _effects(self, pending: range) -> DataFrame:
+        """Per account: the totals of the copy groups that the pending rows join, ``before`` and ``after``."""
+        fresh = self._rows.read(pending)
+        months = [row.month for row in fresh.select("month").distinct().collect()]
+        return (
+            may_match(self._rows.read().where(F.col("month").isin(months)), fresh, ["aid", "tdate"])
+            .groupBy(*LEDGER_COLUMNS)
+            .agg(F.count_if(F.col("batch") < pending.start).alias("before"), F.count("*").alias("after"))
+            .where(F.col("after") > F.col("before"))
+            .groupBy("aid")
+            .agg(*(F.struct(*named(total_measures(self._config, when))).alias(when) for when in ("before", "after")))
+        )
+
+    def _adjusted_totals(self, pending: range) -> DataFrame:
+        """New totals of the accounts with pending rows.
+
+        An account is ``unsure`` if a difference can't tell them: its latest scoring row was taken out, or
+        so much of its scoring volume that the rest could be lost in floating-point error.
+        """
+        before, after = F.col("before"), F.col("after")
+
+        def adjusted(name: str) -> Column:
+            return or_zero(name) - or_zero(before[name]) + or_zero(after[name])
 
-    def _monthly_totals(self, ledger: DataFrame) -> DataFrame:
-        return account_totals(ledger, self._config, by=[self._month])
+        latest, volume = F.col("max_tdate"), F.col("sum_value")
+        latest_gone = (before["max_tdate"] == latest) & ~is_true(after["max_tdate"] >= latest)
+        totals = {
+            **{name: adjusted(name) for name in ADDITIVE_TOTALS},
+            "sum_value": F.when(F.coalesce(volume, after["sum_value"]).isNotNull(), adjusted("sum_value")),
+            "max_tdate": F.greatest(latest, after["max_tdate"]),
+            "unsure": is_true(latest_gone | (before["sum_value"] * 2 >= volume)),
+        }
+        saved = self._totals.read(only=self._rows.read(pending).select("aid").distinct())
+        return self._effects(pending).join(saved, "aid", "left").select("aid", *named(totals))
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
@@ -126,7 +158,7 @@ class AccountTable:
 
 def single_segments(segmentation: Segmentation) -> DataFrame:
     """Segment rows with one per account: where cohorts overlap, the one with the lowest ``rfv``."""
-    return segmentation.primary().where(F.col("rfv").isNotNull()).select(*SEGMENT_COLUMNS)
+    return segmentation.segmented().select(*SEGMENT_COLUMNS)
 
 
 def segment_changes(old: DataFrame, new: DataFrame, key: Sequence[str] = ("aid",)) -> DataFrame:

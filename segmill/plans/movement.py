@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from segmill.functions.amounts import ratio
 from segmill.functions.scores import FEATURES, SCORES, TOP_SCORE, group_or_none
 from segmill.operators.scoring import score_features_by
+from segmill.operators.segments import is_scored
 from segmill.plans.snapshots import Snapshots
 from segmill.sources.scratch import small_table
 
@@ -70,7 +71,7 @@ def edge_drift(snapshots: Snapshots) -> DataFrame:
         "edge1 double, edge2 double, edge3 double",
     )
     earlier_edges = {index + 1: fitted for index, fitted in snapshots.edges.items()}
-    scored = snapshots.standing.where(F.col("recency").isNotNull())
+    scored = snapshots.standing.where(is_scored())
     now = score_features_by(scored.select("snapshot", *FEATURES), "snapshot", earlier_edges)
     now = now.select("snapshot", F.lit(True).alias("now"), *SCORES)
     before = scored.select((F.col("snapshot") + 1).alias("snapshot"), F.lit(False).alias("now"), *SCORES)

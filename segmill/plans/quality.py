@@ -11,6 +11,7 @@ from segmill.functions.scores import COHORT_RFV, NO_SEGMENT, SEGMENT_ORDER
 from segmill.functions.times import days_since, instant, month_start
 from segmill.operators.joins import lookup_join
 from segmill.operators.ledger import LEDGER_COLUMNS, absolute_amounts, count_copies, owned_rows, prepare_ledger
+from segmill.operators.segments import is_scored, is_segmented
 from segmill.operators.totals import account_volumes
 from segmill.plans.segmentation import Segmentation
 from segmill.sources.raw_accounts import STANDARD_LAYOUT, RawAccountLayout
@@ -70,7 +71,7 @@ def unsegmented_accounts(segmentation: Segmentation) -> DataFrame:
         .when(F.col("max_tdate").isNull(), "no time")
         .otherwise("no amount")
     )
-    return segmentation.primary().where(F.col("rfv").isNull()).select("aid", reason.alias("reason"), "TPN", "TPV")
+    return segmentation.primary().where(~is_segmented()).select("aid", reason.alias("reason"), "TPN", "TPV")
 
 
 def summary_reconciliation(segmentation: Segmentation, transactions: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def summary_reconciliation(segmentation: Segmentation, transactions: DataFrame)
     The report counts a transaction once per segment of its id: not at all, or up to three times.
     """
     cohorts = [F.when(F.col(flag), SEGMENT_ORDER[rfv]) for flag, rfv in COHORT_RFV.items()]
-    groups = [*cohorts, F.when(F.col("recency").isNotNull(), F.col("group"))]
+    groups = [*cohorts, F.when(is_scored(), F.col("group"))]
     owned = segmentation.primary().select(
         "aid",
         "TPN",

@@ -22,6 +22,8 @@ from segmill.operators.scoring import Edges, quantile_edges, score_features
 from segmill.operators.segments import (
     all_memberships,
     first_membership,
+    is_scored,
+    is_segmented,
     name_segments,
     order_accounts,
     segment_lookup,
@@ -52,9 +54,13 @@ class ScoredAccounts:
         """The standing with each id's first segment, that of the lowest ``rfv``; null if it has none."""
         return name_segments(first_membership(self.standing), self._lookup(None))
 
+    def segmented(self) -> DataFrame:
+        """The rows of ``primary`` that are in a segment."""
+        return self.primary().where(is_segmented())
+
     def scored(self) -> DataFrame:
-        """The standing of the scored accounts, with ``rfv`` and ``group``."""
-        return self.primary().where(F.col("recency").isNotNull())
+        """The rows of ``primary`` that are scored."""
+        return self.primary().where(is_scored())
 
     def _lookup(self, given: DataFrame | None) -> DataFrame | None:
         if given is None and self.config.mapping is not None:
@@ -74,7 +80,7 @@ class Segmentation(ScoredAccounts):
 
     def scores(self) -> DataFrame:
         """``aid``, the three features and the three scores of each scored account."""
-        return self.standing.where(F.col("recency").isNotNull()).select("aid", *FEATURES, *SCORES)
+        return self.standing.where(is_scored()).select("aid", *FEATURES, *SCORES)
 
     def segments(self, lookup: DataFrame | None = None) -> DataFrame:
         """The segment table, ordered by account. ``lookup`` (``code``, ``group``) renames the segments."""
@@ -99,7 +105,7 @@ def account_standing(accounts: DataFrame, totals: DataFrame, config: RFVConfig)
 
 def features_of(standing: DataFrame) -> DataFrame:
     """``aid`` and the three features of the accounts that can be scored."""
-    return standing.where(F.col("status") & F.col("recency").isNotNull()).select("aid", *FEATURES)
+    return standing.where(F.col("status") & is_scored()).select("aid", *FEATURES)
 
 
 def account_features(accounts: DataFrame, transactions: DataFrame, config: RFVConfig) -> DataFrame:

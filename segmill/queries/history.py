@@ -48,7 +48,7 @@ SELECT *, accounts / sum(accounts) OVER (PARTITION BY to_date, from_group) AS sh
 
 def segment_history_spells(spark: SparkSession, folder: str) -> DataFrame:
     """From when to when each account was in each segment. The newest month is merged into the saved rest."""
-    groups = snapshots_of(spark, folder).primary().select("aid", "snapshot_date", "group").dropna()
+    groups = snapshots_of(spark, folder).segmented().select("aid", "snapshot_date", "group")
     *earlier, newest = (time.date() for time in PAST_YEAR)
     history = SpellHistory(spark, scratch_folder(spark))
     history.seed(groups, earlier)

@@ -16,17 +16,14 @@ class LiveActivity(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str, config: RFVConfig) -> None:
         super().__init__(spark, folder)
-        schema = "aid bigint, messages bigint, frequency bigint, sum_value double, max_tdate timestamp_ntz"
-        self._ledger = LedgerState(spark, f"{folder}/ledger", config)
-        self._activity = KeyedTable(spark, f"{folder}/activity", schema, key=["aid"])
+        self._ledger = LedgerState(spark, folder, config)
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
         self._ledger.apply(rows)
-        changed = self._ledger.totals(only=rows.select("aid").distinct())
-        self._activity.upsert(changed.withColumnRenamed("TPN", "messages"), batch)
 
     def read(self) -> DataFrame:
-        return self._activity.read()
+        totals = self._ledger.totals().withColumnRenamed("TPN", "messages")
+        return totals.select("aid", "messages", "frequency", "sum_value", "max_tdate")
 
 
 class BonusHunterWatch(LiveTable):

@@ -10,11 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from segmill.functions.times import instant
-from segmill.learning import alive, clusters, outlook, tiers
+from segmill.learning import alive, clusters, outliers, outlook, tiers
 from segmill.operators.segments import scheme_lookup
 from segmill.queries import models
 from segmill.queries import rules_sql as sql
-from segmill.queries.extract import BACKTEST_CUT
+from segmill.queries.extract import BACKTEST_CUT, USUAL_TYPES
 from segmill.sources.scratch import small_table
 from segmill.sources.tables import Wallet
 from tests.compare import duckdb_over, rows_of
@@ -227,9 +227,14 @@ def test_every_transacting_id_gets_an_outlier_score_and_rank(spark, odd_wallet):
     assert result["rank"].tolist() == result.score.rank(method="min", ascending=False).tolist()
 
 
-def test_the_merchant_and_the_house_accounts_rank_as_unusual(spark, sample_wallet):
-    """The fit leaves the house accounts out and never learns from their label, so they are a held-out test."""
-    result = frame(models.unusual_account_scores(spark, sample_wallet))
-    assert result["rank"][result.TPN.idxmax()] <= 10
-    assert auc(result.score, result.is_house) > 0.95
-    assert (result["rank"][result.is_house & (result.TPN >= 50)] <= 0.01 * len(result)).all()
+def test_the_merchant_and_house_accounts_missing_from_the_list_rank_as_unusual(spark, sample_wallet):
+    wallet, areas = Wallet(spark, sample_wallet), []
+    house = rows_of(wallet.table("house_accounts"), "aid")
+    for listed, hidden in ((house[::2], house[1::2]), (house[1::2], house[::2])):
+        known = small_table(spark, listed, "aid bigint")
+        result = frame(outliers.unusual_accounts(wallet.accounts, wallet.transactions, known, USUAL_TYPES))
+        is_hidden = result.aid.isin([aid for (aid,) in hidden])
+        assert result["rank"][result.TPN.idxmax()] <= 10
+        assert (result["rank"][is_hidden & (result.TPN >= 50)] <= 0.01 * len(result)).all()
+        areas.append(auc(result.score, is_hidden))
+    assert np.mean(areas) > 0.95

@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from segmill import RFVConfig
+from segmill.operators.ledger import prepare_ledger
+from segmill.operators.totals import account_totals
 from segmill.plans import campaigns, frozen_edges
 from segmill.plans.history import SnapshotHistory, SpellHistory, segment_spells
-from segmill.plans.incremental import AccountTable, LedgerState, SegmentTable
+from segmill.plans.incremental import AccountTable, LedgerState, SegmentTable, with_feed
 from segmill.plans.segmentation import account_standing, features_of, segment_in_hindsight
 from segmill.plans.snapshots import take_snapshots
 from segmill.queries import history, updates
@@ -67,6 +69,16 @@ def test_new_messages_retract_old_rows_and_end_bonus_hunting(spark, tmp_path, fa
     assert rows_of(features) == [(1, 400, 0.002, 0.1), (2, 1, 0.004, 0.2), (3, 8, 0.002, 0.01)]
 
 
+@pytest.mark.parametrize("repeats", ["drop_all", "keep_one", "keep_all"])
+def test_adjusted_totals_equal_those_of_a_full_pass(spark, odd_wallet, tmp_path, repeats):
+    wallet, config = Wallet(spark, odd_wallet), replace(CONFIG, repeats=repeats)
+    feed, state = wallet.table("transaction_feed"), LedgerState(spark, str(tmp_path), config)
+    state.seed(wallet.transactions)
+    state.apply(feed.where("message_id >= 150"))
+    state.apply(feed.where("message_id < 200"))
+    assert_same_table(state.totals(), account_totals(prepare_ledger(with_feed(wallet.transactions, feed)), config))
+
+
 def test_account_changes_may_arrive_newest_first_and_twice(spark, odd_wallet, tmp_path):
     wallet, table = Wallet(spark, odd_wallet), AccountTable(spark, str(tmp_path))
     table.seed(wallet.accounts)

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from segmill import scratch_scope
-from segmill.operators.joins import fits_broadcast, lookup_join
+from segmill.operators import joins
+from segmill.operators.joins import fits_broadcast, lookup_join, may_match
 from segmill.plans.rhythm import transaction_gaps
 from segmill.queries import daily, reports
 from segmill.queries.extract import COPIED_AT, model_of
@@ -47,6 +48,15 @@ def test_a_salted_join_spreads_identical_rows_and_null_keys(skewed, labels, set_
     assert largest_task(lookup_join(skewed, labels, ["aid"], "left")) < 1 / 8
 
 
+def test_the_bitmap_filter_keeps_every_match_and_whole_keys_only(spark, skewed, labels, monkeypatch):
+    monkeypatch.setattr(joins, "_BITMAP_WORDS", 8)
+    wanted = labels.where("aid < 100").select("aid").union(spark.sql("SELECT NULL"))
+    sizes = dict(skewed.groupBy("aid").count().collect())
+    kept = dict(may_match(skewed, wanted, ["aid"]).groupBy("aid").count().collect())
+    assert {None, *range(100)} < set(kept) and len(kept) < len(sizes) / 3
+    assert kept == {aid: sizes[aid] for aid in kept}
+
+
 @pytest.mark.parametrize(("threshold", "fits"), [("10MB", True), ("200k", True), ("100000", False), ("-1", False)])
 def test_the_broadcast_check_measures_text(spark, set_conf, threshold, fits):
     set_conf("spark.sql.autoBroadcastJoinThreshold", threshold)

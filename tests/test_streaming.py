@@ -93,7 +93,7 @@ def test_feed_landing(spark, inbox, wallet, home):
 
 
 def test_live_activity(spark, inbox, wallet, home):
-    result = run_roughly(lambda: LiveActivity(spark, home, ANALYSIS), inbox.feed, inbox, wallet, home, 3)
+    result = run_roughly(lambda: LiveActivity(spark, home, ANALYSIS), inbox.feed, inbox, wallet, home, 2)
     assert_matches_sql(result, live.STREAM_ACCOUNT_ACTIVITY_SQL, wallet.folder)
 
 
