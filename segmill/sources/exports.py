@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmill.functions.amounts import is_true
+from segmill.operators.joins import may_match
 from segmill.sources.batches import BatchTable
 from segmill.sources.schemas import TRANSACTIONS_SCHEMA
 
@@ -106,7 +107,8 @@ class ExportLoader:
 
     def load(self, exports: DataFrame) -> None:
         accepted = F.col("verdict") == ACCEPTED
-        unseen = exports.join(self._journal.read().select("line_id"), "line_id", "left_anti")
+        loaded = may_match(self._journal.read().select("line_id"), exports, ["line_id"])
+        unseen = exports.join(loaded, "line_id", "left_anti")
         checked = check_lines(unseen).withColumn("line", F.when(~accepted, F.col("line")))
         self._journal.append(checked, self._journal.next_batch())
         for table, belongs in ((self._transactions, accepted), (self._quarantine, ~accepted)):

@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers don't offer, on any Hadoop file system."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -27,12 +29,11 @@ class SharedPath:
 
 
 class TemporaryFolder(SharedPath):
-    """A folder that this session makes, and removes again at the latest when it ends."""
+    """A new folder under ``parent``. The session that makes it removes it again, at the latest when it ends."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path)
-        if self.exists():
-            raise FileExistsError(path)
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent.rstrip('/')}/segmill-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 

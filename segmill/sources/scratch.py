@@ -5,7 +5,6 @@ to the ledger, and later steps get column pruning and true table sizes.
 """
 
 import tempfile
-import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -32,11 +31,10 @@ def _shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new shared folder. It lasts as long as the session, or the enclosing ``scratch_scope``."""
-    path = f"{_shared_root(spark).rstrip('/')}/segmill-{uuid.uuid4().hex}"
-    folder = TemporaryFolder(spark, path)
+    folder = TemporaryFolder(spark, _shared_root(spark))
     if (made := _scope.get()) is not None:
         made.append(folder)
-    return path
+    return folder.path
 
 
 @contextmanager

@@ -10,10 +10,12 @@ from segmill.config import RFVConfig
 from segmill.functions.amounts import is_withdrawal, total
 from segmill.functions.scores import group_or_none
 from segmill.functions.times import hour_start
+from segmill.operators.joins import may_match
 from segmill.operators.ledger import absolute_amounts
 from segmill.plans.incremental import AccountTable, LedgerState, SegmentTable, first_deliveries
 from segmill.plans.segmentation import segment_from_totals
 from segmill.sources.batches import KeyedTable
+from segmill.sources.scratch import scratch_scope
 from segmill.streaming.base import LiveTable
 
 
@@ -55,8 +57,9 @@ class LiveSegments(LiveTable):
 
     def _publish(self) -> None:
         config = replace(self._config, as_of=datetime.now(UTC)) if self._follow_clock else self._config
-        segmentation = segment_from_totals(self._accounts.read(), self._ledger.totals(), config)
-        self._segments.merge(self._segments.changes_to(segmentation.members()))
+        with scratch_scope():
+            segmentation = segment_from_totals(self._accounts.read(), self._ledger.totals(), config)
+            self._segments.merge(self._segments.changes_to(segmentation.members()))
 
 
 class HourlyVolume(LiveTable):
@@ -65,7 +68,7 @@ class HourlyVolume(LiveTable):
     ``segments`` is the last published table. A message counts in every segment of its account.
     """
 
-    _KEY = ["hour_start", "group"]
+    _KEY = ("hour_start", "group")
     _SUMS = ("TPN", "TPV", "non_withdrawals")
 
     def __init__(self, spark: SparkSession, folder: str, segments: DataFrame, config: RFVConfig) -> None:
@@ -85,7 +88,8 @@ class HourlyVolume(LiveTable):
             total("amount").alias("TPV"),
             F.count_if(~self._withdrawal).alias("non_withdrawals"),
         )
-        added = per_account.join(self._groups, "aid", "left").withColumn("group", group_or_none()).drop("aid")
+        groups = may_match(self._groups, rows, ["aid"])
+        added = per_account.join(groups, "aid", "left").withColumn("group", group_or_none()).drop("aid")
         saved = self._hours.read(per_account.select("hour_start").distinct())
         sums = added.unionByName(saved).groupBy(*self._KEY).agg(*(F.sum(name).alias(name) for name in self._SUMS))
         self._hours.upsert(sums, batch)

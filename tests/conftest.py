@@ -9,6 +9,7 @@ from segmill import scratch_scope
 from segmill.operators import joins
 from segmill.session import build_session
 from tests.odd_wallet import write_empty_wallet, write_odd_wallet
+from tests.tables import LARGE_PLAN_SETTINGS, LARGE_PROBE_FRACTION
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -20,6 +21,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
@@ -50,10 +53,9 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 
 @pytest.fixture
 def as_if_large(set_conf: Callable[[str, str], None], monkeypatch: pytest.MonkeyPatch) -> None:
-    """Makes small tables take the plans of large ones: nothing is broadcast, no partitions are merged."""
-    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    monkeypatch.setattr(joins, "PROBE_FRACTION", 0.5)
+    for key, value in LARGE_PLAN_SETTINGS.items():
+        set_conf(key, value)
+    monkeypatch.setattr(joins, "PROBE_FRACTION", LARGE_PROBE_FRACTION)
 
 
 @pytest.fixture(scope="session")

@@ -9,6 +9,13 @@ from segmill.sources.scratch import small_table
 
 AS_OF = datetime(2022, 7, 1, 12)
 
+# These give small tables the plans of large ones: no broadcasts, no merged partitions, and hot keys found.
+LARGE_PLAN_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+LARGE_PROBE_FRACTION = 0.5
+
 
 def ago(days: float = 0, **parts: float) -> datetime:
     return AS_OF - timedelta(days=days, **parts)

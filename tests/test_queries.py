@@ -1,9 +1,15 @@
 """Every query against the SQL statement beside it."""
 
+from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import patch
+
 import pytest
 
+from segmill import scratch_scope
+from segmill.operators import joins
 from segmill.queries.index import all_queries, sql_of
 from tests.compare import assert_matches_sql
+from tests.tables import LARGE_PLAN_SETTINGS, LARGE_PROBE_FRACTION
 
 QUERIES = all_queries()
 WITH_SQL = sorted(name for name, query in QUERIES.items() if sql_of(query))
@@ -38,35 +44,44 @@ FITTED_OR_SAVED = [
     "winback_audience_export",
 ]
 
-
-def check(spark, name, folder):
-    assert_matches_sql(QUERIES[name](spark, folder), sql_of(QUERIES[name]), folder)
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_odd_rows(spark, odd_wallet, name):
-    check(spark, name, odd_wallet)
-
-
-@pytest.mark.parametrize("name", MAIN_RESULTS)
-def test_on_a_realistic_wallet(spark, sample_wallet, name):
-    check(spark, name, sample_wallet)
-
-
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_with_the_plans_for_large_tables(spark, odd_wallet, name):
-    check(spark, name, odd_wallet)
-
-
-@pytest.mark.parametrize("name", FITTED_OR_SAVED)
-def test_on_empty_tables(spark, empty_wallet, name):
-    check(spark, name, empty_wallet)
+CASES = [
+    *((name, "odd") for name in WITH_SQL),
+    *((name, "realistic") for name in MAIN_RESULTS),
+    *((name, "odd, planned as if large") for name in SIZE_DEPENDENT),
+    *((name, "empty") for name in FITTED_OR_SAVED + WITHOUT_SQL),
+]
 
 
-@pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_estimates_and_models_of_empty_tables_are_empty(spark, empty_wallet, name):
-    assert QUERIES[name](spark, empty_wallet).collect() == []
+def check(name, session, folder):
+    query = QUERIES[name]
+    with scratch_scope():
+        if sql_of(query):
+            assert_matches_sql(query(session, folder), sql_of(query), folder)
+        else:
+            assert query(session, folder).collect() == []
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, odd_wallet, sample_wallet, empty_wallet):
+    """Runs the selected cases side by side. On small tables they spend their time planning, on one core."""
+    as_if_large = spark.newSession()
+    for key, value in LARGE_PLAN_SETTINGS.items():
+        as_if_large.conf.set(key, value)
+    inputs = {
+        "odd": (spark, odd_wallet),
+        "realistic": (spark, sample_wallet),
+        "odd, planned as if large": (as_if_large, odd_wallet),
+        "empty": (spark, empty_wallet),
+    }
+    selected = [item.callspec.params["case"] for item in request.session.items if "checks" in item.fixturenames]
+    with patch.object(joins, "PROBE_FRACTION", LARGE_PROBE_FRACTION), ThreadPoolExecutor(5) as pool:
+        yield {(name, tables): pool.submit(check, name, *inputs[tables]) for name, tables in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids=" on ".join)
+def test_query(checks, case):
+    checks[case].result()
 
 
 def test_the_comparison_notices_a_different_rule(spark, odd_wallet):

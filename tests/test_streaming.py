@@ -40,7 +40,8 @@ class Inbox:
 
     def deliver(self, message_id, *transaction):
         table = arrow_table("transaction_feed", [(message_id, AS_OF, *transaction)])
-        pq.write_table(table, self.folder / "transaction_feed" / f"{self.deliveries}.parquet")
+        pq.write_table(table, self.folder / "incoming")
+        (self.folder / "incoming").rename(self.folder / "transaction_feed" / f"{self.deliveries}.parquet")
         self.deliveries += 1
 
     def feed(self):
@@ -92,6 +93,21 @@ def test_feed_landing(spark, inbox, wallet, home):
     assert_matches_sql(result, live.STREAM_FEED_TO_LEDGER_SQL, wallet.folder)
 
 
+def test_landing_can_start_before_the_first_file_and_keeps_its_state_off_the_heap(spark, inbox, home):
+    landing = FeedLanding(spark, home)
+    assert rows_of(landing.catch_up(inbox.feed())) == []
+    queries = landing.start(inbox.feed(), interval="100 milliseconds")
+    try:
+        inbox.deliver(1, 5, ago(2), 1.0, "card")
+        for query in queries:
+            query.processAllAvailable()
+        assert "rocksdb" in queries[0].lastProgress.json
+    finally:
+        for query in queries:
+            query.stop()
+    assert rows_of(landing.read(), "message_id", "destination", "late") == [(1, "ledger", True)]
+
+
 def test_live_activity(spark, inbox, wallet, home):
     result = run_roughly(lambda: LiveActivity(spark, home, ANALYSIS), inbox.feed, inbox, wallet, home, 2)
     assert_matches_sql(result, live.STREAM_ACCOUNT_ACTIVITY_SQL, wallet.folder)
