@@ -13,7 +13,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from segmill.config import RFVConfig
+from segmill.config import RFVConfig, SettingsError
 from segmill.model import RFVSegmenter
 from segmill.operators.scoring import TiedEdgesError
 from segmill.operators.segments import scheme_lookup
@@ -26,6 +26,7 @@ from segmill.sources.exports import ExportLoader
 from segmill.sources.raw_accounts import STANDARD_LAYOUT, RawAccountLayout, load_accounts
 from segmill.sources.schemas import CHANGES_SCHEMA, FEED_SCHEMA, SchemaError
 from segmill.sources.tables import read_stream, read_table
+from segmill.streaming.base import RunOptions
 from segmill.streaming.segments import LiveSegments, wallet_events
 
 
@@ -67,7 +68,7 @@ def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     job = LiveSegments(spark, args.folder, config, follow_clock=args.interval is not None)
     job.seed(_accounts(spark, args, config), read_table(spark, args.transactions))
     feed, changes = read_stream(spark, args.feed, FEED_SCHEMA), read_stream(spark, args.changes, CHANGES_SCHEMA)
-    job.start(wallet_events(feed, changes), args.interval).awaitTermination()
+    job.start(wallet_events(feed, changes), RunOptions(args.interval)).awaitTermination()
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -146,7 +147,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (SchemaError, TiedEdgesError) as refusal:
+    except (SettingsError, SchemaError, TiedEdgesError) as refusal:
         print(refusal, file=sys.stderr)
         return 1
     return 0

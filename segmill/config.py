@@ -1,7 +1,7 @@
 """Settings of a segmentation."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 from datetime import UTC, datetime
 from typing import Any, Literal, Self, get_args
 
@@ -12,6 +12,10 @@ RepeatPolicy = Literal["drop_all", "keep_one", "keep_all"]
 TiePolicy = Literal["raise", "keep"]
 
 
+class SettingsError(ValueError):
+    """A setting is unknown, or has a value that makes no sense."""
+
+
 @dataclass(frozen=True)
 class RFVConfig:
     """Everything that a segmentation depends on besides its two input tables.
@@ -52,23 +56,25 @@ class RFVConfig:
         object.__setattr__(self, "as_of", naive_utc(self.as_of))
         for score, cuts in self.cuts.items():
             if len(cuts) != 3 or not 0 < cuts[0] < cuts[1] < cuts[2] < 1:
-                raise ValueError(f"cuts of score {score} must be three rising numbers inside (0, 1): {cuts}")
+                raise SettingsError(f"cuts of score {score} must be three rising numbers inside (0, 1): {cuts}")
         if self.repeats not in get_args(RepeatPolicy):
-            raise ValueError(f"repeats must be one of {get_args(RepeatPolicy)}: {self.repeats!r}")
+            raise SettingsError(f"repeats must be one of {get_args(RepeatPolicy)}: {self.repeats!r}")
         if self.on_tied_edges not in get_args(TiePolicy):
-            raise ValueError(f"on_tied_edges must be one of {get_args(TiePolicy)}: {self.on_tied_edges!r}")
+            raise SettingsError(f"on_tied_edges must be one of {get_args(TiePolicy)}: {self.on_tied_edges!r}")
         if not 0 <= self.rank_error < 1:
-            raise ValueError(f"rank_error must be at least 0 and below 1: {self.rank_error}")
+            raise SettingsError(f"rank_error must be at least 0 and below 1: {self.rank_error}")
 
     @classmethod
     def from_settings(cls, settings: Mapping[str, Any]) -> Self:
         """Settings as a JSON or YAML file gives them: lists for tuples, text for times and lookup codes."""
-        fields = {name: tuple(value) if isinstance(value, list) else value for name, value in settings.items()}
-        if isinstance(fields.get("as_of"), str):
-            fields["as_of"] = datetime.fromisoformat(fields["as_of"])
-        if fields.get("mapping") is not None:
-            fields["mapping"] = {int(code): name for code, name in fields["mapping"].items()}
-        return cls(**fields)
+        if unknown := sorted(set(settings) - {known.name for known in fields(cls)}):
+            raise SettingsError(f"unknown settings: {', '.join(unknown)}")
+        given = {name: tuple(value) if isinstance(value, list) else value for name, value in settings.items()}
+        if isinstance(given.get("as_of"), str):
+            given["as_of"] = datetime.fromisoformat(given["as_of"])
+        if given.get("mapping") is not None:
+            given["mapping"] = {int(code): name for code, name in given["mapping"].items()}
+        return cls(**given)
 
     @property
     def cuts(self) -> dict[str, tuple[float, float, float]]:

@@ -34,7 +34,8 @@ class RFVModel(Segmentation):
         if self.config.types is None:
             by_type = materialize(account_volumes(self.ledger, ["ttype"]))
             labelled = label_transactions(by_type, self.members(lookup))
-            metrics = summary.join_segment_metrics(metrics, summary.segment_type_volume(labelled))
+            volumes = summary.segment_type_volume(labelled, summary.observed_types(by_type))
+            metrics = summary.join_segment_metrics(metrics, volumes)
         return summary.segment_summary(metrics, self.config.segment_order)
 
     def transform(self, lookup: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:

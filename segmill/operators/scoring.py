@@ -114,9 +114,14 @@ def score_against(features: DataFrame, inner: Mapping[str, InnerEdges]) -> DataF
     return score_value(score_frequency(score_recency(features, inner["r"]), inner["f"]), inner["v"])
 
 
+def inner_edges(edges: Edges, score: str) -> InnerEdges:
+    """One score's inner edges, or a null edge if there was nothing to fit."""
+    return edges[score].inner if edges else [None]
+
+
 def score_features(features: DataFrame, edges: Edges) -> DataFrame:
     """Adds ``r``, ``f`` and ``v``. They are null for rows without features, or if there are no edges."""
-    return score_against(features, {score: edges[score].inner if edges else [None] for score in SCORES})
+    return score_against(features, {score: inner_edges(edges, score) for score in SCORES})
 
 
 def score_features_by(features: DataFrame, key: str, edges: Mapping[Hashable, Edges]) -> DataFrame:

@@ -10,7 +10,7 @@ from segmill.config import RFVConfig
 from segmill.functions.amounts import or_zero
 from segmill.functions.times import naive_utc
 from segmill.plans.snapshots import Snapshots, take_snapshots
-from segmill.sources.batches import SUCCESS_MARKER, BatchTable, finished_partitions
+from segmill.sources.batches import BatchTable, partition_values, success_marker
 from segmill.sources.files import SharedPath
 from segmill.sources.schemas import SEGMENTS_SCHEMA
 from segmill.sources.scratch import scratch_scope, small_table
@@ -30,7 +30,8 @@ class SnapshotHistory:
 
     def dates(self) -> list[date]:
         """The finished dates, rising."""
-        return sorted(map(date.fromisoformat, finished_partitions(self._spark, self._table, "snapshot_date")))
+        begun = map(date.fromisoformat, partition_values(self._spark, self._table, "snapshot_date"))
+        return sorted(day for day in begun if success_marker(self._spark, self._partition(day)).exists())
 
     def backfill(
         self,
@@ -60,7 +61,7 @@ class SnapshotHistory:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("snapshot_date").parquet(self._table)
         for partition in map(self._partition, days):
-            marker = SharedPath(self._spark, f"{partition}/{SUCCESS_MARKER}")
+            marker = success_marker(self._spark, partition)
             # The write above passes over a date without rows: its folder stays missing, or as it was.
             if marker.exists() or not SharedPath(self._spark, partition).exists():
                 small_table(self._spark, [], SEGMENTS_SCHEMA).write.mode("overwrite").parquet(partition)
@@ -139,7 +140,7 @@ class SpellHistory:
         self._table.append(spells, batch)
 
     def read(self) -> DataFrame:
-        latest = max(self._table.batches(), default=0)
+        latest = self._table.last_batch()
         return self._table.read().where(F.col("valid_to").isNotNull() | (F.col("batch") == latest)).drop("batch")
 
     @staticmethod

@@ -56,7 +56,7 @@ class LedgerState:
         """Takes in feed messages: transactions with a ``message_id``, each of which counts once."""
         taken = may_match(self._rows.read().select("message_id").dropna(), messages, ["message_id"])
         unseen = first_deliveries(messages).join(taken, "message_id", "left_anti")
-        batch = self._rows.next_batch()
+        batch = self._rows.last_batch() + 1
         self._append(absolute_amounts(unseen, keep=["message_id"]), batch)
 
         # Rows that a stopped run saved but didn't get to total are pending too.

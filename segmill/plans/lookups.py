@@ -50,6 +50,7 @@ def segments_by_scheme(segmentation: Segmentation, segment_maps: DataFrame) -> D
 def summary_by_scheme(segmentation: Segmentation, segment_maps: DataFrame) -> DataFrame:
     """The report's totals and ratios for every label of every scheme, used or not."""
     entries = _entries(segment_maps).where(F.col("group").isNotNull())
+    # There are at most 76 cell rows, however many accounts there are.
     cells = segment_code(score_cells(segmentation.standing))
     metrics = segment_metrics(entries.join(F.broadcast(cells), "code"), by=["scheme"])
     labels = entries.select("scheme", "group").distinct()

@@ -8,14 +8,20 @@ from segmill.queries.updates import AFTER_FEED, AFTER_FEED_RULES
 from segmill.sources.scratch import scratch_folder
 from segmill.sources.tables import Wallet
 from segmill.streaming.accounts import BonusHunterWatch, LiveActivity
+from segmill.streaming.base import LiveTable
 from segmill.streaming.landing import FeedLanding
 from segmill.streaming.segments import HourlyVolume, LiveSegments, wallet_events
 from segmill.streaming.silences import ActivitySpells, Reactivations
 
 
+def _over_the_feed(job: FeedLanding | LiveTable, spark: SparkSession, folder: str) -> DataFrame:
+    """The run's state is thrown away afterwards, so one state store per core is all that it needs."""
+    return job.catch_up(Wallet(spark, folder).feed_stream(), spark.sparkContext.defaultParallelism)
+
+
 def stream_feed_to_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Lands each message once, in the ledger or, if it has no account, in quarantine."""
-    return FeedLanding(spark, scratch_folder(spark)).catch_up(Wallet(spark, folder).feed_stream())
+    return _over_the_feed(FeedLanding(spark, scratch_folder(spark)), spark, folder)
 
 
 STREAM_FEED_TO_LEDGER_SQL = f"""
@@ -27,7 +33,7 @@ FROM {sql.MESSAGES}
 
 def stream_account_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's live scoring totals, with repeats and reversals taken back out."""
-    return LiveActivity(spark, scratch_folder(spark), ANALYSIS).catch_up(Wallet(spark, folder).feed_stream())
+    return _over_the_feed(LiveActivity(spark, scratch_folder(spark), ANALYSIS), spark, folder)
 
 
 STREAM_ACCOUNT_ACTIVITY_SQL = f"""
@@ -54,7 +60,7 @@ def stream_bonus_hunter_watch(spark: SparkSession, folder: str) -> DataFrame:
     wallet = Wallet(spark, folder)
     job = BonusHunterWatch(spark, scratch_folder(spark), ANALYSIS)
     job.seed(wallet.transactions)
-    return job.catch_up(wallet.feed_stream())
+    return _over_the_feed(job, spark, folder)
 
 
 STREAM_BONUS_HUNTER_WATCH_SQL = f"""
@@ -71,7 +77,7 @@ QUALIFY row_number() OVER in_order = 1 AND {sql.IS_WITHDRAWAL} AND amount <= 20
 def stream_segment_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Live volume and withdrawal mix per hour and published segment."""
     job = HourlyVolume(spark, scratch_folder(spark), segmentation_of(spark, folder).members(), ANALYSIS)
-    return job.catch_up(Wallet(spark, folder).feed_stream())
+    return _over_the_feed(job, spark, folder)
 
 
 STREAM_SEGMENT_HOURLY_VOLUME_SQL = f"""{sql.CURRENT_RULES}
@@ -86,7 +92,7 @@ def stream_reactivations(spark: SparkSession, folder: str) -> DataFrame:
     wallet = Wallet(spark, folder)
     job = Reactivations(spark, scratch_folder(spark), min_days=60)
     job.seed(wallet.accounts, wallet.transactions)
-    return job.catch_up(wallet.feed_stream())
+    return _over_the_feed(job, spark, folder)
 
 
 STREAM_REACTIVATIONS_SQL = f"""
@@ -102,7 +108,7 @@ WHERE silent_days >= 60
 
 def stream_activity_spells(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's spells of live activity, parted by more than 72 hours of quiet."""
-    return ActivitySpells(spark, scratch_folder(spark)).catch_up(Wallet(spark, folder).feed_stream())
+    return _over_the_feed(ActivitySpells(spark, scratch_folder(spark)), spark, folder)
 
 
 STREAM_ACTIVITY_SPELLS_SQL = f"""

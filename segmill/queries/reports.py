@@ -8,7 +8,8 @@ from segmill.queries.extract import COPIED_AT, segmentation_of
 from segmill.sources.tables import Wallet
 
 _CUSTOMERS = f"""{sql.CURRENT_RULES},
-customers AS (SELECT "group", aid, count(*) AS TPN, {sql.VOLUME} AS TPV FROM segments JOIN ledger USING (aid) GROUP BY ALL)
+customers AS (
+    SELECT "group", aid, count(*) AS TPN, {sql.VOLUME} AS TPV FROM segments JOIN ledger USING (aid) GROUP BY ALL)
 """
 
 

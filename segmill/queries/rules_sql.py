@@ -89,7 +89,8 @@ sleepers AS (
 counted AS (
     SELECT ledger.* FROM ledger JOIN runs USING (run) ANTI JOIN hunters USING (run, aid) WHERE aid IS NOT NULL
     WINDOW copies AS (PARTITION BY run, aid, tdate, amount, ttype)
-    QUALIFY count(*) OVER copies = 1 OR repeats = 'keep_all' OR (repeats = 'keep_one' AND row_number() OVER copies = 1)),
+    QUALIFY count(*) OVER copies = 1 OR repeats = 'keep_all'
+        OR (repeats = 'keep_one' AND row_number() OVER copies = 1)),
 features AS (
     SELECT run, aid, {days("max(tdate)")} AS recency,
         count(*) / {days("adate")} AS mfrequency, sum(amount::DOUBLE) / {days("adate")} AS mvalue

@@ -31,7 +31,9 @@ FROM ({daily.RFV_QUANTILE_EDGES_SQL})
 
 def score_recency(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's recency and its score."""
-    return segmentation_of(spark, folder).scores().select("aid", "recency", "r")
+    fitted = segmentation_of(spark, folder)
+    edges = scoring.inner_edges(fitted.edges, "r")
+    return scoring.score_recency(fitted.features().select("aid", "recency"), edges)
 
 
 SCORE_RECENCY_SQL = f"{sql.CURRENT_RULES} SELECT aid, recency, r FROM scored"
@@ -39,7 +41,9 @@ SCORE_RECENCY_SQL = f"{sql.CURRENT_RULES} SELECT aid, recency, r FROM scored"
 
 def score_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's daily frequency and its score."""
-    return segmentation_of(spark, folder).scores().select("aid", "mfrequency", "f")
+    fitted = segmentation_of(spark, folder)
+    edges = scoring.inner_edges(fitted.edges, "f")
+    return scoring.score_frequency(fitted.features().select("aid", "mfrequency"), edges)
 
 
 SCORE_FREQUENCY_SQL = f"{sql.CURRENT_RULES} SELECT aid, mfrequency, f FROM scored"
@@ -47,7 +51,9 @@ SCORE_FREQUENCY_SQL = f"{sql.CURRENT_RULES} SELECT aid, mfrequency, f FROM score
 
 def score_value(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's daily value and its score."""
-    return segmentation_of(spark, folder).scores().select("aid", "mvalue", "v")
+    fitted = segmentation_of(spark, folder)
+    edges = scoring.inner_edges(fitted.edges, "v")
+    return scoring.score_value(fitted.features().select("aid", "mvalue"), edges)
 
 
 SCORE_VALUE_SQL = f"{sql.CURRENT_RULES} SELECT aid, mvalue, v FROM scored"

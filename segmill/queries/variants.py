@@ -58,7 +58,8 @@ def orders_rfv_segments(spark: SparkSession, folder: str) -> DataFrame:
     shop = Wallet(spark, folder)
     mapping = LedgerMapping(aid="o_custkey", tdate="o_orderdate", value="o_totalprice", ttype="o_orderpriority")
     config = replace(ANALYSIS, as_of=ORDERS_END_AT, withdrawal_types=())
-    return rescoring.segment_orders(shop.table("customer"), "c_custkey", shop.table("orders"), mapping, config).segments()
+    customers, orders = shop.table("customer"), shop.table("orders")
+    return rescoring.segment_orders(customers, "c_custkey", orders, mapping, config).segments()
 
 
 _SHOP_RULES = sql.rules(

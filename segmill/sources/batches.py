@@ -5,7 +5,6 @@ thus never see half a batch, a job that stopped simply writes the batch again, a
 never touched. One job at a time may write to a table.
 """
 
-import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +15,16 @@ from segmill.operators.joins import lookup_join
 from segmill.sources.files import SharedPath
 from segmill.sources.scratch import small_table
 
-SUCCESS_MARKER = "_SUCCESS"
 
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The values of ``column`` that have a folder under ``folder``."""
+    prefix = f"{column}="
+    return [name.removeprefix(prefix) for name in SharedPath(spark, folder).children() if name.startswith(prefix)]
 
-def finished_partitions(spark: SparkSession, folder: str, column: str) -> list[str]:
-    """The values of ``column`` whose folders under ``folder`` carry a success marker."""
-    names = (re.fullmatch(f"{column}=(.+)", name) for name in SharedPath(spark, folder).children())
-    return [
-        name[1] for name in names if name and SharedPath(spark, f"{folder}/{name[0]}/{SUCCESS_MARKER}").exists()
-    ]
+
+def success_marker(spark: SparkSession, folder: str) -> SharedPath:
+    """The file that says a folder has been written completely."""
+    return SharedPath(spark, f"{folder}/_SUCCESS")
 
 
 class BatchTable:
@@ -37,30 +37,39 @@ class BatchTable:
         self._stored_schema = f"{schema}, batch bigint"
         self._partition_by = partition_by
 
-    def batches(self) -> list[int]:
-        """The numbers of the finished batches, rising."""
-        return sorted(map(int, finished_partitions(self.spark, self.folder, "batch")))
+    def batches(self, after: int = -1) -> list[int]:
+        """The numbers of the finished batches above ``after``, rising."""
+        return [batch for batch in self._begun() if batch > after and self._is_finished(batch)]
 
-    def next_batch(self) -> int:
-        return max(self.batches(), default=-1) + 1
+    def last_batch(self) -> int:
+        """The highest finished number; -1 if there is none."""
+        return next(filter(self._is_finished, reversed(self._begun())), -1)
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Writes ``rows`` as the given batch, unless that is already finished."""
-        path = f"{self.folder}/batch={batch}"
-        if SharedPath(self.spark, f"{path}/{SUCCESS_MARKER}").exists():
+        if self._is_finished(batch):
             return
         writer = rows.select(*self.columns).write.mode("overwrite").partitionBy(*self._partition_by)
         writer.option("partitionOverwriteMode", "static")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._path(batch))
 
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default all, each with its ``batch``."""
-        paths = [f"{self.folder}/batch={n}" for n in (self.batches() if batches is None else batches)]
+        paths = [self._path(batch) for batch in (self.batches() if batches is None else batches)]
         if not paths:
             return small_table(self.spark, [], self._stored_schema)
         rows = self.spark.read.schema(self._stored_schema).option("basePath", self.folder).parquet(*paths)
         return rows.select(*self.columns, "batch")
 
+    def _path(self, batch: int) -> str:
+        return f"{self.folder}/batch={batch}"
+
+    def _begun(self) -> list[int]:
+        return sorted(map(int, partition_values(self.spark, self.folder, "batch")))
+
+    def _is_finished(self, batch: int) -> bool:
+        return success_marker(self.spark, self._path(batch)).exists()
+
 
 class KeyedTable:
     """A table with one row per key, changed by upserts.
@@ -81,7 +90,7 @@ class KeyedTable:
 
     def last_batch(self) -> int:
         """The number of the latest write; -1 if there was none."""
-        return max(self._changes.next_batch(), self._images.next_batch()) - 1
+        return max(self._changes.last_batch(), self._images.last_batch())
 
     def seed(self, rows: DataFrame) -> None:
         """Saves the starting rows as batch 0. Does nothing if the table has been written before."""
@@ -114,5 +123,5 @@ class KeyedTable:
 
     def _live_batches(self) -> tuple[list[int], list[int]]:
         """The latest image, if there is one, and the changes after it."""
-        image = self._images.batches()[-1:]
-        return image, [n for n in self._changes.batches() if not image or n > image[0]]
+        image = self._images.last_batch()
+        return [image] if image >= 0 else [], self._changes.batches(after=image)

@@ -110,7 +110,7 @@ class ExportLoader:
         loaded = may_match(self._journal.read().select("line_id"), exports, ["line_id"])
         unseen = exports.join(loaded, "line_id", "left_anti")
         checked = check_lines(unseen).withColumn("line", F.when(~accepted, F.col("line")))
-        self._journal.append(checked, self._journal.next_batch())
+        self._journal.append(checked, self._journal.last_batch() + 1)
         for table, belongs in ((self._transactions, accepted), (self._quarantine, ~accepted)):
             for batch in sorted(set(self._journal.batches()) - set(table.batches())):
                 table.append(self._journal.read([batch]).where(belongs), batch)

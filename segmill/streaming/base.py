@@ -1,6 +1,9 @@
 """What the streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,21 +16,46 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 _changing_settings = Lock()
 
 
-def start_query(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
-    """Starts a query that runs every ``interval``, or else takes in what has arrived and stops.
+@dataclass(frozen=True)
+class RunOptions:
+    """How a streaming query runs.
 
-    State is never expired, so it goes to RocksDB instead of the heap, unless the session names a store.
+    Attributes:
+        interval: The time between micro-batches, such as "1 minute". Without one, the query takes in what
+            has arrived and stops.
+        state_partitions: How many state stores the query has. Spark fixes that on the first run, by default
+            at the session's shuffle partitions, which are usually sized for the far larger ledger.
     """
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    writer = writer.option("checkpointLocation", checkpoint)
+
+    interval: str | None = None
+    state_partitions: int | None = None
+
+
+def start_query(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, options: RunOptions) -> StreamingQuery:
+    """State is never expired, so it goes to RocksDB instead of the heap, unless the session names a store."""
+    writer = writer.trigger(processingTime=options.interval) if options.interval else writer.trigger(availableNow=True)
+    settings = {_STATE_STORE: spark.conf.get(_STATE_STORE, None) or _ROCKSDB}
+    if options.state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
+    with _for_one_query(spark, settings):
+        return writer.option("checkpointLocation", checkpoint).start()
+
+
+@contextmanager
+def _for_one_query(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so they can be put back right after."""
     with _changing_settings:
-        if spark.conf.get(_STATE_STORE, None):
-            return writer.start()
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
+        before = {key: spark.conf.get(key, None) for key in settings}
         try:
-            return writer.start()
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
         finally:
-            spark.conf.unset(_STATE_STORE)
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 class LiveTable(ABC):
@@ -49,14 +77,14 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The result as of the last finished micro-batch."""
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Follows the stream every ``interval``, such as "1 minute"; without one, until it has caught up."""
+    def start(self, stream: DataFrame, options: RunOptions) -> StreamingQuery:
+        """Starts to follow the stream, from where the last run in this folder left off."""
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._on_batch)
-        return start_query(self.spark, writer, f"{self.folder}/checkpoint", interval)
+        return start_query(self.spark, writer, f"{self.folder}/checkpoint", options)
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> DataFrame:
         """Takes in all that has arrived, and returns the result."""
-        self.start(stream).awaitTermination()
+        self.start(stream, RunOptions(state_partitions=state_partitions)).awaitTermination()
         return self.read()
 
     def _on_batch(self, rows: DataFrame, batch: int) -> None:

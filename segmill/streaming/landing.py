@@ -10,7 +10,7 @@ from segmill.functions.amounts import is_true
 from segmill.functions.times import elapsed
 from segmill.plans.incremental import first_deliveries
 from segmill.sources.schemas import FEED_SCHEMA
-from segmill.streaming.base import start_query
+from segmill.streaming.base import RunOptions, start_query
 
 
 class FeedLanding:
@@ -25,8 +25,8 @@ class FeedLanding:
         self._folder = folder
         self._late_after = late_after
 
-    def start(self, feed: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
-        """Starts one query per table. They run every ``interval`` or, without one, until caught up."""
+    def start(self, feed: DataFrame, options: RunOptions) -> list[StreamingQuery]:
+        """Starts one query per table."""
         delay = elapsed(F.col("tdate"), F.col("posted_at"))
         marked = feed.withColumn("late", is_true(delay > self._late_after))
         owned = F.col("aid").isNotNull()
@@ -34,12 +34,12 @@ class FeedLanding:
         for table, belongs in (("ledger", owned), ("quarantine", ~owned)):
             writer = first_deliveries(marked.where(belongs)).writeStream.format("parquet")
             writer = writer.option("path", f"{self._folder}/{table}")
-            queries.append(start_query(self._spark, writer, f"{self._folder}/checkpoint/{table}", interval))
+            queries.append(start_query(self._spark, writer, f"{self._folder}/checkpoint/{table}", options))
         return queries
 
-    def catch_up(self, feed: DataFrame) -> DataFrame:
+    def catch_up(self, feed: DataFrame, state_partitions: int | None = None) -> DataFrame:
         """Lands all that has arrived, and returns both tables."""
-        queries = self.start(feed)
+        queries = self.start(feed, RunOptions(state_partitions=state_partitions))
         try:
             for query in queries:
                 query.awaitTermination()

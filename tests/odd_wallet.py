@@ -139,7 +139,8 @@ def _feed(dice: random.Random, ledger: list[tuple]) -> list[tuple]:
     bookings += dice.sample(bookings, 30)
     dice.shuffle(bookings)
     delays = [timedelta(0), DAY, DAY + MICROSECOND]
-    return _redelivered(dice, [(n, (row[1] or COPIED_AT) + dice.choice(delays), *row) for n, row in enumerate(bookings)])
+    messages = [(n, (row[1] or COPIED_AT) + dice.choice(delays), *row) for n, row in enumerate(bookings)]
+    return _redelivered(dice, messages)
 
 
 def _changes(dice: random.Random) -> list[tuple]:

@@ -42,7 +42,8 @@ def frame(result, key="aid"):
 
 
 def assert_same_columns(result, expected, columns):
-    pd.testing.assert_frame_equal(result[columns], expected[columns].reset_index(drop=True), check_dtype=False, rtol=1e-9)
+    expected = expected.reset_index(drop=True)
+    pd.testing.assert_frame_equal(result[columns], expected[columns], check_dtype=False, rtol=1e-9)
 
 
 def auc(score, outcome):
@@ -120,7 +121,9 @@ def test_future_value(spark, folder):
         assert ((predicted - actual) ** 2).mean() < min(((past - actual) ** 2).mean(), actual.var(ddof=0))
 
 
-@pytest.mark.parametrize(("forecast", "column"), [(outlook.churn_risk, "risk"), (outlook.future_value, "predicted_volume")])
+@pytest.mark.parametrize(
+    ("forecast", "column"), [(outlook.churn_risk, "risk"), (outlook.future_value, "predicted_volume")]
+)
 def test_forecasts_do_not_see_past_the_cut(spark, odd_wallet, tmp_path, forecast, column):
     wallet = Wallet(spark, odd_wallet)
     ledgers = (wallet.transactions, wallet.transactions.where(F.col("tdate") <= instant(BACKTEST_CUT)))
@@ -148,7 +151,8 @@ def mean_log_likelihood(histories, r, alpha, a, b):
     """The BG/NBD likelihood as the paper writes it."""
     lgamma = np.vectorize(math.lgamma)
     x, t_x, age = (histories[name].to_numpy(float) for name in ("x", "t_x", "age"))
-    shared = lgamma(r + x) - lgamma(r) + r * np.log(alpha) + lgamma(a + b) + lgamma(b + x) - lgamma(b) - lgamma(a + b + x)
+    shared = lgamma(r + x) - lgamma(r) + r * np.log(alpha)
+    shared += lgamma(a + b) + lgamma(b + x) - lgamma(b) - lgamma(a + b + x)
     gone = np.where(x > 0, np.log(a / (b + np.maximum(x - 1, 0))) - (r + x) * np.log(alpha + t_x), -np.inf)
     return (shared + np.logaddexp(-(r + x) * np.log(alpha + age), gone)).mean()
 
@@ -221,8 +225,8 @@ def test_learned_tiers_rise_with_the_outcome_and_can_serve_as_a_lookup(spark, fo
 
 def test_every_transacting_id_gets_an_outlier_score_and_rank(spark, odd_wallet):
     result = frame(models.unusual_account_scores(spark, odd_wallet))
-    ids = duckdb_over(odd_wallet).sql("SELECT aid, count(*) AS TPN FROM wallet_transactions WHERE aid IS NOT NULL GROUP BY aid")
-    assert_same_columns(result, ids.order("aid").df(), ["aid", "TPN"])
+    ids = duckdb_over(odd_wallet).sql("SELECT aid, count(*) AS TPN FROM wallet_transactions GROUP BY aid")
+    assert_same_columns(result, ids.filter("aid IS NOT NULL").order("aid").df(), ["aid", "TPN"])
     assert np.isfinite(result.score).all()
     assert result["rank"].tolist() == result.score.rank(method="min", ascending=False).tolist()
 

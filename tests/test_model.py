@@ -6,7 +6,7 @@ from datetime import UTC, datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from segmill import RFVConfig, RFVSegmenter, SchemaError, TiedEdgesError
+from segmill import RFVConfig, RFVSegmenter, SchemaError, SettingsError, TiedEdgesError
 from segmill.functions.scores import SEGMENT_ORDER
 from segmill.operators import cohorts, features, ledger, scoring, segments, totals
 from segmill.plans.segmentation import account_features
@@ -102,7 +102,8 @@ def test_summary(model):
 def test_the_single_steps_compose_to_the_same_segments(spark, accounts, transactions, model):
     rows = ledger.prepare_ledger(transactions)
     activity = totals.account_activity(ledger.scoring_transactions(rows, CONFIG), CONFIG.withdrawal_types)
-    scorable = features.scorable_features(features.attach_activation(activity, cohorts.active_accounts(accounts)), AS_OF)
+    activated = features.attach_activation(activity, cohorts.active_accounts(accounts))
+    scorable = features.scorable_features(activated, AS_OF)
     scored = scoring.total_score(scoring.score_features(scorable, scoring.quantile_edges(scorable, CONFIG)))
     everyone = cohorts.union_cohorts(
         scored,
@@ -212,11 +213,11 @@ def test_accounts_with_a_text_status_are_refused(accounts, transactions):
 
 @pytest.mark.parametrize(
     "setting",
-    [{"value_cuts": (0.5, 0.25, 0.8)}, {"recency_cuts": (0.5, 1)}, {"repeats": "some"}, {"rank_error": -1}],
+    [{"value_cuts": (0.5, 0.25, 0.8)}, {"recency_cuts": (0.5, 1)}, {"repeats": "some"}, {"rank_error": -1}, {"x": 1}],
 )
 def test_senseless_settings_are_refused(setting):
-    with pytest.raises(ValueError):
-        RFVConfig(**setting)
+    with pytest.raises(SettingsError):
+        RFVConfig.from_settings(setting)
 
 
 def test_settings_can_come_from_a_file():

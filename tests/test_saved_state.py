@@ -34,7 +34,7 @@ def test_an_unfinished_batch_is_invisible_and_can_be_written_again(spark, tmp_pa
     (tmp_path / "batch=1" / "_SUCCESS").unlink()
     assert rows_of(table.read()) == [(0, 0), (1, 0)]
     table.append(spark.range(20, 21), 0)
-    table.append(spark.range(30, 31), table.next_batch())
+    table.append(spark.range(30, 31), table.last_batch() + 1)
     assert rows_of(table.read()) == [(0, 0), (1, 0), (30, 1)]
 
 
@@ -53,7 +53,8 @@ def test_upserts_deletes_and_compaction(spark, tmp_path):
 @pytest.mark.parametrize("failing_write", [1, 2])
 def test_new_messages_retract_old_rows_and_end_bonus_hunting(spark, tmp_path, failing_write):
     accounts = accounts_table(spark, [(aid, ago(500), True) for aid in (1, 2, 3)])
-    ledger = [(1, ago(400), 50.0, "card"), (1, ago(3), 3e30, "card"), (2, ago(9), -20.0, "pixOut"), (3, ago(8), 5.0, "")]
+    ledger = [(1, ago(400), 50.0, "card"), (1, ago(3), 3e30, "card")]
+    ledger += [(2, ago(9), -20.0, "pixOut"), (3, ago(8), 5.0, "")]
     reversal = small_table(spark, [(1, AS_OF, 1, ago(3), -3e30, "card")] * 2, FEED_SCHEMA)
     second_use = small_table(spark, [(2, AS_OF, 2, ago(1), 80.0, "card")], FEED_SCHEMA)
 

@@ -12,6 +12,7 @@ from segmill.sources.batches import BatchTable
 from segmill.sources.schemas import CHANGES_SCHEMA, FEED_SCHEMA
 from segmill.sources.tables import Wallet, read_stream
 from segmill.streaming.accounts import BonusHunterWatch, LiveActivity
+from segmill.streaming.base import RunOptions
 from segmill.streaming.landing import FeedLanding
 from segmill.streaming.segments import HourlyVolume, LiveSegments, wallet_events
 from segmill.streaming.silences import ActivitySpells, Reactivations
@@ -69,7 +70,7 @@ def wallet(spark, odd_wallet):
 
 def forget_commit(home, batch):
     """As if the job had died after writing a micro-batch, just before Spark recorded it as done."""
-    commits = [*Path(home).glob(f"checkpoint/**/commits/{batch}"), *Path(home).glob(f"checkpoint/**/commits/.{batch}.*")]
+    commits = [path for name in (batch, f".{batch}.crc") for path in Path(home).glob(f"checkpoint/**/commits/{name}")]
     assert commits
     for commit in commits:
         commit.unlink()
@@ -96,12 +97,14 @@ def test_feed_landing(spark, inbox, wallet, home):
 def test_landing_can_start_before_the_first_file_and_keeps_its_state_off_the_heap(spark, inbox, home):
     landing = FeedLanding(spark, home)
     assert rows_of(landing.catch_up(inbox.feed())) == []
-    queries = landing.start(inbox.feed(), interval="100 milliseconds")
+    queries = landing.start(inbox.feed(), RunOptions(interval="100 milliseconds", state_partitions=3))
     try:
         inbox.deliver(1, 5, ago(2), 1.0, "card")
         for query in queries:
             query.processAllAvailable()
         assert "rocksdb" in queries[0].lastProgress.json
+        assert queries[0].lastProgress.stateOperators[0].numShufflePartitions == 3
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     finally:
         for query in queries:
             query.stop()
