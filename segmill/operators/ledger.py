@@ -64,7 +64,11 @@ def sole_transactions(ledger: DataFrame) -> DataFrame:
 
 def bonus_hunters(ledger: DataFrame, config: RFVConfig) -> DataFrame:
     """The one transaction of each account that did nothing but cash out its sign-up bonus."""
-    return sole_transactions(ledger).where(is_cash_out(config.bonus_max_value, config.withdrawal_types))
+    # The type travels as a number: with text in its buffer, Spark would sort the ledger to aggregate it.
+    types = F.lit(list(config.withdrawal_types)).cast("array<string>")
+    numbered = ledger.withColumn("ttype", F.array_position(types, F.col("ttype")).cast("int"))
+    sole = sole_transactions(numbered).withColumn("ttype", F.get(types, F.col("ttype") - 1))
+    return sole.where(is_cash_out(config.bonus_max_value, config.withdrawal_types))
 
 
 def scoring_transactions(ledger: DataFrame, config: RFVConfig) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmill.functions.amounts import or_zero
-from segmill.functions.times import within
+from segmill.functions.scores import SCORES, TOP_SCORE, group_or_none
+from segmill.functions.times import days_since, within
 from segmill.operators.ledger import prepare_ledger
 from segmill.operators.quantiles import exact_quantiles
+from segmill.operators.scoring import inner_edges
 from segmill.operators.totals import account_volumes
 from segmill.plans.segmentation import Segmentation
 from segmill.plans.snapshots import Snapshots
@@ -16,17 +18,19 @@ from segmill.sources.scratch import materialize, small_table
 
 TOP_GROUPS = ("Hero!", "awaken, high")
 
+_HEX_DIGITS_IN_A_DOUBLE = 13
+
 
 def winback_audience(now: Segmentation, past: Snapshots, excluded: DataFrame, min_recency: int = 30) -> DataFrame:
     """Accounts that were in a top segment in some past snapshot, and are now sleepy and long silent."""
     asleep = now.scored().where(F.col("group").startswith("sleepy") & (F.col("recency") >= min_recency))
-    glory = (
+    once_top = (
         past.members()
         .where(F.col("group").isin(*TOP_GROUPS))
         .groupBy("aid")
         .agg(F.max("snapshot_date").alias("last_top_date"), F.count("*").alias("top_snapshots"))
     )
-    audience = asleep.select("aid", "group", "recency", "mvalue").join(glory, "aid")
+    audience = asleep.select("aid", "group", "recency", "mvalue").join(once_top, "aid")
     return audience.join(excluded.select("aid"), "aid", "left_anti")
 
 
@@ -38,6 +42,45 @@ def export_audience(audience: DataFrame, folder: str) -> DataFrame:
     return audience.sparkSession.read.csv(path, schema=audience.schema, header=True).select(*audience.columns)
 
 
+def holdout_split(segmentation: Segmentation, campaign: str, share: float = 0.1) -> DataFrame:
+    """Marks ``share`` of each segment as the ``control`` group, against which a campaign's lift is measured.
+
+    Each account draws a lot from a hash of its id and the campaign's name, and the lots below the segment's
+    quantile are held out. So the split can be reproduced, and even a small segment gets its exact share.
+    """
+    digest = F.md5(F.concat(F.lit(f"{campaign}:"), F.col("aid").cast("string")))
+    lot = F.conv(F.substring(digest, 1, _HEX_DIGITS_IN_A_DOUBLE), 16, 10).cast("double")
+    drawn = materialize(segmentation.segmented().select("aid", group_or_none().alias("group"), lot.alias("lot")))
+    control = (F.col("lot") < F.col("cut")).alias("control")
+    return drawn.join(_quantile_by_group(drawn, "lot", share, "cut"), "group").select("aid", "group", control)
+
+
+def score_headroom(segmentation: Segmentation) -> DataFrame:
+    """How close each scored account is to other scores, so that a campaign can nudge those on the brink.
+
+    At today's edges and tenure: the silent ``days_to_lower_r``, the further ``transactions_to_higher_f``, and
+    the further ``volume_to_higher_v`` that must be exceeded. Each is null at the end of its scale.
+    """
+
+    def next_edge(score: str, edges_below: Column) -> Column:
+        edges = F.lit(list(inner_edges(segmentation.edges, score))).cast("array<double>")
+        return F.get(edges, edges_below.cast("int"))
+
+    r, f, v = map(F.col, SCORES)
+    tenure = days_since(F.col("adate"), segmentation.config.as_of)
+    # The count nearest to the edge is tried by the division that scoring uses, so the two always agree.
+    nearest = F.rint(next_edge("f", f - 1) * tenure).cast("long")
+    needed = nearest + (nearest / tenure <= next_edge("f", f - 1)).cast("long")
+    return segmentation.scored().select(
+        "aid",
+        "group",
+        *SCORES,
+        (F.floor(next_edge("r", TOP_SCORE - r)) + 1 - F.col("recency")).alias("days_to_lower_r"),
+        (needed - F.col("frequency")).alias("transactions_to_higher_f"),
+        ((next_edge("v", v - 1) - F.col("mvalue")) * tenure).alias("volume_to_higher_v"),
+    )
+
+
 def with_later_business(rows: DataFrame, transactions: DataFrame, after: datetime, until: datetime) -> DataFrame:
     """Adds each account's ``later_TPN`` and ``later_TPV`` in a span of time, 0 if it did nothing."""
     later = account_volumes(prepare_ledger(transactions).where(within(F.col("tdate"), after, until)))
@@ -49,11 +92,6 @@ def forward_outcomes(past: Segmentation, transactions: DataFrame, until: datetim
     """Back-tests a past segmentation: what each segment's accounts went on to do up to ``until``."""
     members = past.members().select("aid", "group").dropna()
     outcomes = materialize(with_later_business(members, transactions, past.config.as_of, until))
-    medians = small_table(
-        outcomes.sparkSession,
-        [(*key, found.at[0.5]) for key, found in exact_quantiles(outcomes, ["group"], "later_TPV", [0.5]).items()],
-        "group string, median_TPV double",
-    )
     returned = F.count_if(F.col("later_TPN") > 0)
     totals = outcomes.groupBy("group").agg(
         F.count("*").alias("accounts"),
@@ -62,4 +100,11 @@ def forward_outcomes(past: Segmentation, transactions: DataFrame, until: datetim
         F.sum("later_TPN").alias("TPN"),
         F.sum("later_TPV").alias("TPV"),
     )
-    return totals.join(F.broadcast(medians), "group")
+    return totals.join(_quantile_by_group(outcomes, "later_TPV", 0.5, "median_TPV"), "group")
+
+
+def _quantile_by_group(rows: DataFrame, value: str, probability: float, name: str) -> DataFrame:
+    """One row per segment, which is why it may be broadcast."""
+    found = exact_quantiles(rows, ["group"], value, [probability])
+    table = [(group, quantiles.at[probability]) for (group,), quantiles in found.items()]
+    return F.broadcast(small_table(rows.sparkSession, table, f"group string, {name} double"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from segmill.functions.amounts import ratio
 from segmill.functions.scores import FEATURES, SCORES, TOP_SCORE, group_or_none
-from segmill.operators.scoring import score_features_by
+from segmill.operators.scoring import Edges, score_features_by
 from segmill.operators.segments import is_scored
 from segmill.plans.snapshots import Snapshots
 from segmill.sources.scratch import small_table
@@ -70,9 +70,8 @@ def edge_drift(snapshots: Snapshots) -> DataFrame:
         "snapshot int, snapshot_date date, metric string, accounts bigint, "
         "edge1 double, edge2 double, edge3 double",
     )
-    earlier_edges = {index + 1: fitted for index, fitted in snapshots.edges.items()}
     scored = snapshots.standing.where(is_scored())
-    now = score_features_by(scored.select("snapshot", *FEATURES), "snapshot", earlier_edges)
+    now = score_features_by(scored.select("snapshot", *FEATURES), "snapshot", _earlier_edges(snapshots))
     now = now.select("snapshot", F.lit(True).alias("now"), *SCORES)
     before = scored.select((F.col("snapshot") + 1).alias("snapshot"), F.lit(False).alias("now"), *SCORES)
     stability = (
@@ -85,6 +84,38 @@ def edge_drift(snapshots: Snapshots) -> DataFrame:
     return edges.join(stability, ["snapshot", "metric"], "left").select(*edges.columns[1:], "psi")
 
 
+def score_change_causes(snapshots: Snapshots) -> DataFrame:
+    """Why scores changed: scores are relative, so an account's can move because the others moved the edges.
+
+    Per snapshot and score, over the ``accounts`` also scored in the snapshot before: how many ``rose`` and
+    ``fell``, and how many of those did so ``by_edges``: under the earlier edges their score would have stayed.
+    """
+    in_order = Window.partitionBy("aid").orderBy("snapshot")
+    scores = F.array(*SCORES)
+    paired = snapshots.standing.select(
+        "snapshot", "snapshot_date", *FEATURES, F.lag(scores).over(in_order).alias("before"), scores.alias("after")
+    )
+    rescored = score_features_by(paired, "snapshot", _earlier_edges(snapshots))
+    by_score = F.arrays_zip(F.lit(list(SCORES)).alias("metric"), "before", "after", scores.alias("unmoved"))
+    before, after = F.col("before"), F.col("after")
+    return (
+        rescored.select("snapshot_date", F.inline(by_score))
+        .dropna(subset=["before", "after"])
+        .groupBy("snapshot_date", "metric")
+        .agg(
+            F.count("*").alias("accounts"),
+            F.count_if(after > before).alias("rose"),
+            F.count_if(after < before).alias("fell"),
+            F.count_if((after != before) & (F.col("unmoved") == before)).alias("by_edges"),
+        )
+    )
+
+
+def _earlier_edges(snapshots: Snapshots) -> dict[int, Edges]:
+    """For each snapshot, the edges of the one before."""
+    return {index + 1: fitted for index, fitted in snapshots.edges.items()}
+
+
 def _stability_index() -> Column:
     def share(side: Column, score: int) -> Column:
         in_bin = F.count_if(side & (F.col("score") == score))

@@ -105,7 +105,8 @@ def account_standing(accounts: DataFrame, totals: DataFrame, config: RFVConfig)
 
 def features_of(standing: DataFrame) -> DataFrame:
     """``aid`` and the three features of the accounts that can be scored."""
-    return standing.where(F.col("status") & is_scored()).select("aid", *FEATURES)
+    # Being scored implies the other two. Spelled out, they turn the standing's outer join into an inner one.
+    return standing.where(is_scored() & F.col("status") & F.col("max_tdate").isNotNull()).select("aid", *FEATURES)
 
 
 def account_features(accounts: DataFrame, transactions: DataFrame, config: RFVConfig) -> DataFrame:

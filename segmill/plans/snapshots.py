@@ -20,8 +20,8 @@ from segmill.functions.times import instant, naive_utc
 from segmill.operators.ledger import prepare_ledger
 from segmill.operators.scoring import Edges, quantile_edges_by, score_features_by
 from segmill.operators.segments import SEGMENT_COLUMNS
-from segmill.operators.totals import account_totals, merged_measures, named
-from segmill.plans.segmentation import ScoredAccounts, derive_standing
+from segmill.operators.totals import account_totals, merge_totals, merged_measures, named
+from segmill.plans.segmentation import ScoredAccounts, Segmentation, derive_standing, segment_from_totals
 from segmill.sources.schemas import prepare_accounts
 from segmill.sources.scratch import materialize
 
@@ -55,16 +55,32 @@ def take_snapshots(
 
     The account table has no history, so every snapshot uses the present ``status``.
     """
-    times = tuple(sorted({naive_utc(time) for time in times}))
-    if not times:
-        raise ValueError("at least one snapshot time is needed")
-    bounds = [times[0] - relativedelta(months=1), *times]
+    times = _in_order(times)
     ledger = prepare_ledger(transactions).where(F.col("tdate") <= instant(times[-1]))
+    return _snapshots(accounts, account_totals(ledger, config, by=[_period("tdate", times)]), times, config)
+
+
+def past_and_present(
+    accounts: DataFrame, transactions: DataFrame, times: Iterable[datetime], config: RFVConfig
+) -> tuple[Snapshots, Segmentation]:
+    """``take_snapshots`` and ``segment_accounts`` together, still from one pass over the ledger."""
+    times = _in_order(times)
+    totals = materialize(account_totals(prepare_ledger(transactions), config, by=[_period("tdate", times)]))
+    past = _snapshots(accounts, totals.where(F.col("period").isNotNull()), times, config)
+    return past, segment_from_totals(accounts, merge_totals(totals), config)
+
+
+def _in_order(times: Iterable[datetime]) -> tuple[datetime, ...]:
+    ordered = tuple(sorted({naive_utc(time) for time in times}))
+    if not ordered:
+        raise ValueError("at least one snapshot time is needed")
+    return ordered
+
+
+def _snapshots(accounts: DataFrame, totals: DataFrame, times: tuple[datetime, ...], config: RFVConfig) -> Snapshots:
     activated = prepare_accounts(accounts).where(F.col("adate") <= instant(times[-1]))
-    steps = account_totals(ledger, config, by=[_period(F.col("tdate"), bounds)]).unionByName(
-        activated.select("*", F.lit(True).alias("known"), _period(F.col("adate"), bounds)),
-        allowMissingColumns=True,
-    )
+    activations = activated.select("*", F.lit(True).alias("known"), _period("adate", times))
+    steps = totals.unionByName(activations, allowMissingColumns=True)
     as_of = F.array(*map(instant, times))[F.col("snapshot")]
     ids = _accumulate(steps, len(times)).withColumn("snapshot_date", as_of.cast("date"))
     kept = ["aid", "snapshot", "snapshot_date", "period_TPN", "period_TPV", *COHORT_RFV, *FEATURES]
@@ -74,11 +90,11 @@ def take_snapshots(
     return Snapshots(score_features_by(standing, "snapshot", edges), config, times, edges)
 
 
-def _period(moment: Column, bounds: Sequence[datetime]) -> Column:
-    """The first snapshot that sees the moment, or -1 if the moment is older than the first period."""
-    period = F.when(moment <= instant(bounds[0]), -1)
-    for index, bound in enumerate(bounds[1:]):
-        period = period.when(moment <= instant(bound), index)
+def _period(column: str, times: Sequence[datetime]) -> Column:
+    """The first snapshot that sees a row; -1 if the row is older than the first period, null if none sees it."""
+    period = F.when(F.col(column) <= instant(times[0] - relativedelta(months=1)), -1)
+    for index, time in enumerate(times):
+        period = period.when(F.col(column) <= instant(time), index)
     return period.alias("period")
 
 

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmill.operators.scoring import score_features
-from segmill.plans import campaigns, forecast, frozen_edges, movement
+from segmill.plans import forecast, frozen_edges, movement
 from segmill.plans.history import SnapshotHistory, SpellHistory
 from segmill.plans.segmentation import account_features, segment_in_hindsight
 from segmill.queries import rules_sql as sql
-from segmill.queries.extract import ANALYSIS, BACKTEST_CUT, COPIED_AT, PAST_YEAR, segmentation_of, snapshots_of
+from segmill.queries.extract import ANALYSIS, PAST_YEAR, snapshots_of
 from segmill.sources.scratch import scratch_folder
 from segmill.sources.tables import Wallet
 
@@ -91,16 +91,7 @@ def rfv_edge_drift(spark: SparkSession, folder: str) -> DataFrame:
     return movement.edge_drift(snapshots_of(spark, folder))
 
 
-RFV_EDGE_DRIFT_SQL = f"""{sql.SNAPSHOT_RULES},
-stacked AS (
-    SELECT run, unnest(['r', 'f', 'v']) AS metric, unnest([recency::DOUBLE, mfrequency, mvalue]) AS x FROM features),
-sorted AS (SELECT run, metric, count(*) AS n, list(x ORDER BY x) AS xs FROM stacked GROUP BY ALL),
-fitted AS (
-    SELECT *, [
-        xs[p * (n - 1) // 100 + 1] + (xs[(p * (n - 1) + 99) // 100 + 1] - xs[p * (n - 1) // 100 + 1])
-            * (p * (n - 1) % 100 / 100)
-        FOR p IN (CASE metric WHEN 'r' THEN [20, 50, 75] ELSE [25, 50, 80] END)] AS edges
-    FROM sorted),
+RFV_EDGE_DRIFT_SQL = f"""{sql.SNAPSHOT_RULES}, {sql.EDGES},
 binned AS (
     SELECT fitted.run + 1 AS run, metric, stacked.run > fitted.run AS now, len([e FOR e IN edges IF e < x]) AS own,
         unnest(range(4)) AS bin
@@ -115,6 +106,21 @@ LEFT JOIN (SELECT run, metric, sum((a - b) * ln(a / b)) AS psi FROM shares GROUP
 """
 
 
+def score_change_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many scores rose and fell each month, and how many of them only because the edges moved."""
+    return movement.score_change_causes(snapshots_of(spark, folder))
+
+
+SCORE_CHANGE_CAUSES_SQL = f"""{sql.SNAPSHOT_RULES}, {sql.EDGES}
+SELECT as_of::DATE AS snapshot_date, a.metric, count(*) AS accounts,
+    count(*) FILTER (b.score > a.score) AS rose, count(*) FILTER (b.score < a.score) AS fell,
+    count(*) FILTER (b.score <> a.score AND [e < a.x FOR e IN edges] = [e < b.x FOR e IN edges]) AS by_edges
+FROM stacked a JOIN fitted USING (run, metric)
+JOIN stacked b ON b.run = a.run + 1 AND b.aid = a.aid AND b.metric = a.metric JOIN runs ON runs.run = b.run
+GROUP BY ALL
+"""
+
+
 def rfv_scores_frozen_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Today's accounts, scored against the edges that were fitted and saved at the start of the quarter."""
     wallet = Wallet(spark, folder)
@@ -140,44 +146,6 @@ FROM features JOIN edges ON run = 'default'
 """
 
 
-def segment_forward_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    """A back-test: how much each segment of 90 days ago has transacted since."""
-    wallet = Wallet(spark, folder)
-    past = segment_in_hindsight(wallet.accounts, wallet.transactions, replace(ANALYSIS, as_of=BACKTEST_CUT))
-    return campaigns.forward_outcomes(past, wallet.transactions, COPIED_AT)
-
-
-SEGMENT_FORWARD_OUTCOMES_SQL = f"""{sql.BACKTEST_RULES},
-outcomes AS (
-    SELECT "group", count(t.aid) AS n, coalesce(sum(abs(value)::DOUBLE), 0) AS volume
-    FROM segments s LEFT JOIN wallet_transactions t
-        ON s.aid = t.aid AND tdate > {sql.BACKTEST_CUT} AND tdate <= {sql.COPIED_AT}
-    GROUP BY "group", s.aid)
-SELECT "group", count(*) AS accounts, count(*) FILTER (n > 0) AS returned, returned / accounts AS return_rate,
-    sum(n)::BIGINT AS TPN, sum(volume) AS TPV, median(volume) AS median_TPV
-FROM outcomes GROUP BY "group"
-"""
-
-
-def winback_audience_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Exports, as CSV, the customers who were in a top segment earlier this year and have fallen asleep."""
-    this_year = tuple(time for time in PAST_YEAR if time.year == COPIED_AT.year and time < COPIED_AT)
-    now, past = segmentation_of(spark, folder), snapshots_of(spark, folder, this_year)
-    audience = campaigns.winback_audience(now, past, Wallet(spark, folder).table("house_accounts"))
-    return campaigns.export_audience(audience, scratch_folder(spark))
-
-
-WINBACK_AUDIENCE_EXPORT_SQL = f"""
-SELECT aid, "group", recency, mvalue, last_top_date, top_snapshots
-FROM ({sql.CURRENT_RULES} SELECT * FROM scored WHERE "group" LIKE 'sleepy%' AND recency >= 30)
-JOIN ({sql.SNAPSHOT_RULES}
-    SELECT aid, max(as_of)::DATE AS last_top_date, count(*) AS top_snapshots FROM scored JOIN runs USING (run)
-    WHERE "group" IN ('Hero!', 'awaken, high') AND as_of::DATE BETWEEN '2022-01-01' AND '2022-06-01' GROUP BY aid
-) USING (aid)
-WHERE aid NOT IN (SELECT aid FROM house_accounts)
-"""
-
-
 def segment_mix_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Today's segment sizes, projected two years ahead from the past year's moves."""
     return forecast.mix_forecast(snapshots_of(spark, folder), months=24)

@@ -118,6 +118,19 @@ BACKTEST_RULES = rules(run(as_of=BACKTEST_CUT), **_IN_HINDSIGHT)
 # One run per monthly snapshot, numbered 0 to 11.
 SNAPSHOT_RULES = rules(run("i", f"{COPIED_AT} - to_months(11 - i::INT)") + " FROM range(12) t(i)", **_IN_HINDSIGHT)
 
+# To follow ``rules``: each feature value as a row of ``stacked``, and each run's inner edges in ``fitted``.
+EDGES = """
+stacked AS (
+    SELECT run, aid, unnest(['r', 'f', 'v']) AS metric, unnest([recency::DOUBLE, mfrequency, mvalue]) AS x,
+        unnest([r, f, v]) AS score
+    FROM scored),
+fitted AS (
+    SELECT run, metric, n, [
+        xs[p * (n - 1) // 100 + 1] + (xs[(p * (n - 1) + 99) // 100 + 1] - xs[p * (n - 1) // 100 + 1])
+            * (p * (n - 1) % 100 / 100)
+        FOR p IN (CASE metric WHEN 'r' THEN [20, 50, 75] ELSE [25, 50, 80] END)] AS edges
+    FROM (SELECT run, metric, count(*) AS n, list(x ORDER BY x) AS xs FROM stacked GROUP BY ALL))"""
+
 BUSINESS = f"""count(DISTINCT ledger.aid) AS customers, count(ledger.aid) AS TPN, {VOLUME} AS TPV,
     coalesce(TPV / nullif(TPN, 0), 0) AS ATP,
     coalesce(TPN / nullif(customers, 0), 0) AS TPNperCustomer,

@@ -100,7 +100,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Inserts or replaces ``rows``, one per key, and removes the keys of those marked ``deleted``.
 
-        ``batch`` defaults to the next number. Repeating a finished number changes nothing.
+        ``batch`` defaults to the next number. Repeating a finished number, the seed's too, changes nothing.
         """
         batch = self.last_batch() + 1 if batch is None else batch
         marked = rows if "deleted" in rows.columns else rows.withColumn("deleted", F.lit(False))
