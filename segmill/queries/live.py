@@ -64,13 +64,15 @@ def stream_bonus_hunter_watch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 STREAM_BONUS_HUNTER_WATCH_SQL = f"""
-SELECT aid, origin, amount, lead(message_id) OVER in_order AS cleared_by FROM (
-    SELECT aid, 'ledger' AS origin, abs(value) AS amount, ttype, NULL::BIGINT AS message_id FROM wallet_transactions
-    UNION ALL SELECT aid, 'feed', amount, ttype, message_id FROM {sql.MESSAGES})
-WHERE aid IS NOT NULL
-WINDOW in_order AS (PARTITION BY aid ORDER BY message_id NULLS FIRST)
-QUALIFY row_number() OVER in_order = 1 AND {sql.IS_WITHDRAWAL} AND amount <= 20
-    AND count(*) FILTER (origin = 'ledger') OVER (PARTITION BY aid) <= 1
+WITH numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY aid ORDER BY message_id NULLS FIRST) AS place FROM (
+        SELECT aid, 'ledger' AS origin, abs(value) AS amount, ttype, NULL::BIGINT AS message_id FROM wallet_transactions
+        UNION ALL SELECT aid, 'feed', amount, ttype, message_id FROM {sql.MESSAGES})
+    ANTI JOIN (SELECT aid FROM wallet_transactions GROUP BY aid HAVING count(*) > 1) USING (aid)
+    WHERE aid IS NOT NULL)
+SELECT aid, origin, amount, cleared_by
+FROM numbered LEFT JOIN (SELECT aid, message_id AS cleared_by FROM numbered WHERE place = 2) USING (aid)
+WHERE place = 1 AND {sql.IS_WITHDRAWAL} AND amount <= 20
 """
 
 
