@@ -13,6 +13,7 @@ from segmill.plans.incremental import SegmentTable
 from segmill.queries import daily, ledger_steps, live
 from segmill.queries.extract import USUAL_TYPES
 from segmill.sources import catalog
+from segmill.sources.exports import ExportLoader
 from segmill.sources.raw_accounts import RawAccountLayout, load_accounts
 from segmill.sources.scratch import small_table
 from segmill.sources.tables import Wallet
@@ -94,6 +95,13 @@ def test_the_follow_command(spark, odd_wallet, tmp_path):
     assert_matches_sql(published, live.STREAM_RFV_SEGMENTS_SQL, odd_wallet)
 
 
+def test_the_ingest_command_reads_a_catalog_table(spark, odd_wallet, tmp_path):
+    Wallet(spark, odd_wallet).table("transaction_exports").createOrReplaceTempView("landed_lines")
+    assert main(["ingest", "--exports", "landed_lines", "--folder", str(tmp_path)]) == 0
+    loaded = ExportLoader(spark, str(tmp_path))
+    assert (loaded.transactions().count(), loaded.quarantine().count()) == (50, 3)
+
+
 def test_queries_can_be_listed_and_run_by_name(spark, odd_wallet, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "bonus_hunters: The accounts that only cashed out" in capsys.readouterr().out

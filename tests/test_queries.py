@@ -1,6 +1,8 @@
 """Every query against the SQL statement beside it."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -84,6 +86,11 @@ def test_query(checks, case):
     checks[case].result()
 
 
+def test_the_documentation_lists_every_query():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE)) == set(QUERIES)
+
+
 def test_the_comparison_notices_a_different_rule(spark, odd_wallet):
     query = QUERIES["rfv_features"]
     with pytest.raises(AssertionError):

@@ -122,6 +122,13 @@ def test_live_segments(spark, inbox, wallet, home):
     assert_matches_sql(result, live.STREAM_RFV_SEGMENTS_SQL, wallet.folder)
 
 
+def test_live_segments_can_be_scored_by_the_clock(spark, home):
+    accounts = accounts_table(spark, [(1, ago(-30), True)])
+    job = LiveSegments(spark, home, ANALYSIS, follow_clock=True)
+    job.seed(accounts, transactions_table(spark, [(1, ago(-31), 50.0, "card")]))
+    assert rows_of(job.read(), "aid", "group") == [(1, "awaken, unengaged")]
+
+
 def test_bonus_hunter_watch(spark, inbox, wallet, home):
     BonusHunterWatch(spark, home, ANALYSIS).seed(wallet.transactions)
     result = run_roughly(lambda: BonusHunterWatch(spark, home, ANALYSIS), inbox.feed, inbox, wallet, home, 1)
