@@ -46,7 +46,7 @@ def holdout_split(segmentation: Segmentation, campaign: str, share: float = 0.1)
     """Marks ``share`` of each segment as the ``control`` group, against which a campaign's lift is measured.
 
     Each account draws a lot from a hash of its id and the campaign's name, and the lots below the segment's
-    quantile are held out. So the split can be reproduced, and even a small segment gets its exact share.
+    quantile are held out. So the split can be reproduced, and each segment's share is right to one account.
     """
     digest = F.md5(F.concat(F.lit(f"{campaign}:"), F.col("aid").cast("string")))
     lot = F.conv(F.substring(digest, 1, _HEX_DIGITS_IN_A_DOUBLE), 16, 10).cast("double")

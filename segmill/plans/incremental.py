@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from segmill.config import RFVConfig
 from segmill.functions.amounts import is_true, or_zero
 from segmill.functions.scores import SCORES
+from segmill.functions.times import utc_column
 from segmill.operators.joins import may_match
 from segmill.operators.ledger import LEDGER_COLUMNS, absolute_amounts, owned_rows, prepare_ledger
 from segmill.operators.segments import SEGMENT_COLUMNS
@@ -115,7 +116,7 @@ class LedgerState:
 
 def latest_changes(changes: DataFrame) -> DataFrame:
     """Each account's deciding change: the one with the highest ``change_id``."""
-    fields = {"adate": "adate", "status": "status", "removed": F.col("op") == "delete"}
+    fields = {"adate": utc_column(changes, "adate"), "status": "status", "removed": F.col("op") == "delete"}
     return changes.groupBy("aid").agg(
         *(F.max_by(field, "change_id").alias(name) for name, field in fields.items()),
         F.max("change_id").alias("last_change_id"),
