@@ -64,23 +64,25 @@ def folded_words(text: str | None) -> list[str]:
 class Lexicon:
     """``weights`` of whole words and phrases, or of stems, which end in ``*``.
 
-    A match that lies within one of the ``exceptions``, which are written the same way, doesn't count.
+    A match that lies within one of the ``exceptions``, which are written the same way, doesn't count. A word
+    counts once however often it is repeated, with the weight of the narrowest term that matches it.
     """
 
     weights: Mapping[str, float]
     exceptions: Sequence[str] = ()
 
     def density(self, text: str | None) -> float:
-        """The weight of a text's matches over the square root of its length in words."""
+        """The weight of a text's different matched words over the square root of its length in words."""
         words = folded_words(text)
-        found = self._automaton.iter(f" {' '.join(words)} ") if len(self._automaton) else ()
-        total, excused_until = 0.0, -1
-        for _, counts, end, weight in sorted((end - size, w is not None, end, w) for end, (size, w) in found):
+        folded = f" {' '.join(words)} "
+        found = self._automaton.iter(folded) if len(self._automaton) else ()
+        matched, excused_until = {}, -1
+        for start, counts, end, weight in sorted((end - size + 1, w is not None, end, w) for end, (size, w) in found):
             if not counts:
                 excused_until = max(excused_until, end)
             elif end > excused_until:
-                total += weight
-        return total / (len(words) + _LENGTH_OFFSET) ** 0.5
+                matched[folded[start : folded.index(" ", end)]] = weight
+        return sum(matched.values()) / (len(words) + _LENGTH_OFFSET) ** 0.5
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:

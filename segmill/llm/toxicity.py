@@ -39,7 +39,7 @@ HARMLESS_PHRASES = (
 
 _STEM_LETTERS = range(4, 9)
 _MIN_USES = 4
-_MIN_TOXIC_SHARE = 0.8
+_MIN_TOXIC_SHARE = 0.4
 
 
 @dataclass(frozen=True)
