@@ -17,6 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from segmill.functions.amounts import is_true
 from segmill.llm.boosting import BoostedTrees
 from segmill.llm.columns import constant, let, or_empty, running
 from segmill.llm.fitting import Calibration
@@ -37,13 +38,16 @@ class PiiModel:
     ) -> "PiiModel":
         """Learns from at most ``max_candidates`` candidates in texts with known ``spans`` (``start``, ``end``).
 
-        Two thirds grow the trees. The rest calibrate them and set each kind's threshold: the lowest probability,
-        from one half up, at which that kind's redactions reach the ``precision``.
+        Candidates that cover only part of a span are no example either way. Two thirds of the others grow the
+        trees. The rest calibrate them and set each kind's threshold: the lowest probability, from one half up,
+        at which that kind's redactions reach the ``precision``.
         """
         found = examples.select("text", "spans", F.inline(candidates(or_empty("text")))).where(~F.col("certain"))
-        overlaps = F.exists("spans", lambda span: (span["start"] < F.col("end")) & (F.col("start") < span["end"]))
-        labelled = found.select(
-            F.xxhash64("text").alias("draw"), "kind", "features", F.coalesce(overlaps, F.lit(False)).alias("label")
+        start, end = F.col("start"), F.col("end")
+        covers = is_true(F.exists("spans", lambda span: (start <= span["start"]) & (span["end"] <= end)))
+        overlaps = is_true(F.exists("spans", lambda span: (span["start"] < end) & (start < span["end"])))
+        labelled = found.where(covers | ~overlaps).select(
+            F.xxhash64("text").alias("draw"), "kind", "features", covers.alias("label")
         )
         rows = labelled.orderBy(labelled.columns).limit(max_candidates).collect()
         if len({(row.draw % 3 == 0, row.label) for row in rows}) < 4:

@@ -5,6 +5,8 @@ Every value is drawn at random; none belongs to a person or a service.
 
 import random
 import string
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,32 +22,56 @@ _ALPHABETS = {
     "*": string.ascii_letters + string.digits,
 }
 
-# Shapes that are personal wherever they stand, shapes that are so only when announced, and their announcements.
+
+@dataclass(frozen=True)
+class _Family:
+    """Shapes that may stand ``anywhere``, and shapes that belong here only when ``announced`` by one of the cues."""
+
+    anywhere: Sequence[str]
+    cues: Sequence[str]
+    announced: Sequence[str] = ()
+
+
 _PERSONAL = (
-    (("~ [at] ~ [dot] com", "~.~(at)~(dot)org", "~## at ~ dot net", "~.## at ~# dot ~ dot com", "~[at]~.de"),
-     ("~ at ~.com",), ("email ", "mail me: ", "contact ", "write to ")),
-    (("2001:db8:§§§§:§§§:§§§§:§§:§§§§:§§§§", "2001:db8::§§§§:§§§§:§§§", "fe80::§§§§:§§§§:§§§§:§§§§"),
-     (), ("ip ", "host ", "login from ")),
-    (("(^##) ###-####", "^##-###-####", "^##.###.####", "^## ### ####", "1-^##-###-####", "(0##) #### ####"),
-     ("^#########", "0## #######", "0# ## ## ## ##", "###-####"), ("call ", "Tel: ", "phone number ", "fax ")),
-    (("###-##-####",), ("#########", "### ## ####"), ("SSN ", "social security no. ", "tax id: ")),
-    (("AKIA" + "¤" * 16, "AKIA" + "¶" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 32),
-     ("§" * 12, "§" * 20, "§" * 32, "§" * 40, "*" * 10, "*" * 24, "~##~!"),
-     ("password=", "password: ", 'token = "', "api_key=", "secret: '", "pwd=")),
+    _Family(
+        ["~ [at] ~ [dot] com", "~.~(at)~(dot)org", "~## at ~ dot net", "~.## at ~# dot ~ dot com", "~[at]~.de"],
+        cues=["email ", "mail me: ", "contact ", "write to "],
+        announced=["~ at ~.com"],
+    ),
+    _Family(
+        ["2001:db8:§§§§:§§§:§§§§:§§:§§§§:§§§§", "2001:db8::§§§§:§§§§:§§§", "fe80::§§§§:§§§§:§§§§:§§§§"],
+        cues=["ip ", "host ", "login from "],
+    ),
+    _Family(
+        ["(^##) ###-####", "^##-###-####", "^##.###.####", "^## ### ####", "1-^##-###-####", "(0##) #### ####"],
+        cues=["call ", "Tel: ", "phone number ", "fax "],
+        announced=["^#########", "0## #######", "0# ## ## ## ##", "###-####"],
+    ),
+    _Family(["###-##-####"], cues=["SSN ", "social security no. ", "tax id: "], announced=["#########", "### ## ####"]),
+    _Family(
+        ["AKIA" + "¤" * 16, "AKIA" + "¶" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 32],
+        cues=["password=", "password: ", 'token = "', "api_key=", "secret: '", "pwd="],
+        announced=["§" * 12, "§" * 20, "§" * 32, "§" * 40, "*" * 10, "*" * 24, "~##~!"],
+    ),
 )
 
-# Shapes that the generators propose although they are harmless, and what may stand before them.
+# What the generators propose although it is harmless.
 _HARMLESS = (
-    (("20##-0#-1#", "1#.0#.19##", "19##-20##", "0#/1#/20##", "1#:##:##", "20## 20## 20##"), ("date: ", "on ", "at ")),
-    (("#####", "#######", "#########", "^#########", "####-####", "##-######", "978-#-###-#####-#", "#" * 16,
-      "####-####-####-####", "#" * 15, "#" * 22, "¶¶##" + "#" * 16), ("order ", "invoice no. ", "ISBN ", "tracking: ")),
-    (("^##-###-####", "###-##-####"), ("order ", "part ", "serial: ", "ref ")),
-    (("# ### ###", "##.###.###", "####.##", "### ### ###", "+#.##", "+## ###"), ("total ", "price: ", "$", "about ")),
-    (("#.##.^###.##", "1#.#.^####.#", "^##.9##.##.#"), ("version ", "build ")),
-    (("§" * 32, "§" * 40, "§§§§§§§§-§§§§-§§§§-§§§§-§§§§§§§§§§§§"), ("commit ", "sha1: ", "checksum=", "md5 ")),
-    (("~~", "~~.", "¶" * 20, "¶" * 23, "¶" * 28, "~_~_~_~_~", "~¶~¶~¶~¶~", "~ at ~.~"), ("note: ", "name=", 'mode = "')),
+    _Family(["20##-0#-1#", "1#.0#.19##", "19##-20##", "0#/1#/20##", "1#:##:##", "20## 20## 20##"], ["date: ", "on "]),
+    _Family(
+        ["#####", "#######", "#########", "^#########", "####-####", "##-######", "978-#-###-#####-#"],
+        cues=["order ", "invoice no. ", "ISBN ", "part ", "serial: "],
+        announced=["^##-###-####", "###-##-####"],
+    ),
+    _Family(
+        ["#" * 15, "#" * 16, "#" * 22, "####-####-####-####", "#### " * 3 + "####", "#### " * 4 + "##", "¶¶" + "#" * 18],
+        cues=["tracking: ", "ref "],
+    ),
+    _Family(["# ### ###", "##.###.###", "####.##", "### ### ###", "+#.##", "+## ###"], ["total ", "price: ", "$"]),
+    _Family(["#.##.^###.##", "1#.#.^####.#", "^##.9##.##.#", "9##.1##.##.###"], ["version ", "build "]),
+    _Family(["§" * 32, "§" * 40, "§§§§§§§§-§§§§-§§§§-§§§§-§§§§§§§§§§§§"], ["commit ", "sha1: ", "checksum=", "md5 "]),
+    _Family(["~~", "~~.", "¶" * 20, "¶" * 23, "¶" * 28, "~_~_~_~_~", "~¶~¶~¶~¶~", "~ at ~.~"], ["note: ", 'mode = "']),
 )
-_NEEDS_CUE = _HARMLESS[2]
 
 
 def made_up_examples(spark: SparkSession, count: int = 4000, seed: int = 0) -> DataFrame:
@@ -54,25 +80,21 @@ def made_up_examples(spark: SparkSession, count: int = 4000, seed: int = 0) -> D
     rows = []
     for _ in range(count):
         personal = draw.random() < 0.5
-        cue, value = _personal(draw) if personal else _harmless(draw)
+        cue, value = _example(draw, personal)
         before = _fill(draw, "~ " * draw.randrange(6)) + cue
         text = before + value + _fill(draw, draw.choice(("", " ~ ~", " ~.", "\n~", ". ~", ", ~")))
         rows.append({"text": text, "spans": [{"start": len(before), "end": len(before + value)}] * personal})
     return constant_table(spark, rows, "text: string, spans: array<struct<start: int, end: int>>")
 
 
-def _personal(draw: random.Random) -> tuple[str, str]:
-    if draw.random() < 0.15:
+def _example(draw: random.Random, personal: bool) -> tuple[str, str]:
+    """A cue, which may be empty, and a value."""
+    if personal and draw.random() < 0.15:
         value, cue = draw.choice(((_card(draw), "card "), (_iban(draw), "IBAN ")))
         return draw.choice(("", cue)), value
-    anywhere, announced, cues = draw.choice(_PERSONAL)
-    shape = draw.choice(anywhere + announced)
-    return (draw.choice(cues) if shape in announced or draw.random() < 0.4 else ""), _fill(draw, shape)
-
-
-def _harmless(draw: random.Random) -> tuple[str, str]:
-    shapes, cues = entry = draw.choice(_HARMLESS)
-    return (draw.choice(cues) if entry is _NEEDS_CUE or draw.random() < 0.5 else ""), _fill(draw, draw.choice(shapes))
+    family = draw.choice(_PERSONAL if personal else _HARMLESS)
+    shape = draw.choice([*family.anywhere, *family.announced])
+    return (draw.choice(family.cues) if shape in family.announced or draw.random() < 0.4 else ""), _fill(draw, shape)
 
 
 def _fill(draw: random.Random, shape: str) -> str:
