@@ -64,7 +64,7 @@ _HARMLESS = (
         announced=["^##-###-####", "###-##-####"],
     ),
     _Family(
-        ["#" * 15, "#" * 16, "#" * 22, "####-####-####-####", "#### " * 3 + "####", "#### " * 4 + "##", "¶¶" + "#" * 18],
+        ["#" * 15, "#" * 16, "#" * 22, "####-" * 3 + "####", "#### " * 3 + "####", "#### " * 4 + "##", "¶¶" + "#" * 18],
         cues=["tracking: ", "ref "],
     ),
     _Family(["# ### ###", "##.###.###", "####.##", "### ### ###", "+#.##", "+## ###"], ["total ", "price: ", "$"]),
@@ -94,7 +94,12 @@ def _example(draw: random.Random, personal: bool) -> tuple[str, str]:
         return draw.choice(("", cue)), value
     family = draw.choice(_PERSONAL if personal else _HARMLESS)
     shape = draw.choice([*family.anywhere, *family.announced])
-    return (draw.choice(family.cues) if shape in family.announced or draw.random() < 0.4 else ""), _fill(draw, shape)
+    value = _fill(draw, shape)
+    digits = "".join(filter(str.isdigit, value))
+    if not personal and len(digits) >= 16 and digits[15] == _check_digit(digits[:15]):
+        # By chance this is a card number, which must not be taught as harmless.
+        return _example(draw, personal)
+    return (draw.choice(family.cues) if shape in family.announced or draw.random() < 0.4 else ""), value
 
 
 def _fill(draw: random.Random, shape: str) -> str:
@@ -106,10 +111,14 @@ def _fill(draw: random.Random, shape: str) -> str:
     return "".join(map(part, shape))
 
 
+def _check_digit(digits: str) -> str:
+    """The Luhn digit that follows an odd number of digits."""
+    return str(-sum(sum(divmod(int(digit) * (2 - place % 2), 10)) for place, digit in enumerate(digits)) % 10)
+
+
 def _card(draw: random.Random) -> str:
     digits = _fill(draw, "4" + "#" * 14)
-    total = sum(sum(divmod(int(digit) * (2 - place % 2), 10)) for place, digit in enumerate(digits))
-    digits += str(-total % 10)
+    digits += _check_digit(digits)
     return draw.choice("./ ").join(digits[start : start + 4] for start in range(0, 16, 4))
 
 
