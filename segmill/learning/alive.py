@@ -29,6 +29,10 @@ _MAX_STEP = 2.0
 _MIN_CURVATURE = 1e-9
 
 
+class NotConvergedError(RuntimeError):
+    """A fit ran out of passes before it met its tolerance."""
+
+
 @dataclass(frozen=True)
 class AliveModel:
     r: float
@@ -90,7 +94,11 @@ def alive_probabilities(accounts: DataFrame, transactions: DataFrame, start: dat
 
 
 def fit_alive_model(histories: DataFrame, tolerance: float = 1e-6, max_passes: int = 60) -> AliveModel:
-    """Maximum-likelihood parameters. It stops when a step promises less than ``tolerance`` per account."""
+    """Maximum-likelihood parameters. It stops when a step promises less than ``tolerance`` per account.
+
+    Raises:
+        NotConvergedError: That did not happen within ``max_passes`` over the histories.
+    """
     cells = materialize(histories.groupBy("x", "t_x", "age").agg(F.count("*").alias("accounts")))
     # Both margins have at most one row per day of the observation period.
     by_x = np.array(cells.groupBy("x").agg(F.sum("accounts")).collect())
@@ -110,9 +118,10 @@ def fit_alive_model(histories: DataFrame, tolerance: float = 1e-6, max_passes: i
     point = np.array([1.0, days_per_visit, 1.0, 1.0])
     best = evaluate(point)
     step = _newton_step(point, best)
-    for _ in range(max_passes):
-        if step @ (best.gradient * point) < tolerance * accounts:
-            break
+    passes = 0
+    while not step @ (best.gradient * point) < tolerance * accounts:
+        if (passes := passes + 1) > max_passes:
+            raise NotConvergedError(f"the fit is still moving after {max_passes} passes, at {point.tolist()}")
         trial = evaluate(point * np.exp(step))
         if trial.value > best.value:
             point, best = point * np.exp(step), trial

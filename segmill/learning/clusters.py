@@ -66,7 +66,7 @@ def natural_break_bins(features: DataFrame, iterations: int = 20) -> DataFrame:
     ]
     values = features.select(F.inline(F.array(*stacked)))
     starts = [(index + 0.5) / TOP_SCORE for index in range(TOP_SCORE)]
-    quantiles = exact_quantiles(values, ["metric"], "x", starts)
+    quantiles = exact_quantiles(values, {"metric": range(len(stacked))}, "x", starts)
     bins = [[_Bin(found.at[start]) for start in starts] for _, found in sorted(quantiles.items())]
 
     points = materialize(values.groupBy("metric", "value", "x").agg(F.count("*").alias("accounts")))

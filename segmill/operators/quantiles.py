@@ -9,11 +9,11 @@ For an open-ended number of groups, see ``ranking.quantile_of_ranks``.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,7 +21,6 @@ from segmill.sources.scratch import small_table
 
 CELLS_PER_DOUBLING = 64
 CELLS_PER_SPLIT = 2**16
-MAX_COLLECTED_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -54,13 +53,14 @@ class _Cell:
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, probabilities: Sequence[float]
+    rows: DataFrame, groups: Mapping[str, Sequence], value: str, probabilities: Sequence[float]
 ) -> dict[tuple, Quantiles]:
-    """Linearly interpolated quantiles of ``value`` for each combination of one or more non-null ``keys``.
+    """Linearly interpolated quantiles of ``value`` per group.
 
-    Nulls and NaN are ignored, and a group without values is absent from the result.
+    ``groups`` lists the wanted values of one or more key columns, which bounds the result. Other rows are
+    ignored, as are nulls and NaN, and a group without values is absent from the result.
     """
-    values = _known_values(rows, keys, value)
+    keys, values = list(groups), _known_values(rows, groups, value)
     cells = _first_cells(values, keys, probabilities)
     totals = {cell.group: cell.total for cell in cells}
     by_rank: dict[tuple, dict[int, float]] = {group: {} for group in totals}
@@ -82,15 +82,15 @@ def exact_quantiles(
 
 
 def estimated_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, probabilities: Sequence[float], rank_error: float
+    rows: DataFrame, groups: Mapping[str, Sequence], value: str, probabilities: Sequence[float], rank_error: float
 ) -> dict[tuple, Quantiles]:
     """Like ``exact_quantiles`` in a single pass, with ranks off by at most ``rank_error`` of the group.
 
     The minimum and the maximum are exact.
     """
     sketches = (
-        _known_values(rows, keys, value)
-        .groupBy(*keys)
+        _known_values(rows, groups, value)
+        .groupBy(*groups)
         .agg(
             F.count("*").alias("total"),
             F.min("value").alias("low"),
@@ -99,10 +99,10 @@ def estimated_quantiles(
         )
     )
     result = {}
-    for row in _collect_few(sketches):
+    for row in sketches.collect():
         extremes = {0: row.low, 1: row.high}
         at = {p: extremes.get(p, estimate) for p, estimate in zip(probabilities, row.estimates)}
-        result[row[: len(keys)]] = Quantiles(row.total, at)
+        result[row[: len(groups)]] = Quantiles(row.total, at)
     return result
 
 
@@ -111,9 +111,11 @@ def sketched_quantiles(value: Column | str, probabilities: Sequence[float], rank
     return F.percentile_approx(value, [float(p) for p in probabilities], math.ceil(2 / rank_error))
 
 
-def _known_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def _known_values(rows: DataFrame, groups: Mapping[str, Sequence], value: str) -> DataFrame:
+    for key, wanted in groups.items():
+        rows = rows.where(F.col(key).isin(list(wanted)))
     number = F.col(value).cast("double")
-    return rows.where(number.isNotNull() & ~F.isnan(number)).select(*keys, number.alias("value"))
+    return rows.where(number.isNotNull() & ~F.isnan(number)).select(*groups, number.alias("value"))
 
 
 def as_fraction(probability: float) -> Fraction:
@@ -177,11 +179,4 @@ def _cells_at_quantiles(
         .where(F.exists(wanted, lambda probability: (probability * last).between(below - 1, below + size)))
         .select(*keys, "total", "below", "size", "low", "high")
     )
-    return [_Cell(row[: len(keys)], *row[len(keys) :]) for row in _collect_few(cells)]
-
-
-def _collect_few(rows: DataFrame) -> list[Row]:
-    collected = rows.take(MAX_COLLECTED_ROWS + 1)
-    if len(collected) > MAX_COLLECTED_ROWS:
-        raise ValueError("too many groups to return their quantiles; use ranking.quantile_of_ranks")
-    return collected
+    return [_Cell(row[: len(keys)], *row[len(keys) :]) for row in cells.collect()]

@@ -63,7 +63,8 @@ def quantile_edges_by(
 
 def _fit(features: DataFrame, keys: list[str], configs: Mapping[tuple, RFVConfig]) -> dict[tuple, Edges]:
     cuts = {cut for config in configs.values() for own in config.cuts.values() for cut in own}
-    request = (stack_features(features, keys), [*keys, "metric"], "value", [0.0, *sorted(cuts), 1.0])
+    groups = {**dict(zip(keys, zip(*configs))), "metric": SCORES}
+    request = (stack_features(features, keys), groups, "value", [0.0, *sorted(cuts), 1.0])
     rank_error = min(config.rank_error for config in configs.values())
     found = estimated_quantiles(*request, rank_error) if rank_error else exact_quantiles(*request)
 

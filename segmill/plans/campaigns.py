@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmill.functions.amounts import or_zero
-from segmill.functions.scores import SCORES, TOP_SCORE, group_or_none
+from segmill.functions.scores import SCORES, SEGMENT_ORDER, TOP_SCORE, group_or_none
 from segmill.functions.times import days_since, within
 from segmill.operators.ledger import prepare_ledger
 from segmill.operators.quantiles import exact_quantiles
@@ -100,11 +100,12 @@ def forward_outcomes(past: Segmentation, transactions: DataFrame, until: datetim
         F.sum("later_TPN").alias("TPN"),
         F.sum("later_TPV").alias("TPV"),
     )
-    return totals.join(_quantile_by_group(outcomes, "later_TPV", 0.5, "median_TPV"), "group")
+    names = SEGMENT_ORDER if past.config.mapping is None else past.config.mapping.values()
+    return totals.join(_quantile_by_group(outcomes, list(names), "later_TPV", 0.5, "median_TPV"), "group")
 
 
-def _quantile_by_group(rows: DataFrame, value: str, probability: float, name: str) -> DataFrame:
+def _quantile_by_group(rows: DataFrame, groups: list[str], value: str, probability: float, name: str) -> DataFrame:
     """One row per segment, which is why it may be broadcast."""
-    found = exact_quantiles(rows, ["group"], value, [probability])
+    found = exact_quantiles(rows, {"group": groups}, value, [probability])
     table = [(group, quantiles.at[probability]) for (group,), quantiles in found.items()]
     return F.broadcast(small_table(rows.sparkSession, table, f"group string, {name} double"))

@@ -192,6 +192,12 @@ def test_the_alive_model_copes_with_no_repeats_and_with_huge_counts(spark):
     assert rows_of(extremes.select(alive.AliveModel(0.5, 3.0, 0.8, 2.0).p_alive())) == [(0.0,), (1.0,)]
 
 
+def test_an_unconverged_alive_model_is_refused(spark):
+    histories = small_table(spark, [(0, 0, 10), (5, 30, 300), (9, 280, 300)], "x bigint, t_x bigint, age bigint")
+    with pytest.raises(alive.NotConvergedError, match="after 1 passes"):
+        alive.fit_alive_model(histories, max_passes=1)
+
+
 def test_best_classes_equal_the_best_of_all_labellings():
     dice = np.random.default_rng(2)
     values, weights = np.sort(dice.normal(size=7)), dice.integers(1, 50, 7)

@@ -10,7 +10,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from segmill import RFVConfig
-from segmill.operators import quantiles
 from segmill.operators.quantiles import estimated_quantiles, exact_quantiles
 from segmill.operators.ranking import quantile_of_ranks, value_ranks, with_previous, with_ranks
 from segmill.operators.scoring import quantile_edges, score_features
@@ -29,6 +28,7 @@ SHAPES = {
     "one value": np.array([42.0]),
     "two values": np.array([1.0, 2.0]),
 }
+GROUPS = {"shape": [*SHAPES, "no values"]}
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +39,7 @@ def shapes(spark):
 
 
 def test_exact_quantiles_of_awkward_distributions(shapes):
-    found = exact_quantiles(shapes, ["shape"], "x", PROBABILITIES)
+    found = exact_quantiles(shapes, GROUPS, "x", PROBABILITIES)
     assert set(found) == {(name,) for name in SHAPES}
     for name, values in SHAPES.items():
         assert found[(name,)].count == len(values)
@@ -47,7 +47,7 @@ def test_exact_quantiles_of_awkward_distributions(shapes):
 
 
 def test_an_edge_has_exactly_the_right_number_of_values_at_or_below_it(shapes):
-    found = exact_quantiles(shapes, ["shape"], "x", [0.7])
+    found = exact_quantiles(shapes, GROUPS, "x", [0.7])
     for name, values in SHAPES.items():
         lower_neighbour = np.sort(values)[7 * (len(values) - 1) // 10]
         assert (values <= found[(name,)].at[0.7]).sum() == (values <= lower_neighbour).sum(), name
@@ -55,7 +55,7 @@ def test_an_edge_has_exactly_the_right_number_of_values_at_or_below_it(shapes):
 
 def quantiles_of(spark, numbers, probabilities):
     rows = spark.createDataFrame(pa.table({"all": [0] * len(numbers), "x": numbers}))
-    return exact_quantiles(rows, ["all"], "x", probabilities)[(0,)].at
+    return exact_quantiles(rows, {"all": [0]}, "x", probabilities)[(0,)].at
 
 
 def test_a_quantile_that_falls_on_a_value_is_that_value(spark):
@@ -67,14 +67,13 @@ def test_nan_is_ignored_and_infinity_is_a_value(spark):
     assert quantiles_of(spark, [1.0, 2.0, math.inf, math.nan], [0.5, 1.0]) == {0.5: 2, 1.0: math.inf}
 
 
-def test_too_many_groups_are_refused_rather_than_collected(spark, monkeypatch):
-    monkeypatch.setattr(quantiles, "MAX_COLLECTED_ROWS", 10)
-    with pytest.raises(ValueError, match="too many groups"):
-        exact_quantiles(spark.range(50).selectExpr("id", "1 AS x"), ["id"], "x", [0.5])
+def test_only_the_listed_groups_are_collected_however_many_there_are(spark):
+    found = exact_quantiles(spark.range(300_000).selectExpr("id", "id / 2 AS x"), {"id": [3, 8, -1]}, "x", [0.5])
+    assert {group: own.at for group, own in found.items()} == {(3,): {0.5: 1.5}, (8,): {0.5: 4}}
 
 
 def test_estimated_quantiles_keep_their_rank_error(shapes):
-    found = estimated_quantiles(shapes, ["shape"], "x", PROBABILITIES, rank_error=0.01)
+    found = estimated_quantiles(shapes, GROUPS, "x", PROBABILITIES, rank_error=0.01)
     for name, values in SHAPES.items():
         at, count = found[(name,)].at, len(values)
         assert (at[0], at[1]) == (values.min(), values.max())
@@ -85,7 +84,7 @@ def test_estimated_quantiles_keep_their_rank_error(shapes):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_quantiles_from_ranks_across_slices(shapes):
-    medians = value_ranks(shapes, ["shape"], "x").groupBy("shape").agg(quantile_of_ranks("x", 0.5))
+    medians = value_ranks(shapes, GROUPS, "x").groupBy("shape").agg(quantile_of_ranks("x", 0.5))
     assert dict(medians.collect()) == pytest.approx({name: np.median(x) for name, x in SHAPES.items()}, rel=1e-15)
 
 
