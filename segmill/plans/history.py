@@ -11,7 +11,6 @@ from segmill.functions.amounts import or_zero
 from segmill.functions.times import naive_utc
 from segmill.plans.snapshots import Snapshots, take_snapshots
 from segmill.sources.batches import BatchTable, partition_values, success_marker
-from segmill.sources.files import SharedPath
 from segmill.sources.schemas import SEGMENTS_SCHEMA
 from segmill.sources.scratch import scratch_scope, small_table
 
@@ -58,14 +57,14 @@ class SnapshotHistory:
         if len(set(days)) < len(days):
             raise ValueError("the history holds one snapshot per date")
         rows = snapshots.segments()
+        filled = {day for (day,) in rows.select("snapshot_date").distinct().collect()}
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("snapshot_date").parquet(self._table)
-        for partition in map(self._partition, days):
-            marker = success_marker(self._spark, partition)
-            # The write above passes over a date without rows: its folder stays missing, or as it was.
-            if marker.exists() or not SharedPath(self._spark, partition).exists():
-                small_table(self._spark, [], SEGMENTS_SCHEMA).write.mode("overwrite").parquet(partition)
-            marker.touch()
+        for day in days:
+            # The write above passes over a date without rows, and leaves whatever an earlier run put there.
+            if day not in filled:
+                small_table(self._spark, [], SEGMENTS_SCHEMA).write.mode("overwrite").parquet(self._partition(day))
+            success_marker(self._spark, self._partition(day)).touch()
 
     def read(self) -> DataFrame:
         empty = small_table(self._spark, [], self._SCHEMA)

@@ -1,5 +1,6 @@
 """The same scores on other ground: a recent window, one product at a time, orders or event logs."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -73,8 +74,10 @@ def segment_orders(
 def score_event_log(events: DataFrame, mapping: LedgerMapping, config: RFVConfig) -> DataFrame:
     """Scores the users of a log that has no account table. Tenure runs from the first unrepeated event.
 
-    ``tied`` lists the scores whose edges coincide, which happens when nearly everyone is recent.
+    ``tied`` lists the scores whose edges coincide, which happens when nearly everyone is recent. Events are no
+    withdrawals, whatever their types are called, so there are no bonus hunters.
     """
+    config = replace(config, withdrawal_types=())
     totals = _totals_with_start(mapping.read(events), config, may_start=F.col("copies") == 1)
     users = totals.select("aid", "adate", F.lit(True).alias("status"))
     fitted = segment_from_totals(users, totals.drop("adate"), config)
