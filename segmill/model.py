@@ -1,6 +1,6 @@
 """The front door: fit once, then ask for segments, the report, or both as tables."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -8,9 +8,12 @@ from segmill.config import RFVConfig
 from segmill.operators import summary
 from segmill.operators.ledger import label_transactions, prepare_ledger
 from segmill.operators.segments import SEGMENT_COLUMNS
-from segmill.operators.totals import account_totals, account_volumes, type_volume
+from segmill.operators.totals import account_totals, account_volumes, merge_totals, type_volume
+from segmill.plans.breakdowns import type_breakdown
 from segmill.plans.segmentation import Segmentation, segment_from_totals
 from segmill.sources.catalog import DEFAULT_DATABASE, publish
+from segmill.sources.indexed import Frame, is_indexed, plain_frame
+from segmill.sources.schemas import prepare_accounts
 from segmill.sources.scratch import materialize
 
 
@@ -20,32 +23,52 @@ class RFVModel(Segmentation):
 
     Wherever a method takes a ``lookup``, that is a table of ``code`` and ``group`` with the caller's own
     segment names.
+
+    Attributes:
+        type_totals: Stored totals per account and type, unless the settings list the types to report. The
+            volumes of listed types are part of the standing.
+        indexed: Whether the model was fitted to pandas-on-Spark frames.
     """
 
     ledger: DataFrame
+    type_totals: DataFrame | None
+    indexed: bool
 
     def summary(self, lookup: DataFrame | None = None) -> DataFrame:
         """The report: customers, volume, ticket size, transaction mix and mean features per segment.
 
-        The volumes of the types listed in the settings were totalled during the fit. If none are listed,
-        the report reads the ledger once more, to find the types and total them.
+        Raises:
+            SettingsError: No types are listed, and too many occur to give each a column. See ``type_shares``.
         """
         metrics = summary.segment_metrics(self.cells(lookup))
-        if self.config.types is None:
-            by_type = materialize(account_volumes(self.ledger, ["ttype"]))
-            labelled = label_transactions(by_type, self.members(lookup))
-            volumes = summary.segment_type_volume(labelled, summary.observed_types(by_type))
+        if self.type_totals is not None:
+            labelled = label_transactions(self.type_totals.select("aid", "ttype", "TPV"), self.members(lookup))
+            volumes = summary.segment_type_volume(labelled, summary.observed_types(self.type_totals))
             metrics = summary.join_segment_metrics(metrics, volumes)
         return summary.segment_summary(metrics, self.config.segment_order)
 
-    def transform(self, lookup: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-        """The segment table and the report."""
-        return self.segments(lookup), self.summary(lookup)
+    def type_shares(self, lookup: DataFrame | None = None) -> DataFrame:
+        """The transaction mix in long form: one row per segment and type, however many types there are."""
+        stored = self.type_totals
+        by_type = materialize(account_volumes(self.ledger, ["ttype"])) if stored is None else stored
+        return type_breakdown(self.members(lookup), by_type.select("aid", "ttype", "TPN", "TPV"))
+
+    def transform(self, lookup: Frame | None = None) -> tuple[Frame, Frame]:
+        """The segment table and the report, as pandas-on-Spark frames if the model was fitted to one."""
+        lookup = plain_frame(lookup)
+        segments, report = self.segments(lookup), self.summary(lookup)
+        return (segments.pandas_api(), report.pandas_api()) if self.indexed else (segments, report)
 
-    def persist(self, database: str = DEFAULT_DATABASE, lookup: DataFrame | None = None) -> None:
-        """Saves segments and report as current tables, and as tables dated by ``as_of``."""
+    def persist(self, database: str = DEFAULT_DATABASE, lookup: Frame | None = None, long_shares: bool = False) -> None:
+        """Saves segments and report as current tables, and as tables dated by ``as_of``.
+
+        With ``long_shares``, ``type_shares`` is saved as well, and the report has columns for listed types only.
+        """
+        lookup = plain_frame(lookup)
         unsorted_segments = self.members(lookup).select(*SEGMENT_COLUMNS)
-        publish(unsorted_segments, self.summary(lookup), self.config.as_of, database)
+        report = (replace(self, type_totals=None) if long_shares else self).summary(lookup)
+        shares = self.type_shares(lookup) if long_shares else None
+        publish(unsorted_segments, report, self.config.as_of, database, shares)
 
 
 @dataclass(frozen=True)
@@ -54,8 +77,10 @@ class RFVSegmenter:
 
     config: RFVConfig | None = None
 
-    def fit(self, accounts: DataFrame, transactions: DataFrame) -> RFVModel:
-        """Reads the transactions once, and fits the bin edges to the accounts that can be scored.
+    def fit(self, accounts: Frame, transactions: Frame) -> RFVModel:
+        """Totals the transactions, and fits the bin edges to the accounts that can be scored.
+
+        Either input may be a pandas-on-Spark frame, whose index is ignored.
 
         Args:
             accounts: ``aid`` (the key), ``adate`` (activation time) and ``status`` (true if active).
@@ -66,7 +91,13 @@ class RFVSegmenter:
             TiedEdgesError: Bin edges coincide and the settings don't allow it.
         """
         config = self.config or RFVConfig()
-        ledger = prepare_ledger(transactions)
-        volumes = {name: type_volume(ttype) for ttype, name in summary.volume_names(config.types or ()).items()}
-        fitted = segment_from_totals(accounts, account_totals(ledger, config, extra=volumes), config)
-        return RFVModel(fitted.standing, config, fitted.edges, ledger)
+        indexed = is_indexed(accounts) or is_indexed(transactions)
+        ledger, accounts = prepare_ledger(plain_frame(transactions)), prepare_accounts(plain_frame(accounts))
+        if config.types is None:
+            type_totals = materialize(account_totals(ledger, config, by=["ttype"]))
+            totals = merge_totals(type_totals)
+        else:
+            volumes = {name: type_volume(ttype) for ttype, name in summary.volume_names(config.types).items()}
+            type_totals, totals = None, account_totals(ledger, config, extra=volumes)
+        fitted = segment_from_totals(accounts, totals, config)
+        return RFVModel(fitted.standing, config, fitted.edges, ledger, type_totals, indexed)

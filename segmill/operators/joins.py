@@ -13,11 +13,14 @@ from segmill.sources.scratch import small_table
 
 # The part of the rows from which key sizes are estimated. It steers the work only, never the result.
 PROBE_FRACTION = 0.01
+# A key is hot if it would fill more than one of this many pieces of an even task.
+PIECES_PER_TASK = 4
 
 _SIZE_UNITS = "kmgtp"
 _BYTES_PER_FIELD = 8
-_PIECES_PER_TASK = 4
 _BITMAP_WORDS = 2**21
+# Hashing nulls leaves Spark's seed as it is.
+_NULL_HASH = 42
 
 
 def lookup_join(
@@ -25,18 +28,20 @@ def lookup_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Joins ``facts``, whose keys may be skewed, to a ``lookup`` that has few rows per key.
 
     The lookup is broadcast if its measured size is within the session's broadcast threshold. Otherwise
     both sides are shuffled, and each hot key of ``facts`` is spread over as many tasks as its share of
-    the rows calls for. Both inputs are read an extra time, so they should be stored or cheap.
+    the rows calls for. Both inputs are read an extra time, so they should be stored or cheap. The
+    facts are spared that if ``sizes`` is given: a table of the non-null keys and their numbers of facts.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
     if how == "left_semi":
         facts = may_match(facts, lookup, keys)
-    return _salted_join(facts, lookup, keys, how)
+    return _salted_join(facts, lookup, keys, how, sizes)
 
 
 def may_match(facts: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -45,12 +50,29 @@ def may_match(facts: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataF
     Nulls equal nulls. The wanted keys are hashed into a bitmap of at most ``_BITMAP_WORDS`` words, so it can
     be broadcast however many they are; ten million keys let about 7% of the others through.
     """
+    return _bitmap_join(facts, wanted, keys, "left_semi")
+
+
+def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An anti join that shuffles only those ``rows`` whose key may be unwanted."""
+    unwanted = unwanted.select(*keys)
+    if fits_broadcast(unwanted):
+        return rows.join(F.broadcast(unwanted), list(keys), "left_anti")
+    doubtful = may_match(rows, unwanted, keys).join(unwanted, list(keys), "left_anti")
+    return doubtful.unionByName(_bitmap_join(rows, unwanted, keys, "left_anti"))
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _bitmap_join(facts: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     key_hash = _key_hash(facts, keys)
     word = F.pmod(F.shiftright(key_hash, 6), F.lit(_BITMAP_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), key_hash.bitwiseAND(63).cast("int"))
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return facts.join(F.broadcast(bitmap), is_set, "left_semi")
+    return facts.join(F.broadcast(bitmap), is_set, how)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -68,10 +90,10 @@ def _key_hash(facts: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
 
 
-def _hot_keys(rows: DataFrame, key: Column, min_share: float) -> dict:
-    """The estimated share of each key that holds at least ``min_share``: at most ``1 / min_share`` keys."""
-    counts = rows.select(key.alias("key")).sample(PROBE_FRACTION, seed=0).groupBy("key").count()
-    shares = counts.select("key", (F.col("count") / counts.agg(F.sum("count")).scalar()).alias("share"))
+def _hot_keys(counts: DataFrame, min_share: float) -> dict:
+    """The share of each key that holds at least ``min_share``: at most ``1 / min_share`` keys."""
+    counts = counts.toDF("key", "count")
+    shares = counts.select("key", F.try_divide("count", counts.agg(F.sum("count")).scalar()).alias("share"))
     return dict(shares.where(F.col("share") >= min_share).collect())
 
 
@@ -81,11 +103,18 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** (_SIZE_UNITS.index(unit) + 1 if unit else 0)
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, sizes: DataFrame | None
+) -> DataFrame:
     spark = facts.sparkSession
-    pieces = _PIECES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pieces = PIECES_PER_TASK * shuffle_partitions(facts)
     key_hash = _key_hash(facts, keys)
-    hot = [(key, math.ceil(share * pieces)) for key, share in _hot_keys(facts, key_hash, 1 / pieces).items()]
+    if sizes is None:
+        probe = facts.select(key_hash.alias("key")).sample(PROBE_FRACTION, seed=0)
+        shares = _hot_keys(probe.groupBy("key").count(), 1 / pieces)
+    else:
+        shares = _hot_keys(sizes.select(key_hash, sizes.columns[-1]), 1 / pieces) | {_NULL_HASH: 1.0}
+    hot = [(key, math.ceil(share * pieces)) for key, share in shares.items()]
     if not hot:
         return facts.join(lookup, list(keys), how)
     spreads = small_table(spark, hot, "_hot_key bigint, _spread int")

@@ -6,18 +6,22 @@ analysis: ``aid``, ``tdate``, an unsigned ``amount`` and ``ttype``.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmill.config import RFVConfig
 from segmill.functions.amounts import amount_of, is_cash_out, is_withdrawal
 from segmill.functions.times import utc_column
-from segmill.operators.joins import lookup_join
+from segmill.operators.joins import lookup_join, shuffle_partitions
+from segmill.operators.spread import AccountSpread
 from segmill.sources.schemas import validate_transactions
 from segmill.sources.scratch import materialize
 
 LEDGER_COLUMNS = ("aid", "tdate", "amount", "ttype")
 
+# Scattered over this many partitions, an account's rows still combine well, and a probe would cost more than it saves.
+_FEW_PARTITIONS = 8
+
 
 def absolute_amounts(transactions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Turns transactions into ledger rows. Columns named in ``keep`` come along."""
@@ -50,6 +54,13 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
+def distinct_transactions(ledger: DataFrame) -> DataFrame:
+    """``count_copies`` of a ledger, laid out so that totalling per account shuffles little more than the totals."""
+    if shuffle_partitions(ledger) <= _FEW_PARTITIONS:
+        return count_copies(ledger)
+    return AccountSpread.probe(ledger).count_copies(ledger).drop("part")
+
+
 def unrepeated_rows(rows: DataFrame) -> DataFrame:
     """The rows that occur exactly once. Unlike ``distinct``, this keeps no copy of a repeated row."""
     return count_copies(rows).where(F.col("copies") == 1).drop("copies")
@@ -57,6 +68,11 @@ def unrepeated_rows(rows: DataFrame) -> DataFrame:
 
 def sole_transactions(ledger: DataFrame) -> DataFrame:
     """The transactions whose account has no other."""
+    return lookup_join(ledger, materialize(_sole_rows(ledger.select("aid"))), ["aid"], "left_semi")
+
+
+def _sole_rows(ledger: DataFrame) -> DataFrame:
+    """``sole_transactions`` in one scan, for rows without text. Spark would sort the ledger to aggregate text."""
     fields = [F.any_value(name).alias(name) for name in ledger.columns if name != "aid"]
     per_account = owned_rows(ledger).groupBy("aid").agg(F.count("*").alias("TPN"), *fields)
     return per_account.where(F.col("TPN") == 1).drop("TPN")
@@ -64,25 +80,29 @@ def sole_transactions(ledger: DataFrame) -> DataFrame:
 
 def bonus_hunters(ledger: DataFrame, config: RFVConfig) -> DataFrame:
     """The one transaction of each account that did nothing but cash out its sign-up bonus."""
-    # The type travels as a number: with text in its buffer, Spark would sort the ledger to aggregate it.
     types = F.lit(list(config.withdrawal_types)).cast("array<string>")
     numbered = ledger.withColumn("ttype", F.array_position(types, F.col("ttype")).cast("int"))
-    sole = sole_transactions(numbered).withColumn("ttype", F.get(types, F.col("ttype") - 1))
+    sole = _sole_rows(numbered).withColumn("ttype", F.get(types, F.col("ttype") - 1))
     return sole.where(is_cash_out(config.bonus_max_value, config.withdrawal_types))
 
 
 def scoring_transactions(ledger: DataFrame, config: RFVConfig) -> DataFrame:
     """The rows that scores rest on: none of a bonus hunter, and repeats as ``config.repeats`` says."""
-    owned = owned_rows(ledger)
-    cash_out = is_cash_out(config.bonus_max_value, config.withdrawal_types)
-    hunters = materialize(bonus_hunters(ledger, config).select("aid"))
-    # Only small withdrawals can belong to a bonus hunter, so all other rows bypass the join.
-    rows = owned.where(~cash_out).unionByName(lookup_join(owned.where(cash_out), hunters, ["aid"], "left_anti"))
+    owned, copies = owned_rows(ledger), F.col("copies")
+    spread = AccountSpread.probe(owned)
+    is_sole = ~spread.is_cut() & (F.sum(copies).over(Window.partitionBy("aid", "part")) == 1)
+    hunts_bonus = is_sole & is_cash_out(config.bonus_max_value, config.withdrawal_types)
+    rows = spread.count_copies(owned).withColumn("hunts_bonus", hunts_bonus).where(~F.col("hunts_bonus"))
     if config.repeats == "drop_all":
-        return unrepeated_rows(rows)
-    return rows.distinct() if config.repeats == "keep_one" else rows
+        rows = rows.where(copies == 1)
+    elif config.repeats == "keep_all":
+        rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+    return rows.select(*ledger.columns)
+
 
+def label_transactions(ledger: DataFrame, segments: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+    """Each transaction once per segment of its account, or once with a null ``group`` if it has none.
 
-def label_transactions(ledger: DataFrame, segments: DataFrame) -> DataFrame:
-    """Each transaction once per segment of its account, or once with a null ``group`` if it has none."""
-    return lookup_join(ledger, segments.select("aid", "group"), ["aid"], "left")
+    ``sizes``, a table of each ``aid`` and its number of rows, spares a scan in search of hot accounts.
+    """
+    return lookup_join(ledger, segments.select("aid", "group"), ["aid"], "left", sizes)

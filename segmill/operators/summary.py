@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from segmill.config import SettingsError
 from segmill.functions.amounts import or_zero, ratio
 from segmill.functions.scores import COHORT_RFV, FEATURES, SCORES
 from segmill.operators.segments import all_memberships
@@ -121,7 +122,7 @@ def observed_types(rows: DataFrame) -> list[str]:
     most = int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     found = rows.select("ttype").dropna().distinct().take(most + 1)
     if len(found) > most:
-        raise ValueError(f"more than {most} transaction types; list the ones to report in RFVConfig.types")
+        raise SettingsError(f"over {most} transaction types don't fit one report; list them, or ask for the long form")
     return sorted(row.ttype for row in found)
 
 

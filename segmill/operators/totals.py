@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from segmill.config import RFVConfig
 from segmill.functions.amounts import is_cash_out, is_withdrawal, total
-from segmill.operators.ledger import LEDGER_COLUMNS, count_copies, owned_rows
+from segmill.operators.ledger import LEDGER_COLUMNS, distinct_transactions, owned_rows
 
 TOTALS_SCHEMA = (
     "TPN bigint, TPV double, non_withdrawals bigint, cash_outs bigint, "
@@ -26,12 +26,8 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
 
 
 def ledger_copies(ledger: DataFrame) -> DataFrame:
-    """The distinct transactions of all accounts, with their ``copies``.
-
-    The shuffle key is the whole row, which spreads a huge account over all tasks, while a huge group of
-    copies collapses before the shuffle.
-    """
-    return count_copies(owned_rows(ledger).select(*LEDGER_COLUMNS))
+    """The distinct transactions of all accounts, with their ``copies``."""
+    return distinct_transactions(owned_rows(ledger).select(*LEDGER_COLUMNS))
 
 
 def total_measures(config: RFVConfig, copies_column: str = "copies") -> dict[str, Column]:

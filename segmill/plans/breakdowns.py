@@ -3,15 +3,16 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from segmill.config import RFVConfig
 from segmill.functions.amounts import ratio
 from segmill.functions.scores import FEATURES, SCORES, group_or_none
 from segmill.functions.times import month_start
 from segmill.operators.joins import lookup_join
-from segmill.operators.ledger import prepare_ledger
+from segmill.operators.ledger import distinct_transactions, owned_rows, prepare_ledger
 from segmill.operators.ranking import quantile_of_ranks, value_ranks, with_ranks
 from segmill.operators.segments import segment_code
-from segmill.operators.totals import account_volumes
-from segmill.plans.segmentation import Segmentation
+from segmill.operators.totals import merge_totals, named, total_measures
+from segmill.plans.segmentation import Segmentation, segment_from_totals
 from segmill.sources.scratch import materialize
 
 
@@ -22,15 +23,17 @@ def account_profiles(segmentation: Segmentation) -> DataFrame:
     return with_ranks(accounts, FEATURES).select("aid", *FEATURES, *ranks, *SCORES, "code", "group")
 
 
-def type_breakdown(segmentation: Segmentation, transactions: DataFrame) -> DataFrame:
-    """Each segment's transactions and volume by type, with null as a type of its own."""
-    by_type = materialize(account_volumes(prepare_ledger(transactions), ["ttype"]))
+def type_breakdown(members: DataFrame, by_type: DataFrame) -> DataFrame:
+    """Each segment's transactions and volume by type, with null as a type of its own.
+
+    ``members`` are those of a segmentation, and ``by_type`` stores ``TPN`` and ``TPV`` per ``aid`` and ``ttype``.
+    """
     totals = (
-        lookup_join(by_type, segmentation.members().select("aid", "group").dropna(), ["aid"])
+        lookup_join(by_type, members.select("aid", "group").dropna(), ["aid"])
         .groupBy("group", "ttype")
         .agg(F.sum("TPN").alias("TPN"), F.sum("TPV").alias("TPV"))
     )
-    whole = segmentation.members().groupBy("group").agg(F.sum("TPV").alias("group_TPV"))
+    whole = members.groupBy("group").agg(F.sum("TPV").alias("group_TPV"))
     return totals.join(whole, "group").select(*totals.columns, ratio("TPV", "group_TPV").alias("share"))
 
 
@@ -78,7 +81,7 @@ def value_concentration(segmentation: Segmentation) -> DataFrame:
     )
 
 
-def month_type_cube(segmentation: Segmentation, transactions: DataFrame) -> DataFrame:
+def month_type_cube(accounts: DataFrame, transactions: DataFrame, config: RFVConfig) -> DataFrame:
     """Exact customers, transactions and volume for every combination of segment, month and type.
 
     Each transaction counts once, under its account's first segment. As an account then has one segment,
@@ -86,8 +89,10 @@ def month_type_cube(segmentation: Segmentation, transactions: DataFrame) -> Data
     the rows a plain cube would make, and they are made from monthly totals instead of the ledger.
     """
     grain = [month_start(F.col("tdate")).alias("month"), "ttype"]
-    monthly = materialize(account_volumes(prepare_ledger(transactions), grain))
-    labelled = lookup_join(monthly, segmentation.primary().select("aid", "group"), ["aid"], "left")
+    copies = distinct_transactions(prepare_ledger(transactions))
+    monthly = materialize(copies.groupBy("aid", *grain).agg(*named(total_measures(config))))
+    groups = segment_from_totals(accounts, merge_totals(owned_rows(monthly)), config).primary().select("aid", "group")
+    labelled = lookup_join(monthly.select("aid", "month", "ttype", "TPN", "TPV"), groups, ["aid"], "left")
     sums = [F.sum("TPN").alias("TPN"), F.sum("TPV").alias("TPV")]
 
     def split_by(name: str) -> Column:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from segmill.functions.amounts import total
 from segmill.functions.scores import COHORT_RFV, NO_SEGMENT, SEGMENT_ORDER
 from segmill.functions.times import days_since, instant, month_start
-from segmill.operators.joins import lookup_join
-from segmill.operators.ledger import LEDGER_COLUMNS, absolute_amounts, count_copies, owned_rows, prepare_ledger
+from segmill.operators.ledger import LEDGER_COLUMNS, absolute_amounts, owned_rows, prepare_ledger
 from segmill.operators.segments import is_scored, is_segmented
+from segmill.operators.spread import AccountSpread
 from segmill.operators.totals import account_volumes
 from segmill.plans.segmentation import Segmentation
 from segmill.sources.raw_accounts import STANDARD_LAYOUT, RawAccountLayout
@@ -24,9 +24,8 @@ def quality_report(
     """Per month, how many ledger rows have each of the faults that distort scores. A row can have several."""
     aid, tdate, amount, ttype = map(F.col, LEDGER_COLUMNS)
     owners = prepare_accounts(accounts).select("aid", "adate", F.lit(True).alias("known"))
-    rows = lookup_join(prepare_ledger(transactions), owners, ["aid"], "left").select(
-        *LEDGER_COLUMNS, "known", (tdate < F.col("adate")).alias("early")
-    )
+    ledger = prepare_ledger(transactions)
+    spread = AccountSpread.probe(ledger)
     faults = {
         "null_aid": aid.isNull(),
         "null_value": amount.isNull(),
@@ -35,11 +34,12 @@ def quality_report(
         "zero_value": amount == 0,
         "odd_ttype": ttype.isNotNull() & ~ttype.isin(*usual_types),
         "future_dated": tdate > instant(as_of),
-        "before_activation": F.col("early"),
+        "before_activation": tdate < F.col("adate"),
         "repeated": F.col("copies") > 1,
     }
     return (
-        count_copies(rows)
+        spread.count_copies(ledger)
+        .join(spread.to_every_part(owners), ["aid", "part"], "left")
         .groupBy(month_start(tdate).alias("month"))
         .agg(
             total("copies").alias("row_count"),

@@ -110,7 +110,7 @@ def features_of(standing: DataFrame) -> DataFrame:
 
 
 def account_features(accounts: DataFrame, transactions: DataFrame, config: RFVConfig) -> DataFrame:
-    """The features alone. They need no edges, so nothing runs until the result is used."""
+    """The features alone. They need no edges, so nothing is stored."""
     totals = account_totals(prepare_ledger(transactions), config)
     return features_of(account_standing(accounts, totals, config))
 

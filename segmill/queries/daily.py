@@ -1,6 +1,5 @@
 """The daily segmentation: features, edges, segments, the report and the published tables."""
 
-import uuid
 from dataclasses import replace
 from datetime import timedelta
 from functools import reduce
@@ -17,17 +16,10 @@ from segmill.queries import rules_sql as sql
 from segmill.queries.extract import ANALYSIS, COPIED_AT, DAILY, model_of, segmentation_of
 from segmill.sources import catalog
 from segmill.sources.raw_accounts import load_accounts
-from segmill.sources.scratch import scratch_folder
+from segmill.sources.scratch import materialize
 from segmill.sources.tables import Wallet
 
 
-def scratch_database(spark: SparkSession) -> str:
-    """The name of a new, empty database in scratch space."""
-    database = f"rfv_{uuid.uuid4().hex}"
-    catalog.ensure_database(spark, database, scratch_folder(spark))
-    return database
-
-
 def table_inventory(spark: SparkSession, database: str) -> DataFrame:
     """Control totals of a published database: per table and group, its rows and their sum of rfv or TPN."""
 
@@ -110,9 +102,9 @@ RFV_SUMMARY_SQL = sql.CURRENT_RULES + sql.report("segments")
 def rfv_persist(spark: SparkSession, folder: str) -> DataFrame:
     """Publishes the day's six tables, and returns control totals read back from them."""
     model = model_of(spark, folder, DAILY)
-    database = scratch_database(spark)
-    model.persist(database)
-    return table_inventory(spark, database)
+    with catalog.scratch_database(spark) as database:
+        model.persist(database)
+        return materialize(table_inventory(spark, database))
 
 
 RFV_PERSIST_SQL = sql.CURRENT_RULES + "UNION ALL".join(
@@ -124,12 +116,12 @@ def rfv_persist_restart(spark: SparkSession, folder: str) -> DataFrame:
     """A recovery drill: publishes one day, leaves the next half written, and then runs that day again."""
     next_day = replace(DAILY, as_of=COPIED_AT + timedelta(days=1))
     first, second = model_of(spark, folder, DAILY), model_of(spark, folder, next_day)
-    database = scratch_database(spark)
-    first.persist(database)
-    stopped = catalog.write_snapshot(second.segments(), catalog.SEGMENT_TABLES[0], next_day.as_of, database)
-    catalog.write_table(stopped, catalog.SEGMENT_TABLES[0], database)
-    second.persist(database)
-    return table_inventory(spark, database)
+    with catalog.scratch_database(spark) as database:
+        first.persist(database)
+        stopped = catalog.write_snapshot(second.segments(), catalog.SEGMENT_TABLES[0], next_day.as_of, database)
+        catalog.write_table(stopped, catalog.SEGMENT_TABLES[0], database)
+        second.persist(database)
+        return materialize(table_inventory(spark, database))
 
 
 RFV_PERSIST_RESTART_SQL = sql.rules(
@@ -173,9 +165,9 @@ def raw_accounts_rfv_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Publishes the operational accounts' tables under the ``relaxed`` lookup, and returns the report."""
     wallet = Wallet(spark, folder)
     model = RFVSegmenter(DAILY).fit(load_raw_accounts(spark, folder), wallet.transactions)
-    database = scratch_database(spark)
-    model.persist(database, scheme_lookup(wallet.table("segment_maps"), "relaxed"))
-    return order_segments(spark.table(f"{database}.{catalog.SUMMARY_TABLE}"), DAILY.segment_order)
+    with catalog.scratch_database(spark) as database:
+        model.persist(database, scheme_lookup(wallet.table("segment_maps"), "relaxed"))
+        return order_segments(materialize(spark.table(f"{database}.{catalog.SUMMARY_TABLE}")), DAILY.segment_order)
 
 
 RAW_ACCOUNTS_RFV_SUMMARY_SQL = _RELAXED_RULES + sql.report("relabelled")

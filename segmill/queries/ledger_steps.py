@@ -137,7 +137,8 @@ WHERE aid IS NOT NULL GROUP BY aid
 
 def attach_activation(spark: SparkSession, folder: str) -> DataFrame:
     """The scoring activity of each active account, beside its activation time."""
-    activity = totals.account_activity(scoring_transactions(spark, folder), ANALYSIS.withdrawal_types)
+    per_account = totals.account_totals(ledger_of(spark, folder), ANALYSIS)
+    activity = per_account.where(~cohorts.cohort_flags()["bonus_hunter"])
     activity = activity.select("aid", "max_tdate", "frequency", "sum_value")
     return features.attach_activation(activity, active_accounts(spark, folder))
 

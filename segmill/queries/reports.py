@@ -1,10 +1,12 @@
 """Reports that look into today's segments."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from segmill.plans import breakdowns, lookups, rhythm, signups
 from segmill.queries import rules_sql as sql
-from segmill.queries.extract import COPIED_AT, segmentation_of
+from segmill.queries.extract import ANALYSIS, COPIED_AT, model_of, segmentation_of
 from segmill.sources.tables import Wallet
 
 _CUSTOMERS = f"""{sql.CURRENT_RULES},
@@ -65,7 +67,7 @@ WHERE label IS NOT NULL GROUP BY scheme, label
 
 def segment_type_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Each segment's volume by every transaction type, rare and missing ones included."""
-    return breakdowns.type_breakdown(segmentation_of(spark, folder), Wallet(spark, folder).transactions)
+    return model_of(spark, folder, replace(ANALYSIS, types=None)).type_shares()
 
 
 SEGMENT_TYPE_SHARES_SQL = f"""{sql.CURRENT_RULES}
@@ -106,7 +108,8 @@ GROUP BY "group", n
 
 def segment_month_type_cube(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard cube: exact customers, transactions and volume by segment, month and type."""
-    return breakdowns.month_type_cube(segmentation_of(spark, folder), Wallet(spark, folder).transactions)
+    wallet = Wallet(spark, folder)
+    return breakdowns.month_type_cube(wallet.accounts, wallet.transactions, ANALYSIS)
 
 
 SEGMENT_MONTH_TYPE_CUBE_SQL = f"""{sql.CURRENT_RULES}

@@ -5,9 +5,9 @@ Each query stops after one step, so that an analyst can see what that step does
 
 from pyspark.sql import DataFrame, SparkSession
 
-from segmill.functions.scores import FEATURES, SCORES
+from segmill.functions.scores import COHORT_RFV, FEATURES, SCORES
 from segmill.operators import cohorts, ledger, scoring, segments, summary, totals
-from segmill.queries import daily, ledger_steps
+from segmill.queries import daily
 from segmill.queries import rules_sql as sql
 from segmill.queries.extract import ANALYSIS, COPIED_AT, USUAL_TYPES, ledger_of, model_of, segmentation_of
 from segmill.sources import catalog
@@ -69,8 +69,8 @@ TOTAL_SCORE_SQL = f"""{sql.CURRENT_RULES} SELECT * EXCLUDE (run, "group") FROM s
 
 def union_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """The scored accounts and the three cohorts in one table."""
-    lists = (ledger_steps.blocked_accounts, ledger_steps.hibernated_accounts, ledger_steps.bonus_hunters)
-    return cohorts.union_cohorts(total_score(spark, folder), *(ids(spark, folder) for ids in lists))
+    fitted = segmentation_of(spark, folder)
+    return cohorts.union_cohorts(scoring.total_score(fitted.scores()), *map(fitted.standing.where, COHORT_RFV))
 
 
 UNION_COHORTS_SQL = f"""{sql.CURRENT_RULES} SELECT * EXCLUDE (run, "group") FROM segments"""
@@ -102,7 +102,8 @@ ORDER_ACCOUNTS_SQL = daily.RFV_SEGMENTS_SQL
 
 def label_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Every transaction with its account's segment, for analysis at transaction level."""
-    return ledger.label_transactions(ledger_of(spark, folder), segmentation_of(spark, folder).members())
+    fitted = segmentation_of(spark, folder)
+    return ledger.label_transactions(ledger_of(spark, folder), fitted.members(), fitted.standing.select("aid", "TPN"))
 
 
 LABEL_TRANSACTIONS_SQL = f"""{sql.CURRENT_RULES}
@@ -180,9 +181,9 @@ ORDER_SEGMENTS_SQL = f"""SELECT "group", customers, TPN, TPV FROM ({daily.RFV_SU
 
 def write_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Saves the two current segment tables, and returns the one written last."""
-    database = daily.scratch_database(spark)
-    catalog.write_segments(segmentation_of(spark, folder).segments(), database)
-    return spark.table(f"{database}.{catalog.SEGMENT_TABLES[-1]}")
+    with catalog.scratch_database(spark) as database:
+        catalog.write_segments(segmentation_of(spark, folder).segments(), database)
+        return materialize(spark.table(f"{database}.{catalog.SEGMENT_TABLES[-1]}"))
 
 
 WRITE_SEGMENTS_SQL = daily.RFV_SEGMENTS_SQL
@@ -190,9 +191,9 @@ WRITE_SEGMENTS_SQL = daily.RFV_SEGMENTS_SQL
 
 def write_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Saves the current report, and returns it as saved."""
-    database = daily.scratch_database(spark)
-    catalog.write_summary(model_of(spark, folder).summary(), database)
-    return spark.table(f"{database}.{catalog.SUMMARY_TABLE}")
+    with catalog.scratch_database(spark) as database:
+        catalog.write_summary(model_of(spark, folder).summary(), database)
+        return materialize(spark.table(f"{database}.{catalog.SUMMARY_TABLE}"))
 
 
 WRITE_SUMMARY_SQL = daily.RFV_SUMMARY_SQL
@@ -201,7 +202,8 @@ WRITE_SUMMARY_SQL = daily.RFV_SUMMARY_SQL
 def write_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Saves the day's dated segment table, and returns it as saved."""
     rows = segmentation_of(spark, folder).segments()
-    return catalog.write_snapshot(rows, catalog.SEGMENT_TABLES[0], COPIED_AT, daily.scratch_database(spark))
+    with catalog.scratch_database(spark) as database:
+        return materialize(catalog.write_snapshot(rows, catalog.SEGMENT_TABLES[0], COPIED_AT, database))
 
 
 WRITE_SNAPSHOT_SQL = daily.RFV_SEGMENTS_SQL

@@ -4,15 +4,21 @@ A day's run leaves three current tables and a dated copy of each. Every write re
 a run that stopped at any point is finished by running it again.
 """
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from segmill.sources.scratch import scratch_folder
+
 # The names under which consumers look for the results.
 DEFAULT_DATABASE = "rfv"
 SEGMENT_TABLES = ("rfv", "rfv_data")
 SUMMARY_TABLE = "rfv_group_summary"
+TYPE_SHARES_TABLE = "rfv_type_shares"
 
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
@@ -24,6 +30,17 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(statement, args={"database": database})
 
 
+@contextmanager
+def scratch_database(spark: SparkSession) -> Iterator[str]:
+    """The name of a new database in scratch space. It is dropped, with its tables, when the block ends."""
+    database = f"rfv_{uuid.uuid4().hex}"
+    ensure_database(spark, database, scratch_folder(spark))
+    try:
+        yield database
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")
+
+
 def dated_name(name: str, as_of: date) -> str:
     return f"{name}_{as_of:%Y_%m_%d}"
 
@@ -58,8 +75,14 @@ def write_snapshot(rows: DataFrame, name: str, as_of: date, database: str = DEFA
     return write_table(rows, dated_name(name, as_of), database)
 
 
-def publish(segments: DataFrame, summary: DataFrame, as_of: date, database: str = DEFAULT_DATABASE) -> None:
-    """Writes all six tables of one day.
+def publish(
+    segments: DataFrame,
+    summary: DataFrame,
+    as_of: date,
+    database: str = DEFAULT_DATABASE,
+    type_shares: DataFrame | None = None,
+) -> None:
+    """Writes all six tables of one day, and two more if the ``type_shares`` come as a table of their own.
 
     Each result is computed once, into a dated table, and copied from there. The current tables come last,
     so a run that fails while computing leaves them as they were.
@@ -67,5 +90,7 @@ def publish(segments: DataFrame, summary: DataFrame, as_of: date, database: str
     for name in SEGMENT_TABLES:
         segments = write_snapshot(segments, name, as_of, database)
     summary = write_snapshot(summary, SUMMARY_TABLE, as_of, database)
+    if type_shares is not None:
+        write_table(write_snapshot(type_shares, TYPE_SHARES_TABLE, as_of, database), TYPE_SHARES_TABLE, database)
     write_segments(segments, database)
     write_summary(summary, database)

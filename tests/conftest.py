@@ -1,6 +1,4 @@
-import os
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -9,7 +7,7 @@ from segmill import scratch_scope
 from segmill.operators import joins
 from segmill.session import build_session
 from tests.odd_wallet import write_empty_wallet, write_odd_wallet
-from tests.tables import LARGE_PLAN_SETTINGS, LARGE_PROBE_FRACTION
+from tests.tables import LARGE_PLAN_SETTINGS, LARGE_PROBE_FRACTION, sample_folder
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -61,7 +59,7 @@ def as_if_large(set_conf: Callable[[str, str], None], monkeypatch: pytest.Monkey
 @pytest.fixture(scope="session")
 def sample_wallet() -> str:
     """A realistic wallet with a few thousand accounts."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,7 +1,10 @@
 """Building small input tables."""
 
+import os
 from datetime import datetime, timedelta
+from pathlib import Path
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from segmill.sources.schemas import ACCOUNTS_SCHEMA, TRANSACTIONS_SCHEMA
@@ -13,10 +16,17 @@ AS_OF = datetime(2022, 7, 1, 12)
 LARGE_PLAN_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "9",
 }
 LARGE_PROBE_FRACTION = 0.5
 
 
+def sample_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 def ago(days: float = 0, **parts: float) -> datetime:
     return AS_OF - timedelta(days=days, **parts)
 

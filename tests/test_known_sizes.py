@@ -1,14 +1,13 @@
 """A shop's orders recast as a wallet, whose segment sizes and edges were worked out independently."""
 
-import os
 from datetime import datetime
-from pathlib import Path
 
 import pytest
 
 from segmill import RFVConfig, RFVSegmenter
 from segmill.functions.scores import SEGMENT_ORDER
 from segmill.sources.tables import Wallet
+from tests.tables import sample_folder
 
 ACCOUNTS = """
 SELECT int(c_custkey) AS aid, DATE '1994-12-31' - int(c_custkey * 37 % 1000) AS adate, c_acctbal >= 0 AS status
@@ -35,7 +34,7 @@ WHERE o_custkey % 20 <> 7 AND (o_custkey % 10 <> 3 OR o_orderkey = first_key)
     ],
 )
 def test_segment_sizes(spark, extract, sizes, recency_edges):
-    shop = Wallet(spark, str(Path(os.environ["TEST_DATA_DIR"]) / extract))
+    shop = Wallet(spark, sample_folder(extract))
     accounts = spark.sql(ACCOUNTS, customer=shop.table("customer"))
     transactions = spark.sql(TRANSACTIONS, orders=shop.table("orders"))
     model = RFVSegmenter(RFVConfig(as_of=datetime(2001, 8, 2, 12))).fit(accounts, transactions)

@@ -223,3 +223,15 @@ def test_senseless_settings_are_refused(setting):
 def test_settings_can_come_from_a_file():
     settings = {"as_of": "2022-07-01T09:00-03:00", "withdrawal_types": ["pixOut"], "mapping": {"0001": "idle"}}
     assert RFVConfig.from_settings(settings) == replace(CONFIG, withdrawal_types=("pixOut",), mapping={1: "idle"})
+
+
+def test_pandas_on_spark_frames_give_the_same_segments_as_such_frames(spark, accounts, transactions):
+    huge = 2**63 - 1
+    rows = transactions.union(transactions_table(spark, [(huge, ago(1), float("nan"), None), (None, None, 1.0, "a")]))
+    indexed = rows.withColumn("label", F.monotonically_increasing_id() % 2).pandas_api(index_col="label")
+    found, report = RFVSegmenter(CONFIG).fit(accounts, indexed).transform()
+    assert rows_of(found.to_spark()) == [*SCORED_ROWS, *COHORT_ROWS, (huge, 0, 0, 0, 1, "hibernated")]
+    assert tuple(report["group"].to_list()) == SEGMENT_ORDER
+    assert indexed["value"].min() < 0
+    with pytest.raises(SchemaError, match="missing column 'aid'"):
+        RFVSegmenter(CONFIG).fit(accounts.pandas_api(), rows.pandas_api(index_col="aid"))

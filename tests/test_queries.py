@@ -28,6 +28,7 @@ SIZE_DEPENDENT = [
     "rfv_scores_by_type",
     "rfv_segments_custom",
     "scoring_transactions",
+    "sole_transactions",
     "segment_month_type_cube",
     "segment_value_concentration",
     "transaction_quality_report",

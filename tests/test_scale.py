@@ -1,5 +1,8 @@
 """Properties that matter on large or skewed data: plan shapes, hot keys and scratch space."""
 
+import re
+import tempfile
+from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -9,9 +12,11 @@ from pyspark.sql import functions as F
 from segmill import scratch_scope
 from segmill.operators import joins
 from segmill.operators.joins import fits_broadcast, lookup_join, may_match
+from segmill.operators.ledger import count_copies
+from segmill.operators.spread import AccountSpread
 from segmill.plans.rhythm import transaction_gaps
-from segmill.queries import daily, reports
-from segmill.queries.extract import COPIED_AT, model_of
+from segmill.queries import audits, daily, ledger_steps, reports, segment_steps
+from segmill.queries.extract import ANALYSIS, COPIED_AT, USUAL_TYPES, model_of
 from segmill.sources.scratch import materialize
 from segmill.sources.tables import Wallet
 from tests.compare import assert_matches_sql, assert_same_table
@@ -76,8 +81,50 @@ def test_features_scan_the_ledger_once_and_stay_in_the_jvm(spark, odd_wallet, ca
     assert not any(node in plan for node in ("Python", "Window", "SinglePartition", "Cartesian", "NestedLoop"))
 
 
-def test_a_model_with_listed_types_never_goes_back_to_the_inputs(spark, odd_wallet):
-    for result in model_of(spark, odd_wallet).transform():
+@pytest.mark.parametrize(
+    "name", ["scoring_transactions", "attach_activation", "recency_days", "daily_frequency", "daily_value"]
+)
+def test_the_steps_up_to_the_features_scan_the_ledger_once(spark, odd_wallet, capsys, name):
+    assert plan_of(getattr(ledger_steps, name)(spark, odd_wallet), capsys).count("wallet_transactions.parquet") == 1
+
+
+def test_cohorts_and_the_cube_come_from_stored_totals(spark, odd_wallet):
+    for query in (segment_steps.union_cohorts, reports.segment_month_type_cube):
+        assert not [path for path in query(spark, odd_wallet).inputFiles() if odd_wallet in path]
+
+
+def test_sole_transactions_do_not_sort_the_ledger(spark, odd_wallet, capsys):
+    for query in (ledger_steps.sole_transactions, ledger_steps.bonus_hunters):
+        assert "Sort" not in plan_of(query(spark, odd_wallet), capsys)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("copied_heavily", [False, True])
+def test_dealing_by_account_overloads_no_task(skewed, set_conf, copied_heavily):
+    set_conf("spark.sql.shuffle.partitions", "32")
+    rows = skewed if copied_heavily else skewed.withColumn("payload", F.monotonically_increasing_id())
+    spread = AccountSpread.probe(rows)
+    assert spread == AccountSpread((7,), 32, copied_heavily)
+    copies = spread.count_copies(rows)
+    assert_same_table(copies.drop("part"), count_copies(rows))
+    assert copies.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 60_000 / 16
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_quality_report_moves_ledger_rows_once(spark, odd_wallet, capsys):
+    plan = plan_of(audits.transaction_quality_report(spark, odd_wallet), capsys)
+    assert len(re.findall(r"Exchange\nInput .*tdate", plan)) == 1
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_removing_keys_by_bitmap_equals_an_anti_join(skewed, labels, monkeypatch):
+    monkeypatch.setattr(joins, "_BITMAP_WORDS", 128)
+    assert_same_table(joins.without_keys(skewed, labels, ["aid"]), skewed.join(labels, "aid", "left_anti"))
+
+
+@pytest.mark.parametrize("types", [USUAL_TYPES, None])
+def test_a_model_never_goes_back_to_the_inputs(spark, odd_wallet, types):
+    for result in model_of(spark, odd_wallet, replace(ANALYSIS, types=types)).transform():
         assert not [path for path in result.inputFiles() if odd_wallet in path]
 
 
@@ -94,5 +141,5 @@ def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
         inside = stored()
         assert inside.exists()
     assert outside.exists() and not inside.exists()
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or tempfile.gettempdir()
     assert outside.is_relative_to(urlparse(shared).path)
