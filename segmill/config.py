@@ -80,3 +80,8 @@ class RFVConfig:
     def cuts(self) -> dict[str, tuple[float, float, float]]:
         """The cuts by score."""
         return {"r": self.recency_cuts, "f": self.frequency_cuts, "v": self.value_cuts}
+
+    @property
+    def bonus_rule(self) -> dict[str, Any]:
+        """The settings that decide what counts as a withdrawal, and as cashing out the bonus."""
+        return {"bonus_max_value": self.bonus_max_value, "withdrawal_types": sorted(set(self.withdrawal_types))}

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from segmill.config import RFVConfig
 from segmill.functions.amounts import is_true, or_zero
@@ -15,11 +16,22 @@ from segmill.functions.times import utc_column
 from segmill.operators.joins import may_match
 from segmill.operators.ledger import LEDGER_COLUMNS, absolute_amounts, owned_rows, prepare_ledger
 from segmill.operators.segments import SEGMENT_COLUMNS
-from segmill.operators.totals import ADDITIVE_TOTALS, TOTALS_SCHEMA, account_totals, named, total_measures
+from segmill.operators.totals import (
+    ADDITIVE_TOTALS,
+    TOTALS_SCHEMA,
+    account_totals,
+    merged_measures,
+    named,
+    total_measures,
+)
 from segmill.plans.segmentation import Segmentation
-from segmill.sources.batches import BatchTable, KeyedTable
+from segmill.sources.batches import MERGE_EVERY, BatchTable, KeyedTable
+from segmill.sources.pruning import covering
 from segmill.sources.schemas import ACCOUNTS_SCHEMA, SEGMENTS_SCHEMA, prepare_accounts
 from segmill.sources.scratch import materialize, scratch_scope
+from segmill.sources.settings import pin_settings
+
+_MONTH_KEY = ["aid", "month"]
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
@@ -36,65 +48,73 @@ class LedgerState:
     """A ledger's totals per account, kept up to date.
 
     Totals can't just be added to: a new transaction may repeat one of any age, which takes both out of
-    scoring. So the rows are saved too, by month. A batch looks up the earlier copies of its own rows, and
-    adjusts its accounts by the difference. Saved rows are scanned, but only their matches are shuffled.
+    scoring. So the rows are saved too, partitioned by month and sorted by day and account, and each account
+    keeps its totals per month. A batch reads the saved rows of its own days, where all redeliveries and repeats
+    of its messages must lie, and adjusts those months' totals by the difference. No other month is opened.
 
-    The bonus limit, withdrawal types and repeat policy of ``config`` must stay the same for one folder.
+    A folder remembers its bonus limit, withdrawal types and repeat policy, and refuses others.
     """
 
     def __init__(self, spark: SparkSession, folder: str, config: RFVConfig) -> None:
-        row = "aid bigint, tdate timestamp_ntz, amount float, ttype string, message_id bigint, month int"
+        pin_settings(spark, folder, **config.bonus_rule, repeats=config.repeats)
+        row = "aid bigint, tdate timestamp_ntz, amount float, ttype string, message_id bigint, day int, month int"
+        account = f"aid bigint, {TOTALS_SCHEMA}, months array<struct<month int, {TOTALS_SCHEMA}>>"
         self._config = config
-        self._rows = BatchTable(spark, f"{folder}/rows", row, partition_by=["month"])
-        self._totals = KeyedTable(spark, f"{folder}/totals", f"aid bigint, {TOTALS_SCHEMA}", key=["aid"])
+        self._rows = BatchTable(spark, f"{folder}/rows", row, ["month"], ["day", "aid"], MERGE_EVERY)
+        self._totals = KeyedTable(spark, f"{folder}/totals", account, key=["aid"])
 
     def seed(self, transactions: DataFrame) -> None:
         """Starts from an existing ledger. Does nothing if the state was started before."""
-        self._append(prepare_ledger(transactions).withColumn("message_id", F.lit(None).cast("long")), 0)
-        self._totals.seed(account_totals(self._rows.read([0]), self._config))
+        self._rows.append(_dated(prepare_ledger(transactions).withColumn("message_id", F.lit(None).cast("long"))), 0)
+        if self._totals.last_batch() < 0:
+            self._totals.seed(_by_account(account_totals(self._rows.read([0]), self._config, by=[_month()])))
 
     def apply(self, messages: DataFrame) -> None:
         """Takes in feed messages: transactions with a ``message_id``, each of which counts once."""
-        taken = may_match(self._rows.read().select("message_id").dropna(), messages, ["message_id"])
-        unseen = first_deliveries(messages).join(taken, "message_id", "left_anti")
+        arrived = _dated(absolute_amounts(messages, keep=["message_id"]))
+        seen = self._rows_of_days(arrived).select("message_id").where(F.col("message_id").isNotNull())
         batch = self._rows.last_batch() + 1
-        self._append(absolute_amounts(unseen, keep=["message_id"]), batch)
+        taken = may_match(seen, arrived, ["message_id"])
+        self._rows.append(first_deliveries(arrived).join(taken, "message_id", "left_anti"), batch)
 
         # Rows that a stopped run saved but didn't get to total are pending too.
         pending = range(self._totals.last_batch() + 1, batch + 1)
         with scratch_scope():
-            adjusted = materialize(self._adjusted_totals(pending))
-            unsure = adjusted.where("unsure").select("aid")
-            recounted = account_totals(may_match(self._rows.read(), unsure, ["aid"]), self._config)
-            sure = adjusted.where(~F.col("unsure")).drop("unsure")
-            self._totals.upsert(sure.unionByName(recounted.join(unsure, "aid", "left_semi")), batch)
+            adjusted = materialize(self._adjusted_months(pending))
+            months, unsure = adjusted.where(~F.col("unsure")).drop("unsure"), adjusted.where("unsure")
+            if not unsure.isEmpty():
+                months = months.unionByName(self._recounted(unsure.select(*_MONTH_KEY)))
+            self._totals.upsert(_by_account(months), batch)
 
     def totals(self) -> DataFrame:
         """One row of totals per account."""
-        return self._totals.read()
+        return self._totals.read().drop("months")
+
+    def _rows_of_days(self, rows: DataFrame) -> DataFrame:
+        """The saved rows that share a day with the given ones."""
+        return self._rows.read().where(covering(rows, "month") & covering(rows, "day"))
 
-    def _append(self, ledger: DataFrame, batch: int) -> None:
-        month = or_zero(F.year("tdate") * 100 + F.month("tdate"))
-        # Rebalancing gives each month a few files of even size, and splits a month that is too large.
-        self._rows.append(owned_rows(ledger).withColumn("month", month).hint("rebalance", "month"), batch)
+    def _recounted(self, months: DataFrame) -> DataFrame:
+        nearby = self._rows.read().where(covering(months, "month") & covering(months, "aid"))
+        totals = account_totals(may_match(nearby, months, _MONTH_KEY), self._config, by=[_month()])
+        return totals.join(months, _MONTH_KEY, "left_semi")
 
     def _effects(self, pending: range) -> DataFrame:
-        """Per account: the totals of the copy groups that the pending rows join, ``before`` and ``after``."""
+        """Per account and month: the totals of the copy groups that the pending rows join, ``before`` and ``after``."""
         fresh = self._rows.read(pending)
-        months = [row.month for row in fresh.select("month").distinct().collect()]
         return (
-            may_match(self._rows.read().where(F.col("month").isin(months)), fresh, ["aid", "tdate"])
-            .groupBy(*LEDGER_COLUMNS)
+            may_match(self._rows_of_days(fresh), fresh, ["aid", "tdate"])
+            .groupBy(*LEDGER_COLUMNS, "month")
             .agg(F.count_if(F.col("batch") < pending.start).alias("before"), F.count("*").alias("after"))
             .where(F.col("after") > F.col("before"))
-            .groupBy("aid")
+            .groupBy(*_MONTH_KEY)
             .agg(*(F.struct(*named(total_measures(self._config, when))).alias(when) for when in ("before", "after")))
         )
 
-    def _adjusted_totals(self, pending: range) -> DataFrame:
-        """New totals of the accounts with pending rows.
+    def _adjusted_months(self, pending: range) -> DataFrame:
+        """New monthly totals of the accounts with pending rows.
 
-        An account is ``unsure`` if a difference can't tell them: its latest scoring row was taken out, or
+        A month is ``unsure`` if a difference can't tell them: its latest scoring row was taken out, or
         so much of its scoring volume that the rest could be lost in floating-point error.
         """
         before, after = F.col("before"), F.col("after")
@@ -110,8 +130,23 @@ class LedgerState:
             "max_tdate": F.greatest(latest, after["max_tdate"]),
             "unsure": is_true(latest_gone | (before["sum_value"] * 2 >= volume)),
         }
-        saved = self._totals.read(only=self._rows.read(pending).select("aid").distinct())
-        return self._effects(pending).join(saved, "aid", "left").select("aid", *named(totals))
+        touched = self._totals.read(only=self._rows.read(pending).select("aid").distinct())
+        saved = touched.select("aid", F.inline("months"))
+        return self._effects(pending).join(saved, _MONTH_KEY, "full").select(*_MONTH_KEY, *named(totals))
+
+
+def _month() -> Column:
+    return or_zero(F.year("tdate") * 100 + F.month("tdate")).alias("month")
+
+
+def _dated(ledger: DataFrame) -> DataFrame:
+    """The rows of accounts with their ``month`` and ``day`` as numbers, which are 0 for a missing time."""
+    return owned_rows(ledger).select("*", _month(), or_zero(F.unix_date(F.col("tdate").cast("date"))).alias("day"))
+
+
+def _by_account(months: DataFrame) -> DataFrame:
+    kept = F.collect_list(F.struct("month", *StructType.fromDDL(TOTALS_SCHEMA).names))
+    return months.groupBy("aid").agg(*named(merged_measures()), kept.alias("months"))
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:

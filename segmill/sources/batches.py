@@ -2,7 +2,8 @@
 
 Batch ``n`` is the folder ``batch=n``, and it counts once Spark has put its ``_SUCCESS`` marker there. Readers
 thus never see half a batch, a job that stopped simply writes the batch again, and finished batches are
-never touched. One job at a time may write to a table.
+never touched. One job at a time may write to a table. Folders that are no longer read are left for the owner's
+retention policy to expire.
 """
 
 from collections.abc import Iterable, Sequence
@@ -11,10 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from segmill.operators.joins import lookup_join
+from segmill.operators.joins import lookup_join, without_keys
 from segmill.sources.files import SharedPath
+from segmill.sources.pruning import covering
 from segmill.sources.scratch import small_table
 
+MERGE_EVERY = 16
+
+# A filter on a sorted column skips whole pages, so small ones suit the lookup of scattered keys.
+_PAGE_ROWS = 2048
+
 
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
     """The values of ``column`` that have a folder under ``folder``."""
@@ -28,14 +35,30 @@ def success_marker(spark: SparkSession, folder: str) -> SharedPath:
 
 
 class BatchTable:
-    """An append-only table."""
+    """An append-only table, whose files are sorted by ``partition_by`` and then by ``sort_by``.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, partition_by: Sequence[str] = ()) -> None:
+    With ``merge_every``, batches must be numbered in sequence. Each run of that many is then merged into one
+    folder, each run of that many such folders too, and so on. A reader opens a logarithmic number of folders, and
+    a row is rewritten as many times. Batch 0, the starting rows, is never rewritten.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+        merge_every: int | None = None,
+    ) -> None:
         self.spark = spark
         self.folder = folder
         self.columns = StructType.fromDDL(schema).names
         self._stored_schema = f"{schema}, batch bigint"
         self._partition_by = partition_by
+        self._order = [*partition_by, *sort_by]
+        self._merge_every = merge_every
+        self._merged = f"{folder}/merged"
 
     def batches(self, after: int = -1) -> list[int]:
         """The numbers of the finished batches above ``after``, rising."""
@@ -47,20 +70,55 @@ class BatchTable:
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Writes ``rows`` as the given batch, unless that is already finished."""
-        if self._is_finished(batch):
-            return
-        writer = rows.select(*self.columns).write.mode("overwrite").partitionBy(*self._partition_by)
-        writer.option("partitionOverwriteMode", "static")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._path(batch))
+        if not self._is_finished(batch):
+            self._write(rows.select(*self.columns), self._path(batch))
+        if self._merge_every and batch and batch % self._merge_every == 0:
+            self._merge_up_to(batch)
 
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default all, each with its ``batch``."""
-        paths = [self._path(batch) for batch in (self.batches() if batches is None else batches)]
+        return self._read_after(-1) if batches is None else self._scan(self.folder, list(map(self._path, batches)))
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        if self._partition_by:
+            # Rebalancing gives each partition a few files of even size, and splits one that is too large.
+            rows = rows.hint("rebalance", *self._partition_by)
+        writer = (rows.sortWithinPartitions(*self._order) if self._order else rows).write.mode("overwrite")
+        writer.partitionBy(*self._partition_by).option("partitionOverwriteMode", "static")
+        writer.option("parquet.page.row.count.limit", _PAGE_ROWS)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+
+    def _scan(self, base: str, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return small_table(self.spark, [], self._stored_schema)
-        rows = self.spark.read.schema(self._stored_schema).option("basePath", self.folder).parquet(*paths)
+        rows = self.spark.read.schema(self._stored_schema).option("basePath", base).parquet(*paths)
         return rows.select(*self.columns, "batch")
 
+    def _read_after(self, after: int) -> DataFrame:
+        runs = [run for run in self._merged_runs() if run.start > after]
+        unmerged = (batch for batch in self._begun() if batch > after and not any(batch in run for run in runs))
+        rows = self.read(filter(self._is_finished, unmerged))
+        return rows.union(self._scan(self._merged, list(map(self._run_path, runs)))) if runs else rows
+
+    def _merge_up_to(self, last: int) -> None:
+        size = self._merge_every
+        while last % (size * self._merge_every) == 0:
+            size *= self._merge_every
+        if not any(last in run for run in self._merged_runs()):
+            self._write(self._read_after(last - size), self._run_path(range(last - size + 1, last + 1)))
+
+    def _merged_runs(self) -> list[range]:
+        """The finished runs that are not part of a longer one."""
+        bounds = (map(int, name.split("to")) for name in partition_values(self.spark, self._merged, "run"))
+        runs: list[range] = []
+        for run in sorted((range(first, last + 1) for first, last in bounds), key=len, reverse=True):
+            if not any(run.start in longer for longer in runs):
+                runs += [run] * success_marker(self.spark, self._run_path(run)).exists()
+        return runs
+
+    def _run_path(self, run: range) -> str:
+        return f"{self._merged}/run={run[0]}to{run[-1]}"
+
     def _path(self, batch: int) -> str:
         return f"{self.folder}/batch={batch}"
 
@@ -76,15 +134,16 @@ class KeyedTable:
 
     An upsert writes only the rows that it is given, and reading takes each key's latest. After every
     ``compact_every`` upserts the whole table is saved anew, which bounds the work of reading; older batches
-    are then no longer read, and may be expired. Keys must not be null.
+    are then no longer read, and may be expired. Files are sorted by key, so that a lookup can skip most of
+    them. Keys must not be null.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], compact_every: int = 32
     ) -> None:
         self.key = list(key)
-        self._changes = BatchTable(spark, f"{folder}/changes", f"{schema}, deleted boolean")
-        self._images = BatchTable(spark, f"{folder}/images", schema)
+        self._changes = BatchTable(spark, f"{folder}/changes", f"{schema}, deleted boolean", sort_by=key)
+        self._images = BatchTable(spark, f"{folder}/images", schema, sort_by=key)
         self._compact_every = compact_every
         self.columns = self._images.columns
 
@@ -95,7 +154,7 @@ class KeyedTable:
     def seed(self, rows: DataFrame) -> None:
         """Saves the starting rows as batch 0. Does nothing if the table has been written before."""
         if self.last_batch() < 0:
-            self._images.append(rows, 0)
+            self._images.append(rows.repartitionByRange(*self.key), 0)
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Inserts or replaces ``rows``, one per key, and removes the keys of those marked ``deleted``.
@@ -107,19 +166,24 @@ class KeyedTable:
         self._changes.append(marked, batch)
         _, changes = self._live_batches()
         if len(changes) >= self._compact_every:
-            self._images.append(self.read(), changes[-1])
+            self._images.append(self.read().repartitionByRange(*self.key), changes[-1])
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows. ``only``, a table of some key columns, narrows them before any shuffle."""
-        image, changes = self._live_batches()
-        rows = self._images.read(image).withColumn("deleted", F.lit(False))
-        rows = rows.unionByName(self._changes.read(changes))
+        """The current rows, or ``only`` those that match a table of the first key columns.
+
+        The saved image isn't shuffled: it just loses the keys that have changed since.
+        """
+        image, changed = self._live_batches()
+        rows, changes = self._images.read(image), self._changes.read(changed)
         if only is not None:
-            rows = lookup_join(rows, only, only.columns, "left_semi")
-        if len(image) + len(changes) > 1:
-            fields = [name for name in self._changes.columns if name not in self.key]
-            rows = rows.groupBy(*self.key).agg(*(F.max_by(name, "batch").alias(name) for name in fields))
-        return rows.where(~F.col("deleted")).select(*self.columns)
+            nearby = covering(only, self.key[0])
+            rows, changes = rows.where(nearby), changes.where(nearby)
+        if changed:
+            fields = [F.max_by(name, "batch").alias(name) for name in self._changes.columns if name not in self.key]
+            latest = changes.groupBy(*self.key).agg(*fields) if len(changed) > 1 else changes
+            untouched = without_keys(rows, changes, self.key) if image else rows
+            rows = untouched.select(*self.columns).union(latest.where(~F.col("deleted")).select(*self.columns))
+        return (rows if only is None else lookup_join(rows, only, only.columns, "left_semi")).select(*self.columns)
 
     def _live_batches(self) -> tuple[list[int], list[int]]:
         """The latest image, if there is one, and the changes after it."""

@@ -6,13 +6,15 @@ is kept with the first check that it fails.
 """
 
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmill.functions.amounts import is_true
 from segmill.operators.joins import may_match
-from segmill.sources.batches import BatchTable
+from segmill.sources.batches import MERGE_EVERY, BatchTable
+from segmill.sources.pruning import covering
 from segmill.sources.schemas import TRANSACTIONS_SCHEMA
 
 ACCEPTED = "ok"
@@ -101,18 +103,20 @@ class ExportLoader:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         line = "line_id bigint, file_name string, line string, verdict string"
-        self._journal = BatchTable(spark, f"{folder}/journal", f"{line}, {TRANSACTIONS_SCHEMA}")
-        self._transactions = BatchTable(spark, f"{folder}/transactions", TRANSACTIONS_SCHEMA)
-        self._quarantine = BatchTable(spark, f"{folder}/quarantine", line)
+        table = partial(BatchTable, spark, merge_every=MERGE_EVERY)
+        self._journal = table(f"{folder}/journal", f"{line}, {TRANSACTIONS_SCHEMA}", sort_by=["line_id"])
+        self._transactions = table(f"{folder}/transactions", TRANSACTIONS_SCHEMA)
+        self._quarantine = table(f"{folder}/quarantine", line)
 
     def load(self, exports: DataFrame) -> None:
         accepted = F.col("verdict") == ACCEPTED
-        loaded = may_match(self._journal.read().select("line_id"), exports, ["line_id"])
+        nearby = self._journal.read().where(covering(exports, "line_id"))
+        loaded = may_match(nearby.select("line_id"), exports, ["line_id"])
         unseen = exports.join(loaded, "line_id", "left_anti")
         checked = check_lines(unseen).withColumn("line", F.when(~accepted, F.col("line")))
         self._journal.append(checked, self._journal.last_batch() + 1)
         for table, belongs in ((self._transactions, accepted), (self._quarantine, ~accepted)):
-            for batch in sorted(set(self._journal.batches()) - set(table.batches())):
+            for batch in range(table.last_batch() + 1, self._journal.last_batch() + 1):
                 table.append(self._journal.read([batch]).where(belongs), batch)
 
     def verdicts(self) -> DataFrame:

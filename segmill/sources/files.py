@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers don't offer, on any Hadoop file system."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -9,7 +10,8 @@ class SharedPath:
     """A path on the storage that all executors see."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -27,6 +29,17 @@ class SharedPath:
     def touch(self) -> None:
         self._files.create(self._path, True).close()
 
+    def read_text(self) -> str:
+        with closing(self._files.open(self._path)) as stream:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+
+    def write_text(self, text: str) -> None:
+        """Makes a small new file, which appears whole or not at all."""
+        draft = self._path.suffix(".draft")
+        with closing(self._files.create(draft, True)) as stream:
+            stream.write(text.encode())
+        self._files.rename(draft, self._path)
+
 
 class TemporaryFolder(SharedPath):
     """A new folder under ``parent``. The session that makes it removes it again, at the latest when it ends."""

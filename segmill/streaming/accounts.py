@@ -8,6 +8,7 @@ from segmill.functions.amounts import is_cash_out, or_zero
 from segmill.operators.ledger import absolute_amounts, owned_rows, prepare_ledger
 from segmill.plans.incremental import LedgerState
 from segmill.sources.batches import KeyedTable
+from segmill.sources.settings import pin_settings
 from segmill.streaming.base import LiveTable
 
 
@@ -36,6 +37,7 @@ class BonusHunterWatch(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str, config: RFVConfig) -> None:
         super().__init__(spark, folder)
+        pin_settings(spark, folder, **config.bonus_rule)
         self._cash_out = F.when(is_cash_out(config.bonus_max_value, config.withdrawal_types), F.col("amount"))
         self._history = KeyedTable(
             spark, f"{folder}/history", "aid bigint, ledger_rows bigint, ledger_cash_out float", key=["aid"]

@@ -16,6 +16,7 @@ from segmill.plans.incremental import AccountTable, LedgerState, SegmentTable, f
 from segmill.plans.segmentation import segment_from_totals
 from segmill.sources.batches import KeyedTable
 from segmill.sources.scratch import scratch_scope
+from segmill.sources.settings import pin_settings
 from segmill.streaming.base import LiveTable
 
 
@@ -73,6 +74,7 @@ class HourlyVolume(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str, segments: DataFrame, config: RFVConfig) -> None:
         super().__init__(spark, folder)
+        pin_settings(spark, folder, withdrawal_types=sorted(set(config.withdrawal_types)))
         schema = "hour_start timestamp_ntz, group string, TPN bigint, TPV double, non_withdrawals bigint"
         self._groups = segments.select("aid", "group")
         self._withdrawal = is_withdrawal(config.withdrawal_types)

@@ -16,6 +16,7 @@ from segmill.operators.ledger import absolute_amounts, prepare_ledger
 from segmill.plans.incremental import first_deliveries
 from segmill.sources.batches import KeyedTable
 from segmill.sources.schemas import prepare_accounts
+from segmill.sources.settings import pin_settings
 from segmill.streaming.base import LiveTable
 
 _SLOT_KEY = ["aid", "slot"]
@@ -27,6 +28,7 @@ class ActivitySpells(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str, max_gap: timedelta = timedelta(hours=72)) -> None:
         super().__init__(spark, folder)
+        pin_settings(spark, folder, max_gap_seconds=max_gap.total_seconds())
         self._max_gap = max_gap
         self._slots = KeyedTable(spark, f"{folder}/slots", f"{_SLOT_SCHEMA}, TPN bigint, TPV double", _SLOT_KEY)
 
@@ -69,6 +71,7 @@ class Reactivations(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str, min_days: int = 60) -> None:
         super().__init__(spark, folder)
+        pin_settings(spark, folder, min_days=min_days)
         self._min_days = min_days
         self._activations = KeyedTable(spark, f"{folder}/activations", "aid bigint, adate timestamp_ntz", ["aid"])
         self._slots = KeyedTable(spark, f"{folder}/slots", f"{_SLOT_SCHEMA}, first_live timestamp_ntz", _SLOT_KEY)

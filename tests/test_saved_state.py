@@ -1,15 +1,16 @@
 """Saved tables that are updated in place: batches in any order, twice, and after a stop."""
 
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from segmill import RFVConfig
+from segmill.config import SettingsError
 from segmill.operators.ledger import prepare_ledger
 from segmill.operators.totals import account_totals
-from segmill.plans import campaigns, frozen_edges
+from segmill.plans import campaigns, frozen_edges, incremental
 from segmill.plans.history import SnapshotHistory, SpellHistory, segment_spells
 from segmill.plans.incremental import AccountTable, LedgerState, SegmentTable, with_feed
 from segmill.plans.segmentation import account_standing, features_of, segment_in_hindsight
@@ -17,12 +18,15 @@ from segmill.plans.snapshots import take_snapshots
 from segmill.queries import history, updates
 from segmill.queries.extract import ANALYSIS, PAST_YEAR, segmentation_of
 from segmill.sources.batches import BatchTable, KeyedTable
+from segmill.sources.files import SharedPath
 from segmill.sources.schemas import FEED_SCHEMA, SEGMENTS_SCHEMA
 from segmill.sources.scratch import materialize, small_table
 from segmill.sources.tables import Wallet
+from segmill.streaming.accounts import BonusHunterWatch
+from segmill.streaming.silences import ActivitySpells, Reactivations
 from tests.compare import assert_matches_sql, assert_same_table, rows_of
 from tests.stops import stops_at
-from tests.tables import AS_OF, accounts_table, ago, transactions_table
+from tests.tables import AS_OF, accounts_table, ago, plan_of, transactions_table
 
 CONFIG = RFVConfig(as_of=AS_OF)
 
@@ -50,6 +54,58 @@ def test_upserts_deletes_and_compaction(spark, tmp_path):
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch=4", "batch=5"}
 
 
+def test_reading_a_keyed_table_does_not_shuffle_its_image_and_prunes_by_key(spark, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, note string", key=["id"])
+    table.seed(spark.range(100).withColumn("note", F.lit("old")))
+    table.upsert(spark.range(3).withColumn("note", F.lit("new")))
+    assert "hashpartitioning" not in plan_of(table.read(), capsys)
+    assert "In(id, [2,3])" in plan_of(table.read(only=spark.range(2, 4, numPartitions=1)), capsys)
+
+
+def test_a_growing_table_is_read_from_few_folders(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "id bigint", merge_every=4)
+    for batch in range(101):
+        table.append(spark.range(batch, batch + 1, numPartitions=1), batch)
+    assert rows_of(table.read()) == [(batch, batch) for batch in range(101)]
+    folders = {path.split("/")[-2] for path in table.read().inputFiles()}
+    assert folders == {"batch=0", "run=1to64", "run=65to80", "run=81to96", "run=97to100"}
+    (tmp_path / "merged" / "run=1to64" / "_SUCCESS").unlink()
+    assert rows_of(table.read()) == [(batch, batch) for batch in range(101)]
+
+
+def test_reversing_the_latest_row_opens_no_other_month(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "MERGE_EVERY", 2)
+    ledger = transactions_table(spark, [(aid, ago(days), 9.0, "card") for aid in (1, 2) for days in (3, 50, 400)])
+    state = LedgerState(spark, str(tmp_path), CONFIG)
+    state.seed(ledger)
+    others = [path for path in tmp_path.glob("rows/batch=0/*/*.parquet") if path.parent.name != "month=202206"]
+    for path in others:
+        path.write_text("Corrupted for the test, so that opening it fails.")
+    feed = [(1, AS_OF, 1, ago(3), -9.0, "card"), (2, AS_OF, 2, ago(1), 4.0, "bill"), (3, AS_OF, 2, ago(1), 4.0, "bill")]
+    for messages in (feed[:1], feed[:2], feed[1:]):
+        state.apply(small_table(spark, messages, FEED_SCHEMA))
+    everything = prepare_ledger(with_feed(ledger, small_table(spark, feed, FEED_SCHEMA)))
+    assert len(others) == 2 and rows_of(state.totals(), "max_tdate") == [(ago(50),)] * 2
+    assert_same_table(state.totals(), account_totals(everything, CONFIG))
+
+
+@pytest.mark.parametrize(
+    ("job", "first", "changed", "named"),
+    [
+        (LedgerState, CONFIG, replace(CONFIG, bonus_max_value=50), "bonus_max_value=20"),
+        (LedgerState, CONFIG, replace(CONFIG, repeats="keep_one"), "repeats=drop_all"),
+        (BonusHunterWatch, CONFIG, replace(CONFIG, withdrawal_types=("card",)), "withdrawal_types"),
+        (Reactivations, 60, 30, "min_days=60"),
+        (ActivitySpells, timedelta(hours=1), timedelta(hours=2), "max_gap_seconds=3600"),
+    ],
+)
+def test_saved_state_refuses_other_settings(spark, tmp_path, job, first, changed, named):
+    job(spark, str(tmp_path), first)
+    with pytest.raises(SettingsError, match=named):
+        job(spark, str(tmp_path), changed)
+    job(spark, str(tmp_path), first)
+
+
 @pytest.mark.parametrize("failing_write", [1, 2])
 def test_new_messages_retract_old_rows_and_end_bonus_hunting(spark, tmp_path, failing_write):
     accounts = accounts_table(spark, [(aid, ago(500), True) for aid in (1, 2, 3)])
@@ -122,6 +178,15 @@ def test_saving_a_date_again_replaces_it_alone_even_with_nothing(spark, tmp_path
     assert len(saved.dates()) == 3
 
 
+def test_a_backfill_resumed_on_corrected_input_keeps_no_stale_rows(spark, tmp_path):
+    saved, no_transactions = SnapshotHistory(spark, str(tmp_path)), transactions_table(spark, [])
+    with stops_at(SharedPath, "touch", 1):
+        saved.backfill(accounts_table(spark, [(1, ago(9), True)]), no_transactions, [ago(5), ago(1)], CONFIG)
+    saved.backfill(accounts_table(spark, [(1, ago(3), True)]), no_transactions, [ago(5), ago(1)], CONFIG)
+    assert rows_of(saved.read(), "snapshot_date", "aid") == [(ago(1).date(), 1)]
+    assert len(saved.dates()) == 2
+
+
 def test_snapshots_at_uneven_times_equal_separate_segmentations(spark, odd_wallet):
     wallet, times = Wallet(spark, odd_wallet), [datetime(2022, 3, 13, 2, 30), datetime(2021, 2, 3)]
     together = take_snapshots(wallet.accounts, wallet.transactions, times, ANALYSIS).segments()
