@@ -17,22 +17,23 @@ from segmill.config import RFVConfig, SettingsError
 from segmill.model import RFVSegmenter
 from segmill.operators.scoring import TiedEdgesError
 from segmill.operators.segments import scheme_lookup
+from segmill.operators.summary import observed_types
 from segmill.plans.history import SnapshotHistory
-from segmill.plans.snapshots import monthly_times
+from segmill.plans.snapshots import latest_month_opening, monthly_times
 from segmill.queries.index import all_queries
 from segmill.session import build_session
 from segmill.sources.catalog import DEFAULT_DATABASE, ensure_database
 from segmill.sources.exports import ExportLoader
 from segmill.sources.raw_accounts import STANDARD_LAYOUT, RawAccountLayout, load_accounts
-from segmill.sources.schemas import CHANGES_SCHEMA, FEED_SCHEMA, SchemaError
+from segmill.sources.schemas import CHANGES_SCHEMA, FEED_SCHEMA, SchemaError, validate_transactions
 from segmill.sources.tables import read_stream, read_table
 from segmill.streaming.base import RunOptions
 from segmill.streaming.segments import LiveSegments, wallet_events
 
 
-def _config(args: argparse.Namespace) -> RFVConfig:
+def _config(args: argparse.Namespace, **defaults: object) -> RFVConfig:
     settings = json.loads(args.settings.read_text(encoding="utf-8")) if args.settings else {}
-    return RFVConfig.from_settings(settings | ({"as_of": args.as_of} if args.as_of else {}))
+    return RFVConfig.from_settings(defaults | settings | ({"as_of": args.as_of} if args.as_of else {}))
 
 
 def _accounts(spark: SparkSession, args: argparse.Namespace, config: RFVConfig) -> DataFrame:
@@ -43,28 +44,41 @@ def _accounts(spark: SparkSession, args: argparse.Namespace, config: RFVConfig)
     return load_accounts(read_table(spark, args.raw_accounts), config.as_of, excluded, layout)
 
 
+def _lookup(spark: SparkSession, table: str, scheme: str) -> DataFrame:
+    maps = read_table(spark, table)
+    lookup = scheme_lookup(maps, scheme)
+    if lookup.isEmpty():
+        schemes = sorted(row.scheme for row in maps.select("scheme").dropna().distinct().collect())
+        raise SettingsError(f"{table} has no scheme '{scheme}', only: {', '.join(schemes)}")
+    return lookup
+
+
 def daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Segment the accounts, and publish segments and report as current and dated tables."""
     config = _config(args)
-    model = RFVSegmenter(config).fit(_accounts(spark, args, config), read_table(spark, args.transactions))
-    lookup = scheme_lookup(read_table(spark, args.lookup[0]), args.lookup[1]) if args.lookup else None
+    transactions = validate_transactions(read_table(spark, args.transactions))
+    lookup = _lookup(spark, *args.lookup) if args.lookup else None
+    if config.types is None and not args.long_shares:
+        # This reads one column, and refuses a report that would be too wide before the ledger is totalled.
+        observed_types(transactions)
+    model = RFVSegmenter(config).fit(_accounts(spark, args, config), transactions)
     ensure_database(spark, args.database, args.location)
-    model.persist(args.database, lookup)
+    model.persist(args.database, lookup, args.long_shares)
     print(f"published {config.as_of:%Y-%m-%d} to database {args.database}")
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Save the monthly snapshots up to --as-of that the history still lacks."""
-    config = _config(args)
+    """Save the snapshots, at noon on each month's first day up to --as-of, that the history still lacks."""
+    config = _config(args, on_tied_edges="keep")
     accounts, transactions = _accounts(spark, args, config), read_table(spark, args.transactions)
-    times = monthly_times(config.as_of, args.months)
+    times = monthly_times(latest_month_opening(config.as_of), args.months)
     saved = SnapshotHistory(spark, args.folder).backfill(accounts, transactions, times, config)
     print(f"saved {len(saved)} of {len(times)} snapshots")
 
 
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a segment table current from the transaction feed and the account change log."""
-    config = _config(args)
+    config = _config(args, on_tied_edges="keep")
     job = LiveSegments(spark, args.folder, config, follow_clock=args.interval is not None)
     job.seed(_accounts(spark, args, config), read_table(spark, args.transactions))
     feed, changes = read_stream(spark, args.feed, FEED_SCHEMA), read_stream(spark, args.changes, CHANGES_SCHEMA)
@@ -115,6 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--database", default=DEFAULT_DATABASE)
     options.add_argument("--location", help="where to create the database if it is missing")
     options.add_argument("--lookup", nargs=2, metavar=("TABLE", "SCHEME"), help="your own segment names")
+    options.add_argument("--long-shares", action="store_true", help="publish type shares as rows, however many")
 
     options = add(backfill, _input_options())
     options.add_argument("--folder", required=True, help="where the history is kept")

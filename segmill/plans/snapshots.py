@@ -48,6 +48,12 @@ def monthly_times(last: datetime, count: int) -> list[datetime]:
     return [last - relativedelta(months=back) for back in reversed(range(count))]
 
 
+def latest_month_opening(as_of: datetime) -> datetime:
+    """The latest noon of a month's first day that is not after ``as_of``."""
+    opening = datetime(as_of.year, as_of.month, 1, 12)
+    return opening if opening <= as_of else opening - relativedelta(months=1)
+
+
 def take_snapshots(
     accounts: DataFrame, transactions: DataFrame, times: Iterable[datetime], config: RFVConfig
 ) -> Snapshots:

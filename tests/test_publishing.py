@@ -3,14 +3,16 @@
 import json
 import uuid
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from segmill import RFVSegmenter
 from segmill.cli import main
 from segmill.plans.history import SnapshotHistory
 from segmill.plans.incremental import SegmentTable
-from segmill.queries import daily, ledger_steps, live
+from segmill.queries import daily, ledger_steps, live, reports, segment_steps
 from segmill.queries.extract import USUAL_TYPES
 from segmill.sources import catalog
 from segmill.sources.exports import ExportLoader
@@ -18,6 +20,7 @@ from segmill.sources.raw_accounts import RawAccountLayout, load_accounts
 from segmill.sources.scratch import small_table
 from segmill.sources.tables import Wallet
 from tests.compare import assert_matches_sql, rows_of
+from tests.odd_wallet import write_wallet
 from tests.stops import stops_at
 from tests.tables import AS_OF, ago
 
@@ -81,10 +84,50 @@ def test_the_daily_command_writes_nothing_for_a_refused_ledger(spark, odd_wallet
     assert not spark.catalog.databaseExists(database)
 
 
-def test_the_backfill_command(spark, odd_wallet, tmp_path):
-    options = ["--folder", str(tmp_path), "--as-of", "2022-05-31", "--months", "2"]
-    assert main(["backfill", *inputs_of(Wallet(spark, odd_wallet)), *options]) == 0
-    assert SnapshotHistory(spark, str(tmp_path)).dates() == [date(2022, 4, 30), date(2022, 5, 31)]
+def test_an_unknown_scheme_changes_no_table(spark, odd_wallet, database, capsys):
+    wallet = Wallet(spark, odd_wallet)
+    publish_day(spark, database, 1)
+    before = contents(spark, database)
+    lookup = ["--lookup", wallet.path("segment_maps"), "relaxd"]
+    assert main(["daily", *inputs_of(wallet), *lookup, "--database", database]) == 1
+    assert "no scheme 'relaxd', only: draft, relaxed, tiers" in capsys.readouterr().err
+    assert contents(spark, database) == before
+
+
+def test_too_many_types_are_refused_early_or_published_as_rows(spark, odd_wallet, database, set_conf, capsys):
+    set_conf("spark.sql.pivotMaxValues", "5")
+    arguments = ["daily", *inputs_of(Wallet(spark, odd_wallet)), "--as-of", "2022-07-01T12:00", "--database", database]
+    with patch.object(RFVSegmenter, "fit") as fit:
+        assert main(arguments) == 1
+    assert "long form" in capsys.readouterr().err and not fit.called and not spark.catalog.databaseExists(database)
+    assert main([*arguments, "--long-shares"]) == 0
+    assert_matches_sql(spark.table(f"{database}.rfv_type_shares"), reports.SEGMENT_TYPE_SHARES_SQL, odd_wallet)
+    assert spark.table(f"{database}.rfv_group_summary").count() == 10
+
+
+def test_a_query_leaves_no_database_behind(spark, odd_wallet):
+    before = spark.catalog.listDatabases()
+    assert segment_steps.write_summary(spark, odd_wallet).count() == 10
+    assert spark.catalog.listDatabases() == before
+
+
+@pytest.fixture
+def tied_wallet(spark, tmp_path_factory):
+    """With a single account to score, all edges coincide."""
+    tables = {"wallet_accounts": [(1, ago(400), True)], "wallet_transactions": [(1, ago(300), 50.0, "card")]}
+    return Wallet(spark, str(write_wallet(tmp_path_factory.mktemp("tied"), tables)))
+
+
+def test_the_backfill_command_allows_ties_and_resumes_on_a_later_day(spark, tied_wallet, tmp_path):
+    for day in ("2022-05-30", "2022-05-31", "2022-06-01T11:59"):
+        options = ["--folder", str(tmp_path), "--as-of", day, "--months", "2"]
+        assert main(["backfill", *inputs_of(tied_wallet), *options]) == 0
+        assert SnapshotHistory(spark, str(tmp_path)).dates() == [date(2022, 4, 1), date(2022, 5, 1)]
+
+
+def test_the_follow_command_allows_ties(tied_wallet, tmp_path):
+    options = ["--feed", tied_wallet.path("transaction_feed"), "--changes", tied_wallet.path("account_changes")]
+    assert main(["follow", *inputs_of(tied_wallet), *options, "--folder", str(tmp_path)]) == 0
 
 
 def test_the_follow_command(spark, odd_wallet, tmp_path):
