@@ -5,6 +5,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 
@@ -23,6 +24,11 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def assert_rows(result: DataFrame, expected: list[tuple]) -> None:
+    """``expected`` is in the order of ``rows_of``. Numbers may differ by rounding."""
+    assert rows_of(result) == [pytest.approx(row, rel=1e-9) for row in expected]
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     exact_first = sorted(table.schema, key=lambda field: field.type == pa.float64())
     return table.sort_by([(field.name, "ascending") for field in exact_first])
