@@ -1,7 +1,7 @@
 """Turning documents into pieces of token ids."""
 
-from collections.abc import Iterator
-from itertools import chain
+import string
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -13,10 +13,12 @@ from tokenizers import Tokenizer
 
 from segmill.llm.batches import Ragged, count_up, offsets_of, text_slices
 
-_SLICE_BYTES = 4 * 2**20
+_SLICE_BYTES = 8 * 2**20
 _REMEMBERED_WORDS = 2**20
-_WORDS_PER_CALL = 256
-_PROBE = "It's 12 o'clock,\tsaid  Zoë .\n\n'tis ́a (b)\r\n!? x"
+_ID_LISTS = pa.large_list(pa.uint32())
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = f"^(?P<letters>[{_LETTERS}]+)(?P<marks>[.,;:!?#$%&*)]*)$"
+_PROBE = f"It's 12 o'clock,\tsaid  Zoë .\n\n'tis \u0301a (b)\r\n!? Well... ÉTÉ!! {_LETTERS}.,;:!?#$%&*)"
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id: int) -> DataFrame:
@@ -59,38 +61,74 @@ def _pieces(doc_ids: pa.Array, tokens: Ragged, max_length: int, end_id: int) ->
 
 
 class Encoder:
-    """A tokenizer for one task. If it drops white space, each distinct word is encoded only once."""
+    """A tokenizer for one task, which avoids doing the same work twice where that gives the same ids.
+
+    Working ``by_word``, each distinct word is encoded once. A plain word, Latin letters and perhaps closing marks,
+    also skips the costly normaliser: its letters are respelled one by one and go straight to the model. A probe
+    text shows whether the tokenizer allows all that; if not, whole texts are encoded.
+    """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.by_word = self._ids(_PROBE) == list(chain.from_iterable(map(self._ids, _PROBE.split())))
-        self._forget()
+        self._spelling = {ord(letter): self._as_the_model_sees(letter) for letter in _LETTERS}
+        self._words = _Memory(self._encode_words)
+        self._runs = _Memory(self._encode_respelled)
+        self._others = _Memory(self._encode_whole)
+        probe = pa.array([_PROBE])
+        self.by_word = np.array_equal(self._encode_by_word(probe).values, self._encode_whole(probe).values)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of texts that aren't null, with no special tokens added."""
-        if not self.by_word:
-            lists = pa.array(map(self._ids, texts.to_pylist()), pa.large_list(pa.uint32()))
-            return Ragged(lists.offsets.to_numpy(), lists.values.to_numpy())
-        if len(self._words) > _REMEMBERED_WORDS:
-            self._forget()
-        words, known = pc.ascii_split_whitespace(texts.cast(pa.string())), len(self._words)
-        numbered = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
-        self._words = numbered.dictionary
-        new = (self._words.slice(start, _WORDS_PER_CALL) for start in range(known, len(self._words), _WORDS_PER_CALL))
-        self._word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_words, new)])
-        lists = self._word_ids.take(numbered.indices[known:])
+        if self.by_word:
+            return self._encode_by_word(texts)
+        lists = self._encode_whole(texts)
+        return Ragged(lists.offsets.to_numpy(), lists.values.to_numpy())
+
+    def _encode_by_word(self, texts: pa.Array) -> Ragged:
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        lists = self._words(words.flatten())
         return Ragged(lists.offsets.to_numpy()[words.offsets.to_numpy()], lists.values.to_numpy())
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._word_ids = pa.array([], pa.large_list(pa.uint32()))
+    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
+        letters, marks = pc.extract_regex(words, _PLAIN_WORD).flatten()
+        respelled = " ".join(letters.fill_null("").to_pylist()).translate(self._spelling)
+        runs = pc.split_pattern(pa.array([respelled]), " ").values[: len(words)]
+        halves = pa.concat_arrays([self._runs(runs), self._others(pc.coalesce(marks, words))])
+        paired = halves.take(np.arange(len(halves)).reshape(2, -1).T.ravel())
+        return pa.LargeListArray.from_arrays(paired.offsets.to_numpy()[::2], paired.values)
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+    def _encode_respelled(self, runs: pa.Array) -> pa.LargeListArray:
+        tokenize = self._tokenizer.model.tokenize
+        lists = ([token.id for token in tokenize(run)] if run else [] for run in runs.to_pylist())
+        return pa.array(lists, _ID_LISTS, size=len(runs))
 
-    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
-        encoding = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return pa.LargeListArray.from_arrays(offsets, pa.array(encoding.ids, pa.uint32()))
+    def _encode_whole(self, texts: pa.Array) -> pa.LargeListArray:
+        encode = self._tokenizer.encode
+        return pa.array([encode(text, add_special_tokens=False).ids for text in texts.to_pylist()], _ID_LISTS)
+
+    def _as_the_model_sees(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = letter if normalizer is None else normalizer.normalize_str(letter)
+        return normal if splitter is None else "".join(part for part, _ in splitter.pre_tokenize_str(normal))
+
+
+class _Memory:
+    """Encodes each distinct string once. It starts afresh when it holds too many."""
+
+    def __init__(self, encode: Callable[[pa.Array], pa.LargeListArray]) -> None:
+        self._encode = encode
+        self._forget()
+
+    def __call__(self, strings: pa.Array) -> pa.LargeListArray:
+        if len(self._strings) > _REMEMBERED_WORDS:
+            self._forget()
+        known = len(self._strings)
+        numbered = pa.concat_arrays([self._strings, strings]).dictionary_encode()
+        self._strings = numbered.dictionary
+        self._ids = pa.concat_arrays([self._ids, self._encode(self._strings[known:])])
+        return self._ids.take(numbered.indices[known:])
+
+    def _forget(self) -> None:
+        self._strings, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
