@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from segmill.sources.scratch import materialize
 
-_EDGES = "node long, parent long"
 _EDGES_AT_ONCE = 2**20
 
 
@@ -22,14 +21,22 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     edges = links.toDF("node", "parent")
     while True:
-        merged = edges.mapInArrow(_contract, _EDGES).repartition("node").mapInArrow(_contract, _EDGES)
+        merged = _contracted(_contracted(edges).repartition("node"))
         forest = materialize(merged.groupBy("node").agg(F.sort_array(F.collect_set("parent")).alias("parents")))
-        above = forest.select(F.col("node").alias("parent"), F.col("parents")[0].alias("grandparent"))
-        steps = forest.select("node", F.posexplode("parents").alias("place", "parent")).join(above, "parent", "left")
-        steps = materialize(steps)
-        if steps.where((F.col("place") > 0) | F.col("grandparent").isNotNull()).isEmpty():
+        eldest = F.col("parents")[0]
+        above = forest.select(F.col("node").alias("parent"), eldest.alias("grandparent"))
+        steps = forest.select("node", eldest.alias("eldest"), F.explode("parents").alias("parent"))
+        steps = materialize(steps.join(above, "parent", "left"))
+        is_eldest = F.col("parent") == F.col("eldest")
+        if steps.where(~is_eldest | F.col("grandparent").isNotNull()).isEmpty():
             return steps.select("node", F.col("parent").alias("root"))
-        edges = steps.select("node", F.coalesce("grandparent", "parent").alias("parent"))
+        child = F.when(is_eldest, F.col("node")).otherwise(F.col("eldest"))
+        edges = steps.select(child.alias("node"), F.coalesce("grandparent", "parent").alias("parent"))
+
+
+def _contracted(edges: DataFrame) -> DataFrame:
+    # Sorted, the edges give the same stars when a lost task is run again.
+    return edges.sortWithinPartitions("node", "parent").mapInArrow(_contract, "node long, parent long")
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

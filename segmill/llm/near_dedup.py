@@ -4,9 +4,10 @@
 2. Every bucket becomes a star around its smallest id, the hub, so a bucket of n costs n edges.
 3. Each star's texts are fetched and links are confirmed on the full sets. Leaves that don't link to the hub
    are tried against the other leaves, so no link within a bucket is lost.
-4. A star too large for a task is split into blocks, each with a copy of the hub. Leaves of different blocks
-   meet only if one of them isn't connected with the hub and an exact filter leaves a link possible.
-5. The links are closed into connected components.
+   A star too large for a task is split into blocks, each with a copy of the hub.
+4. The links are closed into connected components.
+5. Leaves of a split star that are still in different components meet if an exact filter leaves a link possible.
+   A huge group of near copies is one component by then, so it is not compared with itself again.
 
 Null, empty and blank texts have no shingles and link with nothing. Texts of any length are read whole. Rows
 that share a ``doc_id`` count as one document, and rows without one link with nothing and stay. An empty table
@@ -30,6 +31,9 @@ from segmill.sources.scratch import materialize
 
 BLOCK_SHINGLES = 2**19
 
+# What a document costs a task besides its set, counted in shingles. It bounds the blocks of very short texts.
+_ROW_OVERHEAD = 64
+
 
 def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` (its smallest id) and ``kept``."""
@@ -44,13 +48,15 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_shingle
     originals = classes.where(F.col("copies") > 1).select("fingerprint", "node")
     copies = lookup_join(linkable.select("doc_id", "fingerprint"), originals, ["fingerprint"])
     confirmed = materialize(_confirm_in_blocks(_star_blocks(classes, block_shingles), texts, minhash))
-    links = copies.select("doc_id", "node").union(confirmed.select("node", "root"))
+    roots = component_roots(copies.select("doc_id", "node").union(confirmed.select("node", "root")))
     split = confirmed.where("split")
     if not split.where(F.col("root") != F.col("hub")).isEmpty():
-        links = links.union(_confirm_across_blocks(split, minhash))
+        leaves = split.where(F.col("node") != F.col("hub")).drop("root").join(roots, "node", "left")
+        leaves = materialize(leaves.withColumn("root", F.coalesce("root", "node")))
+        missed = materialize(_confirm_across_blocks(leaves, minhash, block_shingles))
+        roots = roots if missed.isEmpty() else component_roots(roots.union(missed))
 
-    roots = component_roots(links).withColumnRenamed("node", "doc_id")
-    return sketches.join(roots, "doc_id", "left").select(
+    return sketches.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"), F.col("root").isNull().alias("kept")
     )
 
@@ -99,7 +105,7 @@ def _star_blocks(classes: DataFrame, block_shingles: int) -> DataFrame:
     hubs = materialize(buckets.where(F.col("size") > 1).drop("size"))
     sharing = materialize(may_match(members, hubs, ["bucket"]))
     stars = materialize(lookup_join(sharing, hubs, ["bucket"]).select("hub", "node", "n_shingles").distinct())
-    needed = F.least(F.ceil(F.sum("n_shingles") / block_shingles), F.count("*") - 1)
+    needed = F.least(F.ceil(F.sum(F.col("n_shingles") + _ROW_OVERHEAD) / block_shingles), F.count("*") - 1)
     large = materialize(stars.groupBy("hub").agg(needed.alias("blocks")).where(F.col("blocks") > 1))
 
     blocks = F.coalesce("blocks", F.lit(1))
@@ -135,23 +141,38 @@ def _confirm_in_blocks(blocks: DataFrame, texts: DataFrame, minhash: MinHash) ->
     return fetched.groupBy("hub", "block").applyInArrow(confirm, schema)
 
 
-def _confirm_across_blocks(split: DataFrame, minhash: MinHash) -> DataFrame:
-    """The links between leaves of different blocks. A task sees the leaves of two blocks at most."""
+def _confirm_across_blocks(leaves: DataFrame, minhash: MinHash, block_shingles: int) -> DataFrame:
+    """Links between the ``root``s of the leaves of split stars. A task sees the leaves of two blocks at most.
+
+    The strays, which are outside their star's largest component, are gathered in blocks of their own. Two blocks
+    meet with those of their leaves that share a witness across components.
+    """
 
     def confirm(meeting: pa.Table) -> pa.Table:
-        nodes = meeting["node"].to_numpy()
+        roots = meeting["root"].to_numpy()
         sets = [np.frombuffer(own, np.uint64) for own in meeting["shingles"].to_pylist()]
-        return pa.table({"node": nodes, "root": nodes[minhash.linked_groups(sets)]})
+        return pa.table({"node": roots, "root": roots[minhash.linked_groups(sets)]})
 
-    leaves = split.where(F.col("node") != F.col("hub"))
-    is_loose = F.col("root") != F.col("hub")
-    shown = leaves.select("hub", "block", "node", is_loose.alias("loose"), F.explode("witnesses").alias("witness"))
-    seen = materialize(shown.groupBy("hub", "witness", F.col("block").alias("other")).agg(F.max("loose").alias("any")))
+    root, load = F.col("root"), F.col("load")
+    components = leaves.groupBy("hub", root).agg(F.sum(F.length("shingles") / 8 + _ROW_OVERHEAD).alias("load"))
+    stars = components.groupBy("hub").agg(
+        F.max_by(root, F.struct(load, root)).alias("largest"),
+        F.ceil((F.sum(load) - F.max(load)) / block_shingles).alias("stray_blocks"),
+    )
+    stray_block = -1 - F.pmod(F.xxhash64("node"), "stray_blocks")
+    shown = materialize(
+        leaves.join(materialize(stars.where(F.col("stray_blocks") > 0)), "hub")
+        .withColumn("block", F.when(root == F.col("largest"), F.col("block")).otherwise(stray_block))
+        .select("hub", "block", "node", root, F.explode("witnesses").alias("witness"))
+    )
+    seen = shown.groupBy("hub", "witness", F.col("block").alias("other")).agg(
+        F.min(root).alias("lowest"), F.max(root).alias("highest")
+    )
     visits = (
-        shown.join(seen, ["hub", "witness"])
-        .where((F.col("block") != F.col("other")) & (F.col("loose") | F.col("any")))
+        shown.join(materialize(seen), ["hub", "witness"])
+        .where((root != F.col("lowest")) | (root != F.col("highest")))
         .select("hub", "node", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
         .distinct()
     )
-    meetings = visits.join(leaves.select("hub", "node", "shingles"), ["hub", "node"])
-    return meetings.groupBy("hub", "low", "high").applyInArrow(confirm, "node long, root long")
+    meetings = visits.join(leaves.select("hub", "node", root, "shingles"), ["hub", "node"])
+    return meetings.groupBy("hub", "low", "high").applyInArrow(confirm, "node long, root long").where("node != root")
