@@ -92,7 +92,7 @@ class LedgerState:
 
     def _rows_of_days(self, rows: DataFrame) -> DataFrame:
         """The saved rows that share a day with the given ones."""
-        return self._rows.read().where(covering(rows, "month") & covering(rows, "day"))
+        return self._rows.read().where(covering(rows, "month", "day"))
 
     def _recounted(self, months: DataFrame) -> DataFrame:
         nearby = self._rows.read().where(covering(months, "month") & covering(months, "aid"))

@@ -6,19 +6,23 @@ from pyspark.sql import functions as F
 _LISTED_VALUES = 1000
 
 
-def covering(wanted: DataFrame, column: str) -> Column:
-    """A filter of literals that every non-null value of a number or time ``column`` in ``wanted`` passes.
+def covering(wanted: DataFrame, *columns: str) -> Column:
+    """A filter of literals on number or time ``columns``, passed by every row of ``wanted`` without a null in them.
 
     Unlike a join, it is pushed down to the files. It lists the values if they are few, and else gives their range.
     """
-    values = wanted.select(column).dropna()
-    kind = values.schema[column].dataType.simpleString()
+    values = wanted.select(*columns).dropna()
 
-    def literals(texts: list[str]) -> list[str]:
-        return [f"CAST('{text}' AS {kind})" for text in texts]
+    def literal(name: str, text: str) -> str:
+        return f"CAST('{text}' AS {values.schema[name].dataType.simpleString()})"
 
-    few = [text for (text,) in values.distinct().select(F.col(column).cast("string")).take(_LISTED_VALUES + 1)]
+    few = values.distinct().select(*(F.col(name).cast("string") for name in columns)).take(_LISTED_VALUES + 1)
+    if not few:
+        return F.lit(False)
     if len(few) <= _LISTED_VALUES:
-        return F.expr(f"`{column}` IN ({', '.join(literals(few))})") if few else F.lit(False)
-    bounds = values.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    return F.col(column).between(*map(F.expr, literals(bounds)))
+        tests = (f"`{name}` IN ({', '.join(sorted({literal(name, row[name]) for row in few}))})" for name in columns)
+    else:
+        bounds = values.agg(*(F.array(F.min(name), F.max(name)).cast("array<string>") for name in columns)).first()
+        ranges = ((name, literal(name, low), literal(name, high)) for name, (low, high) in zip(columns, bounds))
+        tests = (f"`{name}` BETWEEN {low} AND {high}" for name, low, high in ranges)
+    return F.expr(" AND ".join(tests))

@@ -85,7 +85,7 @@ def test_reversing_the_latest_row_opens_no_other_month(spark, tmp_path, monkeypa
     for messages in (feed[:1], feed[:2], feed[1:]):
         state.apply(small_table(spark, messages, FEED_SCHEMA))
     everything = prepare_ledger(with_feed(ledger, small_table(spark, feed, FEED_SCHEMA)))
-    assert len(others) == 2 and rows_of(state.totals(), "max_tdate") == [(ago(50),)] * 2
+    assert len(others) == 2 and rows_of(state.totals(), "max_tdate") == [(ago(50),), (ago(3),)]
     assert_same_table(state.totals(), account_totals(everything, CONFIG))
 
 
