@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from segmill.config import RFVConfig
 from segmill.functions.amounts import or_zero
-from segmill.functions.scores import SCORES, SEGMENT_ORDER, TOP_SCORE, group_or_none
+from segmill.functions.scores import NO_SEGMENT, SCORES, SEGMENT_ORDER, TOP_SCORE, group_or_none
 from segmill.functions.times import days_since, within
 from segmill.operators.ledger import prepare_ledger
 from segmill.operators.quantiles import exact_quantiles
@@ -52,7 +53,8 @@ def holdout_split(segmentation: Segmentation, campaign: str, share: float = 0.1)
     lot = F.conv(F.substring(digest, 1, _HEX_DIGITS_IN_A_DOUBLE), 16, 10).cast("double")
     drawn = materialize(segmentation.segmented().select("aid", group_or_none().alias("group"), lot.alias("lot")))
     control = (F.col("lot") < F.col("cut")).alias("control")
-    return drawn.join(_quantile_by_group(drawn, "lot", share, "cut"), "group").select("aid", "group", control)
+    cuts = _quantile_by_group(drawn, segmentation.config, "lot", share, "cut")
+    return drawn.join(cuts, "group").select("aid", "group", control)
 
 
 def score_headroom(segmentation: Segmentation) -> DataFrame:
@@ -100,12 +102,12 @@ def forward_outcomes(past: Segmentation, transactions: DataFrame, until: datetim
         F.sum("later_TPN").alias("TPN"),
         F.sum("later_TPV").alias("TPV"),
     )
-    names = SEGMENT_ORDER if past.config.mapping is None else past.config.mapping.values()
-    return totals.join(_quantile_by_group(outcomes, list(names), "later_TPV", 0.5, "median_TPV"), "group")
+    return totals.join(_quantile_by_group(outcomes, past.config, "later_TPV", 0.5, "median_TPV"), "group")
 
 
-def _quantile_by_group(rows: DataFrame, groups: list[str], value: str, probability: float, name: str) -> DataFrame:
+def _quantile_by_group(rows: DataFrame, config: RFVConfig, value: str, probability: float, name: str) -> DataFrame:
     """One row per segment, which is why it may be broadcast."""
-    found = exact_quantiles(rows, {"group": groups}, value, [probability])
+    groups = SEGMENT_ORDER if config.mapping is None else config.mapping.values()
+    found = exact_quantiles(rows, {"group": [*groups, NO_SEGMENT]}, value, [probability])
     table = [(group, quantiles.at[probability]) for (group,), quantiles in found.items()]
     return F.broadcast(small_table(rows.sparkSession, table, f"group string, {name} double"))

@@ -26,7 +26,11 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 def assert_rows(result: DataFrame, expected: list[tuple]) -> None:
     """``expected`` is in the order of ``rows_of``. Numbers may differ by rounding."""
-    assert rows_of(result) == [pytest.approx(row, rel=1e-9) for row in expected]
+
+    def near(value: object) -> object:
+        return pytest.approx(value, rel=1e-9) if type(value) in (int, float) else value
+
+    assert rows_of(result) == [tuple(map(near, row)) for row in expected]
 
 
 def _in_order(table: pa.Table) -> pa.Table:
