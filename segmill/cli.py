@@ -18,6 +18,7 @@ from segmill.model import RFVSegmenter
 from segmill.operators.scoring import TiedEdgesError
 from segmill.operators.segments import scheme_lookup
 from segmill.operators.summary import observed_types
+from segmill.plans.closing import DaySources, ReconciliationError, close_day
 from segmill.plans.history import SnapshotHistory
 from segmill.plans.snapshots import latest_month_opening, monthly_times
 from segmill.queries.index import all_queries
@@ -26,7 +27,7 @@ from segmill.sources.catalog import DEFAULT_DATABASE, ensure_database
 from segmill.sources.exports import ExportLoader
 from segmill.sources.raw_accounts import STANDARD_LAYOUT, RawAccountLayout, load_accounts
 from segmill.sources.schemas import CHANGES_SCHEMA, FEED_SCHEMA, SchemaError, validate_transactions
-from segmill.sources.tables import read_stream, read_table
+from segmill.sources.tables import Wallet, read_stream, read_table
 from segmill.streaming.base import RunOptions
 from segmill.streaming.segments import LiveSegments, wallet_events
 
@@ -67,6 +68,13 @@ def daily(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"published {config.as_of:%Y-%m-%d} to database {args.database}")
 
 
+def close(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Consolidate ledger, feed and exports, and publish the segments once every row is accounted for."""
+    config = _config(args, on_tied_edges="keep")
+    outcomes = close_day(DaySources.of(Wallet(spark, args.tables)), args.database, config)
+    outcomes.orderBy("source", "outcome").show(100, truncate=False)
+
+
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Save the snapshots, at noon on each month's first day up to --as-of, that the history still lacks."""
     config = _config(args, on_tied_edges="keep")
@@ -101,14 +109,19 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
-def _input_options() -> argparse.ArgumentParser:
+def _settings_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--as-of", type=datetime.fromisoformat, help="ISO time, UTC unless stated; default now")
+    options.add_argument("--settings", type=Path, help="JSON file with fields of RFVConfig")
+    return options
+
+
+def _input_options() -> argparse.ArgumentParser:
+    options = _settings_options()
     options.add_argument("--transactions", required=True, help="table of aid, tdate, value, ttype")
     source = options.add_mutually_exclusive_group(required=True)
     source.add_argument("--accounts", help="table of aid, adate, status")
     source.add_argument("--raw-accounts", help="the operational account table")
-    options.add_argument("--as-of", type=datetime.fromisoformat, help="ISO time, UTC unless stated; default now")
-    options.add_argument("--settings", type=Path, help="JSON file with fields of RFVConfig")
     raw = options.add_argument_group("with --raw-accounts")
     raw.add_argument("--exclude", help="table of the ids (aid) to leave out")
     for name, default in vars(STANDARD_LAYOUT).items():
@@ -131,6 +144,10 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--lookup", nargs=2, metavar=("TABLE", "SCHEME"), help="your own segment names")
     options.add_argument("--long-shares", action="store_true", help="publish type shares as rows, however many")
 
+    options = add(close, _settings_options())
+    options.add_argument("tables", help="folder of <table>.parquet")
+    options.add_argument("--database", default=DEFAULT_DATABASE)
+
     options = add(backfill, _input_options())
     options.add_argument("--folder", required=True, help="where the history is kept")
     options.add_argument("--months", type=int, default=12)
@@ -162,7 +179,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (SettingsError, SchemaError, TiedEdgesError) as refusal:
+    except (SettingsError, SchemaError, TiedEdgesError, ReconciliationError) as refusal:
         print(refusal, file=sys.stderr)
         return 1
     return 0

@@ -18,14 +18,16 @@ from segmill.sources.scratch import scratch_scope, small_table
 class SnapshotHistory:
     """Segment rows in a Parquet table partitioned by ``snapshot_date``.
 
-    A date counts as finished once its folder has a success marker. Readers see finished dates only.
+    A date counts as finished once its folder has a success marker. Readers see finished dates only. With a
+    ``status_history``, a backfill goes by each account's status at the time, and saves that ``status`` too.
     """
 
-    _SCHEMA = f"snapshot_date date, {SEGMENTS_SCHEMA}"
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, status_history: DataFrame | None = None) -> None:
         self._spark = spark
         self._table = f"{folder}/snapshots"
+        self._status_history = status_history
+        status = "" if status_history is None else ", status boolean"
+        self._empty = small_table(spark, [], f"snapshot_date date, {SEGMENTS_SCHEMA}{status}")
 
     def dates(self) -> list[date]:
         """The finished dates, rising."""
@@ -47,8 +49,9 @@ class SnapshotHistory:
         finished = set(self.dates())
         missing = sorted(time for time in map(naive_utc, times) if time.date() not in finished)
         for start in range(0, len(missing), dates_per_pass):
+            due = missing[start : start + dates_per_pass]
             with scratch_scope():
-                self.save(take_snapshots(accounts, transactions, missing[start : start + dates_per_pass], config))
+                self.save(take_snapshots(accounts, transactions, due, config, self._status_history))
         return [time.date() for time in missing]
 
     def save(self, snapshots: Snapshots) -> None:
@@ -56,23 +59,22 @@ class SnapshotHistory:
         days = [time.date() for time in snapshots.times]
         if len(set(days)) < len(days):
             raise ValueError("the history holds one snapshot per date")
-        rows = snapshots.segments()
+        rows = snapshots.members().select(*self._empty.columns)
         filled = {day for (day,) in rows.select("snapshot_date").distinct().collect()}
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("snapshot_date").parquet(self._table)
         for day in days:
             # The write above passes over a date without rows, and leaves whatever an earlier run put there.
             if day not in filled:
-                small_table(self._spark, [], SEGMENTS_SCHEMA).write.mode("overwrite").parquet(self._partition(day))
+                self._empty.drop("snapshot_date").write.mode("overwrite").parquet(self._partition(day))
             success_marker(self._spark, self._partition(day)).touch()
 
     def read(self) -> DataFrame:
-        empty = small_table(self._spark, [], self._SCHEMA)
         paths = [self._partition(day) for day in self.dates()]
         if not paths:
-            return empty
-        reader = self._spark.read.schema(self._SCHEMA).option("basePath", self._table)
-        return reader.parquet(*paths).select(*empty.columns)
+            return self._empty
+        reader = self._spark.read.schema(self._empty.schema).option("basePath", self._table)
+        return reader.parquet(*paths).select(*self._empty.columns)
 
     def _partition(self, day: date) -> str:
         return f"{self._table}/snapshot_date={day.isoformat()}"

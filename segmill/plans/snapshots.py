@@ -22,7 +22,7 @@ from segmill.operators.scoring import Edges, quantile_edges_by, score_features_b
 from segmill.operators.segments import SEGMENT_COLUMNS
 from segmill.operators.totals import account_totals, merge_totals, merged_measures, named
 from segmill.plans.segmentation import ScoredAccounts, Segmentation, derive_standing, segment_from_totals
-from segmill.sources.schemas import prepare_accounts
+from segmill.sources.schemas import prepare_accounts, prepare_status_history
 from segmill.sources.scratch import materialize
 
 
@@ -31,8 +31,8 @@ class Snapshots(ScoredAccounts):
     """Scored standings at each of ``times``.
 
     Instead of account columns and totals, each row has its ``snapshot`` (an index into ``times``), its
-    ``snapshot_date``, and the id's ``period_TPN`` and ``period_TPV`` since the snapshot before. The first
-    period is one month long. An id that has a row in one snapshot has one in all later snapshots.
+    ``snapshot_date``, the ``status`` used, and the id's ``period_TPN`` and ``period_TPV`` since the snapshot
+    before. The first period is one month long. An id that has a row in one snapshot has one in all later ones.
     """
 
     times: tuple[datetime, ...]
@@ -55,15 +55,25 @@ def latest_month_opening(as_of: datetime) -> datetime:
 
 
 def take_snapshots(
-    accounts: DataFrame, transactions: DataFrame, times: Iterable[datetime], config: RFVConfig
+    accounts: DataFrame,
+    transactions: DataFrame,
+    times: Iterable[datetime],
+    config: RFVConfig,
+    status_history: DataFrame | None = None,
 ) -> Snapshots:
     """Segments the accounts at each time, with its own cohorts, features and edges.
 
-    The account table has no history, so every snapshot uses the present ``status``.
+    An account has the ``status`` of its latest entry in ``status_history`` by that time, even if that is null.
+    Without such an entry, it has its present one.
     """
     times = _in_order(times)
     ledger = prepare_ledger(transactions).where(F.col("tdate") <= instant(times[-1]))
-    return _snapshots(accounts, account_totals(ledger, config, by=[_period("tdate", times)]), times, config)
+    steps = account_totals(ledger, config, by=[_period("tdate", times)])
+    if status_history is not None:
+        entries = prepare_status_history(status_history).where(F.col("effective_at") <= instant(times[-1]))
+        latest = F.max(F.struct("effective_at", "entry_id", "status")).alias("entry")
+        steps = steps.unionByName(entries.groupBy("aid", _period("effective_at", times)).agg(latest), True)
+    return _snapshots(accounts, steps, times, config)
 
 
 def past_and_present(
@@ -89,7 +99,10 @@ def _snapshots(accounts: DataFrame, totals: DataFrame, times: tuple[datetime, ..
     steps = totals.unionByName(activations, allowMissingColumns=True)
     as_of = F.array(*map(instant, times))[F.col("snapshot")]
     ids = _accumulate(steps, len(times)).withColumn("snapshot_date", as_of.cast("date"))
-    kept = ["aid", "snapshot", "snapshot_date", "period_TPN", "period_TPV", *COHORT_RFV, *FEATURES]
+    if "entry" in ids.columns:
+        overruled = F.col("known") & F.col("entry").isNotNull()
+        ids = ids.withColumn("status", F.when(overruled, F.col("entry.status")).otherwise(F.col("status")))
+    kept = ["aid", "snapshot", "snapshot_date", "status", "period_TPN", "period_TPV", *COHORT_RFV, *FEATURES]
     standing = materialize(derive_standing(ids, as_of, config.exclusive).select(*kept))
     configs = {index: replace(config, as_of=time) for index, time in enumerate(times)}
     edges = quantile_edges_by(standing, "snapshot", configs)
@@ -107,7 +120,8 @@ def _period(column: str, times: Sequence[datetime]) -> Column:
 def _accumulate(steps: DataFrame, snapshots: int) -> DataFrame:
     """From rows of what happened to an id in a period, to rows of where it stands in each snapshot."""
     so_far = Window.partitionBy("aid").orderBy("period")
-    running = {**{name: F.max(name) for name in ("adate", "status", "known")}, **merged_measures()}
+    facts = [name for name in ("adate", "status", "known", "entry") if name in steps.columns]
+    running = {**{name: F.max(name) for name in facts}, **merged_measures()}
     period, snapshot = F.col("period"), F.col("snapshot")
     spans = steps.select(
         "aid",

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from segmill.plans import lookups, quality
+from segmill.plans import blocks, lookups, quality
 from segmill.queries import rules_sql as sql
-from segmill.queries.extract import COPIED_AT, USUAL_TYPES, segmentation_of
+from segmill.queries.extract import ANALYSIS, COPIED_AT, USUAL_TYPES, segmentation_of
 from segmill.sources.tables import Wallet
 
 
@@ -118,3 +118,32 @@ SELECT scheme, code,
     entries, (SELECT count(*) FROM segments WHERE {sql.CODE} = code) AS accounts
 FROM listed WHERE problem IS NOT NULL
 """
+
+
+def blocked_spell_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every period in which an account was blocked: what money still moved, and when the holder came back."""
+    wallet = Wallet(spark, folder)
+    return blocks.blocked_activity(wallet.table("account_status_history"), wallet.transactions, ANALYSIS)
+
+
+BLOCKED_SPELL_ACTIVITY_SQL = f"""
+WITH entries AS (
+    SELECT * FROM account_status_history WHERE effective_at <= {sql.COPIED_AT}
+    QUALIFY entry_id = max(entry_id) OVER (PARTITION BY aid, effective_at)),
+starts AS (
+    SELECT aid, effective_at AS blocked_at, reason FROM entries
+    QUALIFY NOT status AND (lag(status) OVER (PARTITION BY aid ORDER BY effective_at)) IS NOT false),
+booked AS (SELECT aid, tdate, abs(value) AS amount, ttype FROM wallet_transactions WHERE tdate <= {sql.COPIED_AT}),
+spells AS (
+    SELECT s.aid, blocked_at, min(effective_at) AS ended_at, s.reason
+    FROM starts s LEFT JOIN entries e ON e.aid = s.aid AND effective_at > blocked_at AND status IS NOT false
+    GROUP BY ALL)
+SELECT aid, blocked_at, ended_at, reason, count(*) FILTER (inside) AS TPN,
+    coalesce(sum(amount::DOUBLE) FILTER (inside), 0) AS TPV,
+    coalesce(sum(amount::DOUBLE) FILTER (inside AND {sql.IS_WITHDRAWAL}), 0) AS withdrawn,
+    min(tdate) FILTER (NOT inside) AS returned_at
+FROM (
+    SELECT s.*, tdate, amount, ttype, tdate < coalesce(ended_at, 'infinity') AS inside
+    FROM spells s LEFT JOIN booked b ON b.aid = s.aid AND tdate >= blocked_at)
+GROUP BY aid, blocked_at, ended_at, reason
+"""

@@ -99,6 +99,19 @@ def rfv_summary(spark: SparkSession, folder: str) -> DataFrame:
 RFV_SUMMARY_SQL = sql.CURRENT_RULES + sql.report("segments")
 
 
+def indexed_frames_segmentation(spark: SparkSession, folder: str) -> DataFrame:
+    """Segments pandas-on-Spark frames, and returns each segment row beside the totals of its group."""
+    wallet = Wallet(spark, folder)
+    model = RFVSegmenter(DAILY).fit(wallet.accounts.pandas_api(), wallet.transactions.pandas_api())
+    segments, report = model.transform()
+    return segments.to_spark().join(report.to_spark(), "group").select(*segments.columns, "customers", "TPN", "TPV")
+
+
+INDEXED_FRAMES_SEGMENTATION_SQL = f"""{sql.CURRENT_RULES}
+SELECT aid, r, f, v, rfv, "group", customers, TPN, TPV FROM segments JOIN ({sql.report("segments")}) USING ("group")
+"""
+
+
 def rfv_persist(spark: SparkSession, folder: str) -> DataFrame:
     """Publishes the day's six tables, and returns control totals read back from them."""
     model = model_of(spark, folder, DAILY)

@@ -31,6 +31,30 @@ SELECT as_of::DATE AS snapshot_date, aid, r, f, v, rfv, "group" FROM segments JO
 """
 
 
+def snapshot_with_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuilds and saves the twelve monthly segment tables with each account's status at the time."""
+    wallet = Wallet(spark, folder)
+    history = SnapshotHistory(spark, scratch_folder(spark), wallet.table("account_status_history"))
+    history.backfill(wallet.accounts, wallet.transactions, PAST_YEAR, ANALYSIS)
+    return history.read()
+
+
+_OWNERS_THEN = """(
+    SELECT as_of AS seen_at, a.aid, adate, CASE WHEN entry_id IS NULL THEN a.status ELSE h.status END AS status
+    FROM runs JOIN wallet_accounts a ON adate <= as_of
+    LEFT JOIN account_status_history h ON h.aid = a.aid AND effective_at <= as_of
+    QUALIFY row_number() OVER (PARTITION BY as_of, a.aid ORDER BY effective_at DESC, entry_id DESC) = 1)"""
+
+_RULES_THEN = sql.rules(
+    sql.MONTHLY_RUNS, accounts=_OWNERS_THEN, sees_account="seen_at = as_of", sees_transaction="tdate <= as_of"
+)
+
+SNAPSHOT_WITH_STATUS_HISTORY_SQL = f"""{_RULES_THEN}
+SELECT as_of::DATE AS snapshot_date, aid, r, f, v, rfv, "group", status
+FROM segments JOIN runs USING (run) LEFT JOIN owners USING (run, aid)
+"""
+
+
 def segment_migration_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """How accounts moved between segments from each month to the next."""
     return movement.migration_matrix(snapshots_of(spark, folder))

@@ -4,11 +4,12 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from segmill.learning import lookalikes
 from segmill.plans import campaigns
 from segmill.plans.segmentation import segment_in_hindsight
 from segmill.plans.snapshots import past_and_present
 from segmill.queries import rules_sql as sql
-from segmill.queries.extract import ANALYSIS, BACKTEST_CUT, COPIED_AT, PAST_YEAR, segmentation_of
+from segmill.queries.extract import ANALYSIS, BACKTEST_CUT, COPIED_AT, PAST_YEAR, USUAL_TYPES, segmentation_of
 from segmill.sources.scratch import scratch_folder
 from segmill.sources.tables import Wallet
 
@@ -80,3 +81,10 @@ FROM (
     FROM scored JOIN wallet_accounts USING (aid)
     JOIN (PIVOT fitted ON metric IN ('r', 'f', 'v') USING first(edges) AS edges GROUP BY run) USING (run))
 """
+
+
+def hero_lookalikes(spark: SparkSession, folder: str) -> DataFrame:
+    """For each hero, the ten other customers most alike in transaction mix and ticket size."""
+    wallet = Wallet(spark, folder)
+    profiles = lookalikes.behaviour_profiles(wallet.transactions, USUAL_TYPES)
+    return lookalikes.hero_lookalikes(segmentation_of(spark, folder), profiles, wallet.table("house_accounts"))

@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from segmill.plans import breakdowns, lookups, rhythm, signups
+from segmill.plans import breakdowns, lifecycle, lookups, rhythm, signups
 from segmill.queries import rules_sql as sql
 from segmill.queries.extract import ANALYSIS, COPIED_AT, model_of, segmentation_of
 from segmill.sources.tables import Wallet
@@ -171,3 +171,44 @@ SELECT aid, count(gap) AS gaps, median(gap) / 3.6e9 AS median_gap_hours, max(gap
     min(ago) / 3.6e9 AS silence_hours, min(ago) > 3 * median(gap) AS overdue
 FROM steps GROUP BY aid HAVING count(gap) >= 2
 """
+
+
+def monthly_volume_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's change in volume, by the accounts that were new, came back, stayed or lapsed."""
+    return lifecycle.volume_bridge(Wallet(spark, folder).transactions, COPIED_AT.date())
+
+
+_BEFORE_JULY = "FROM wallet_transactions WHERE aid IS NOT NULL AND tdate < DATE '2022-07-01'"
+
+MONTHLY_VOLUME_BRIDGE_SQL = f"""
+WITH present AS (
+    SELECT aid, date_trunc('month', tdate)::DATE AS month, coalesce(sum(abs(value)::DOUBLE), 0) AS volume
+    {_BEFORE_JULY} GROUP BY ALL),
+carried AS (SELECT aid, (month + INTERVAL 1 MONTH)::DATE AS month, volume AS earlier FROM present)
+SELECT month, CASE WHEN volume IS NULL THEN 'lapsed' WHEN earlier IS NOT NULL THEN 'retained'
+        WHEN month = opening THEN 'new' ELSE 'returned' END AS movement,
+    count(*) AS accounts, sum(greatest(coalesce(volume, 0) - coalesce(earlier, 0), 0)) AS gained,
+    sum(greatest(coalesce(earlier, 0) - coalesce(volume, 0), 0)) AS lost
+FROM (SELECT * FROM present FULL JOIN carried USING (aid, month))
+JOIN (SELECT aid, min(month) AS opening FROM present GROUP BY aid) USING (aid)
+WHERE month < DATE '2022-07-01' GROUP BY ALL
+"""
+
+
+def silence_return_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """How many silent accounts come back after each length of silence, counting those still silent."""
+    return lifecycle.return_curves(Wallet(spark, folder).transactions, COPIED_AT.date())
+
+
+SILENCE_RETURN_CURVES_SQL = f"""
+WITH silences AS (
+    SELECT CASE WHEN count(*) OVER own = 1 THEN 'first' WHEN count(*) OVER own <= 9 THEN 'early'
+        ELSE 'established' END AS stage,
+        coalesce(lead(day) OVER own, DATE '2022-06-30') - day AS days, lead(day) OVER own AS back
+    FROM (SELECT DISTINCT aid, tdate::DATE AS day {_BEFORE_JULY}) WINDOW own AS (PARTITION BY aid ORDER BY day)),
+lengths AS (
+    SELECT stage, days, at_risk, count(back) AS returned
+    FROM (SELECT *, count(*) OVER (PARTITION BY stage ORDER BY days DESC) AS at_risk FROM silences) GROUP BY ALL)
+SELECT *, product(1 - returned / at_risk) OVER (PARTITION BY stage ORDER BY days) AS still_silent
+FROM lengths WHERE returned > 0
+"""

@@ -116,7 +116,8 @@ _IN_HINDSIGHT = {"sees_account": "adate <= as_of", "sees_transaction": "tdate <=
 BACKTEST_RULES = rules(run(as_of=BACKTEST_CUT), **_IN_HINDSIGHT)
 
 # One run per monthly snapshot, numbered 0 to 11.
-SNAPSHOT_RULES = rules(run("i", f"{COPIED_AT} - to_months(11 - i::INT)") + " FROM range(12) t(i)", **_IN_HINDSIGHT)
+MONTHLY_RUNS = run("i", f"{COPIED_AT} - to_months(11 - i::INT)") + " FROM range(12) t(i)"
+SNAPSHOT_RULES = rules(MONTHLY_RUNS, **_IN_HINDSIGHT)
 
 # To follow ``rules``: each feature value as a row of ``stacked``, and each run's inner edges in ``fitted``.
 EDGES = """

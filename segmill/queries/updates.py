@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from segmill.functions.times import instant
 from segmill.plans import incremental
+from segmill.plans.closing import DaySources, close_day
 from segmill.plans.segmentation import account_standing, features_of, segment_accounts
 from segmill.queries import rules_sql as sql
 from segmill.queries.extract import ANALYSIS, COPIED_AT, FEED_ENDS_AT, segmentation_of
+from segmill.sources.catalog import scratch_database
 from segmill.sources.exports import ExportLoader
 from segmill.sources.scratch import materialize, scratch_folder
 from segmill.sources.tables import Wallet
@@ -78,3 +80,9 @@ FROM ({sql.CURRENT_RULES} SELECT * FROM first_segments) a
 FULL JOIN ({AFTER_FEED_RULES} SELECT * FROM first_segments) b USING (aid)
 WHERE (a.r, a.f, a.v, a.rfv) IS DISTINCT FROM (b.r, b.f, b.v, b.rfv)
 """
+
+
+def all_sources_daily_close(spark: SparkSession, folder: str) -> DataFrame:
+    """Closes the day from ledger, feed and exports, and returns what became of each source's rows."""
+    with scratch_database(spark) as database:
+        return close_day(DaySources.of(Wallet(spark, folder)), database, AFTER_FEED)

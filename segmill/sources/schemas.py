@@ -26,6 +26,12 @@ _ACCOUNT_COLUMNS = {
     "adate": ("timestamp_ntz", "timestamp", "date"),
     "status": ("boolean",),
 }
+_HISTORY_COLUMNS = {
+    "entry_id": ("int", "bigint"),
+    "aid": ("int", "bigint"),
+    "effective_at": ("timestamp_ntz", "timestamp"),
+    "status": ("boolean",),
+}
 
 
 class SchemaError(ValueError):
@@ -72,3 +78,11 @@ def prepare_accounts(accounts: DataFrame) -> DataFrame:
     return accounts.where(F.col("aid").isNotNull()).select(
         F.col("aid").cast("long"), utc_column(accounts, "adate").alias("adate"), "status"
     )
+
+
+def prepare_status_history(history: DataFrame) -> DataFrame:
+    """The entries that name an account. Of those with one ``effective_at``, the highest ``entry_id`` is right."""
+    if faults := _faults(history, _HISTORY_COLUMNS):
+        raise SchemaError("status history", faults)
+    standard = {"aid": F.col("aid").cast("long"), "effective_at": utc_column(history, "effective_at")}
+    return history.where(F.col("aid").isNotNull()).withColumns(standard)

@@ -27,6 +27,7 @@ SCHEMAS = {
     "transaction_feed": {"message_id": ID, "posted_at": TIME, **TRANSACTION},
     "account_changes": {"change_id": ID, "changed_at": TIME, "op": TEXT, **ACCOUNT},
     "transaction_exports": {"line_id": ID, "file_name": TEXT, "line": TEXT},
+    "account_status_history": {"entry_id": ID, "aid": ID, "effective_at": TIME, "status": pa.bool_(), "reason": TEXT},
     "customer": {"c_custkey": ID},
     "orders": {"o_custkey": ID, "o_orderdate": TIME, "o_totalprice": pa.float64(), "o_orderpriority": TEXT},
     "events": {"user_id": ID, "ts": TIME, "value": pa.float64(), "event_type": TEXT},
@@ -85,6 +86,7 @@ def write_odd_wallet(folder: Path, seed: int = 0) -> Path:
             "customer": [(aid,) for aid in range(1, 60)],
             "orders": _purchases(dice, datetime(2001, 8, 2, 12), DAY, 200, buyers=70),
             "events": _purchases(dice, datetime(2024, 1, 31), timedelta(minutes=20), 900, buyers=30),
+            "account_status_history": _status_history(dice),
         },
     )
 
@@ -152,6 +154,14 @@ def _changes(dice: random.Random) -> list[tuple]:
     return _redelivered(dice, rows)
 
 
+def _status_history(dice: random.Random) -> list[tuple]:
+    owners, reasons = [*IDS, 300, *[MERCHANT] * 60], ["review", "fraud check", "", None]
+    return [
+        (n, dice.choice(owners), _time(dice), dice.choice([True, True, False, False, None]), dice.choice(reasons))
+        for n in range(700)
+    ]
+
+
 def _segment_maps(dice: random.Random) -> list[tuple]:
     codes = [0, 1, 2, *(int(f"{r}{f}{v}{r + f + v}") for r, f, v in product(range(1, 5), repeat=3))]
     labels = {

@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from segmill.functions.times import instant
-from segmill.learning import alive, clusters, outliers, outlook, tiers
+from segmill.learning import alive, clusters, lookalikes, outliers, outlook, tiers
 from segmill.operators.segments import scheme_lookup
-from segmill.queries import models
+from segmill.queries import marketing, models
 from segmill.queries import rules_sql as sql
 from segmill.queries.extract import BACKTEST_CUT, USUAL_TYPES
 from segmill.sources.scratch import small_table
@@ -248,3 +248,27 @@ def test_the_merchant_and_house_accounts_missing_from_the_list_rank_as_unusual(s
         assert (result["rank"][is_hidden & (result.TPN >= 50)] <= 0.01 * len(result)).all()
         areas.append(auc(result.score, is_hidden))
     assert np.mean(areas) > 0.95
+
+
+def test_lookalikes_are_nearly_all_among_the_true_nearest(spark, sample_wallet):
+    shares = ", ".join(f"count(*) FILTER (ttype = '{ttype}') / count(*)" for ttype in USUAL_TYPES)
+    accounts = duckdb_over(sample_wallet).sql(
+        f"""{sql.CURRENT_RULES} SELECT aid, rfv = 12 AS hero, [{shares}, log10(1 + avg(amount))] AS profile
+        FROM scored JOIN ledger USING (aid) ANTI JOIN house_accounts USING (aid) GROUP BY aid, rfv"""
+    )
+    accounts = accounts.df().set_index("aid")
+    others = accounts[~accounts.hero]
+    found = marketing.hero_lookalikes(spark, sample_wallet).toPandas().sort_values("place")
+    assert found.groupby("hero_aid").aid.nunique().to_dict() == dict.fromkeys(accounts.index[accounts.hero], 10)
+    close = 0
+    for hero, own in found.groupby("hero_aid"):
+        distances = pd.Series(np.linalg.norm(np.stack(others.profile) - accounts.profile[hero], axis=1), others.index)
+        assert own.distance.is_monotonic_increasing and np.allclose(own.distance, distances[own.aid])
+        close += (own.distance <= distances.nsmallest(10).max() + 1e-6).sum()
+    assert close >= 0.95 * len(found)
+
+
+def test_identical_profiles_are_split_over_tasks_and_tie_by_id(spark):
+    profiles = spark.range(60).selectExpr("id AS aid", "array(1d, 0d) AS profile")
+    found = lookalikes.nearest_profiles(profiles.where("aid < 20"), profiles.where("aid >= 20"), 2, rows_per_task=3)
+    assert rows_of(found) == [(aid, place, 19 + place, 0) for aid in range(20) for place in (1, 2)]

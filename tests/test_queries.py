@@ -21,6 +21,7 @@ MAIN_RESULTS = ["rfv_features", "rfv_quantile_edges", "rfv_segments", "rfv_summa
 
 # These choose between a broadcast and a salted join, or pass values between slices of sorted rows.
 SIZE_DEPENDENT = [
+    "blocked_spell_activity",
     "label_transactions",
     "raw_accounts_rfv_segments",
     "rfv_account_profiles",

@@ -9,9 +9,11 @@ import pytest
 from segmill import RFVConfig
 from segmill.operators.scoring import Bins, score_features_by
 from segmill.plans import breakdowns, campaigns, forecast, lookups, movement, quality, rescoring, signups, what_if
+from segmill.plans.blocks import blocked_activity
+from segmill.plans.lifecycle import return_curves, volume_bridge
 from segmill.plans.rhythm import transaction_gaps
 from segmill.plans.segmentation import segment_accounts
-from segmill.plans.snapshots import Snapshots
+from segmill.plans.snapshots import Snapshots, take_snapshots
 from segmill.sources.mapped import LedgerMapping
 from segmill.sources.scratch import small_table
 from tests.compare import assert_rows
@@ -19,7 +21,8 @@ from tests.tables import AS_OF, accounts_table, ago, transactions_table
 
 CONFIG = RFVConfig(as_of=AS_OF, on_tied_edges="keep")
 HERO, MEDIAN, IDLE = "Hero!", "sleepy, median", "sleepy, unengaged"
-MARCH, MAY, JUNE, JULY = (date(2022, month, 1) for month in (3, 5, 6, 7))
+MARCH, APRIL, MAY, JUNE, JULY = (date(2022, month, 1) for month in range(3, 8))
+HISTORY_SCHEMA = "entry_id long, aid long, effective_at timestamp_ntz, status boolean, reason string"
 
 # Account n paid 100 by card on n consecutive days, so after 100 days of tenure its rates are n / 100 and n.
 # The edges are 8.2, 20 and 30 days, and 2, 3 and 4.2 per day. Account 6 is blocked, and 7 never paid.
@@ -210,3 +213,37 @@ def test_an_event_log_has_no_bonus_hunters(spark):
     events = transactions_table(spark, [(1, ago(3), 5.0, "pixOut"), (2, ago(2), 50.0, "a"), (3, ago(1), 90.0, "a")])
     scores = rescoring.score_event_log(events, LedgerMapping(*events.columns), CONFIG)
     assert_rows(scores.select("aid", "r", "f", "v", "tied"), [(1, 1, 1, 1, ""), (2, 3, 2, 2, ""), (3, 4, 4, 4, "")])
+
+
+def test_the_volume_bridge(spark):
+    rows = [(1, ago(100), 10.0), (1, ago(40), -4.0), (1, ago(5), 9.0), (2, ago(45), 7.0), (2, AS_OF, 99.0)]
+    assert_rows(
+        volume_bridge(transactions_table(spark, [(*row, "card") for row in rows]), JULY),
+        [
+            *((MARCH, "new", 1, 10, 0), (APRIL, "lapsed", 1, 0, 10), (MAY, "new", 1, 7, 0), (MAY, "returned", 1, 4, 0)),
+            *((JUNE, "lapsed", 1, 0, 7), (JUNE, "retained", 1, 5, 0)),
+        ],
+    )
+
+
+def test_open_silences_are_at_risk_for_as_long_as_they_have_lasted(spark):
+    days = {1: (30, 30, 28), 2: (30, 25), 3: (4,), 4: (30,)}
+    rows = transactions_table(spark, [(aid, ago(day), 1.0, "card") for aid, own in days.items() for day in own])
+    assert_rows(return_curves(rows, JULY), [("first", 2, 4, 1, 3 / 4), ("first", 5, 2, 1, 3 / 8)])
+
+
+def test_a_blocked_period_includes_its_start_but_not_its_end(spark, ledger):
+    entries = [(ago(4), True, "slip"), (ago(4), False, "fraud"), (ago(3), False, "again"), (ago(2), None, "review")]
+    entries += [(ago(0.5), False, "open"), (ago(-1), True, "not yet")]
+    history = small_table(spark, [(n, 5, *entry) for n, entry in enumerate(entries)], HISTORY_SCHEMA)
+    assert_rows(
+        blocked_activity(history, ledger, replace(CONFIG, withdrawal_types=("card",))),
+        [(5, ago(4), ago(2), "fraud", 2, 200, 200, ago(2)), (5, ago(0.5), None, "open", 0, 0, 0, None)],
+    )
+
+
+def test_snapshots_follow_the_status_of_their_time(spark, accounts, ledger):
+    entries = [(1, 5, ago(20), False, ""), (2, 5, ago(10), None, ""), (3, 99, ago(20), False, "")]
+    history = small_table(spark, entries, HISTORY_SCHEMA)
+    members = take_snapshots(accounts, ledger, [ago(21), ago(20), ago(10)], CONFIG, history).members()
+    assert_rows(members.where("aid IN (5, 99)").select("snapshot", "group"), [(0, "hibernated"), (1, "stucked")])
