@@ -18,6 +18,7 @@ from segmill.queries.extract import BACKTEST_CUT, USUAL_TYPES
 from segmill.sources.scratch import small_table
 from segmill.sources.tables import Wallet
 from tests.compare import duckdb_over, rows_of
+from tests.tables import accounts_table, ago, transactions_table
 
 FEATURES_SCHEMA = "aid bigint, recency bigint, mfrequency double, mvalue double"
 AROUND_THE_CUT = f"""
@@ -237,6 +238,14 @@ def test_every_transacting_id_gets_an_outlier_score_and_rank(spark, odd_wallet):
     assert result["rank"].tolist() == result.score.rank(method="min", ascending=False).tolist()
 
 
+def test_rare_and_missing_types_are_a_trait_of_their_own(spark):
+    usual = [(aid, ago(day), 9.0, "card" if day < aid % 5 + 8 else "bill") for aid in range(40) for day in range(20)]
+    odd = [(99, ago(day), 9.0, ("card", "bill", "Card", None)[day % 4]) for day in range(20)]
+    nobody = accounts_table(spark, [])
+    result = outliers.unusual_accounts(nobody, transactions_table(spark, usual + odd), nobody, ["card", "bill"])
+    assert result.where("aid = 99").first().oddest_trait == "other_type_share"
+
+
 def test_the_merchant_and_house_accounts_missing_from_the_list_rank_as_unusual(spark, sample_wallet):
     wallet, areas = Wallet(spark, sample_wallet), []
     house = rows_of(wallet.table("house_accounts"), "aid")
