@@ -23,6 +23,7 @@ from segmill.plans.history import SnapshotHistory
 from segmill.plans.snapshots import latest_month_opening, monthly_times
 from segmill.queries.index import all_queries
 from segmill.session import build_session
+from segmill.sources.archive import ArchiveError, archive_dated_tables
 from segmill.sources.catalog import DEFAULT_DATABASE, ensure_database
 from segmill.sources.exports import ExportLoader
 from segmill.sources.raw_accounts import STANDARD_LAYOUT, RawAccountLayout, load_accounts
@@ -75,6 +76,12 @@ def close(spark: SparkSession, args: argparse.Namespace) -> None:
     outcomes.orderBy("source", "outcome").show(100, truncate=False)
 
 
+def archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move dated tables past their retention into history tables."""
+    archived = archive_dated_tables(spark, args.database, _config(args).as_of.date(), args.retention_days)
+    print(f"archived {len(archived)} tables")
+
+
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Save the snapshots, at noon on each month's first day up to --as-of, that the history still lacks."""
     config = _config(args, on_tied_edges="keep")
@@ -148,6 +155,10 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("tables", help="folder of <table>.parquet")
     options.add_argument("--database", default=DEFAULT_DATABASE)
 
+    options = add(archive, _settings_options())
+    options.add_argument("--database", default=DEFAULT_DATABASE)
+    options.add_argument("--retention-days", type=int, required=True)
+
     options = add(backfill, _input_options())
     options.add_argument("--folder", required=True, help="where the history is kept")
     options.add_argument("--months", type=int, default=12)
@@ -179,7 +190,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (SettingsError, SchemaError, TiedEdgesError, ReconciliationError) as refusal:
+    except (SettingsError, SchemaError, TiedEdgesError, ReconciliationError, ArchiveError) as refusal:
         print(refusal, file=sys.stderr)
         return 1
     return 0

@@ -1,5 +1,6 @@
 """The daily segmentation: features, edges, segments, the report and the published tables."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import timedelta
 from functools import reduce
@@ -14,23 +15,27 @@ from segmill.operators.summary import order_segments
 from segmill.plans.segmentation import account_features, segment_accounts
 from segmill.queries import rules_sql as sql
 from segmill.queries.extract import ANALYSIS, COPIED_AT, DAILY, model_of, segmentation_of
-from segmill.sources import catalog
+from segmill.sources import archive, catalog
 from segmill.sources.raw_accounts import load_accounts
 from segmill.sources.scratch import materialize
 from segmill.sources.tables import Wallet
 
 
-def table_inventory(spark: SparkSession, database: str) -> DataFrame:
-    """Control totals of a published database: per table and group, its rows and their sum of rfv or TPN."""
+def table_inventory(spark: SparkSession, database: str, by: Sequence[str] = ("group",)) -> DataFrame:
+    """Control totals of a published database: per table and group, its rows and their sum of rfv or TPN.
 
-    def totals(name: str) -> DataFrame:
+    They can also be split ``by`` the ``snapshot_date`` in a table's name or rows.
+    """
+
+    def measured(name: str) -> DataFrame:
         table = spark.table(f"{database}.{name}")
+        if "snapshot_date" not in table.columns:
+            table = table.withColumn("snapshot_date", F.lit(archive.table_date(name, r"\w+")).cast("date"))
         measure = "TPN" if name.startswith(catalog.SUMMARY_TABLE) else "rfv"
-        return table.select(F.lit(name).alias("table_name"), "group", F.col(measure).alias("measure"))
+        return table.select(F.lit(name).alias("table_name"), *by, F.col(measure).alias("measure"))
 
-    tables = spark.sql("SHOW TABLES IN IDENTIFIER(:database)", args={"database": database}).collect()
-    rows = reduce(DataFrame.union, (totals(table.tableName) for table in tables if not table.isTemporary))
-    return rows.groupBy("table_name", "group").agg(F.count("*").alias("row_count"), F.sum("measure").alias("total"))
+    rows = reduce(DataFrame.union, map(measured, catalog.table_names(spark, database)))
+    return rows.groupBy("table_name", *by).agg(F.count("*").alias("row_count"), F.sum("measure").alias("total"))
 
 
 def _inventory_sql(run: str, suffix: str) -> str:
@@ -144,6 +149,28 @@ RFV_PERSIST_RESTART_SQL = sql.rules(
 )
 
 
+def dated_tables_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishes three days, archives those over a week old, and returns control totals of the remaining tables."""
+    with catalog.scratch_database(spark) as database:
+        for days in (0, 1, 8):
+            model_of(spark, folder, replace(ANALYSIS, as_of=COPIED_AT + timedelta(days=days))).persist(database)
+        archive.archive_dated_tables(spark, database, COPIED_AT.date() + timedelta(days=9), retention_days=7)
+        return materialize(table_inventory(spark, database, by=("snapshot_date", "group")))
+
+
+DATED_TABLES_ARCHIVE_SQL = sql.rules(
+    *(sql.run(f"'{day}'", f"TIMESTAMP '2022-07-{day} 12:00:00'") for day in ("01", "02", "09"))
+) + " UNION ALL ".join(
+    f"SELECT table_name, {shown}::DATE AS snapshot_date, * EXCLUDE (table_name) FROM ({_inventory_sql(day, suffix)})"
+    for day, suffix, shown in (
+        ("01", "_history", "'2022-07-01'"),
+        ("02", "_history", "'2022-07-02'"),
+        ("09", "_2022_07_09", "'2022-07-09'"),
+        ("09", "", "NULL"),
+    )
+)
+
+
 def load_raw_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """The operational table's active and blocked accounts, without house accounts and those too new."""
     wallet = Wallet(spark, folder)

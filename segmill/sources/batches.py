@@ -105,15 +105,17 @@ class BatchTable:
         while last % (size * self._merge_every) == 0:
             size *= self._merge_every
         if not any(last in run for run in self._merged_runs()):
-            self._write(self._read_after(last - size), self._run_path(range(last - size + 1, last + 1)))
+            rows = self._read_after(last - size).where(F.col("batch") <= last)
+            self._write(rows, self._run_path(range(last - size + 1, last + 1)))
 
     def _merged_runs(self) -> list[range]:
         """The finished runs that are not part of a longer one."""
         bounds = (map(int, name.split("to")) for name in partition_values(self.spark, self._merged, "run"))
         runs: list[range] = []
         for run in sorted((range(first, last + 1) for first, last in bounds), key=len, reverse=True):
-            if not any(run.start in longer for longer in runs):
-                runs += [run] * success_marker(self.spark, self._run_path(run)).exists()
+            superseded = any(run.start in longer for longer in runs)
+            if not superseded and success_marker(self.spark, self._run_path(run)).exists():
+                runs.append(run)
         return runs
 
     def _run_path(self, run: range) -> str:

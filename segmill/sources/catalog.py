@@ -41,6 +41,16 @@ def scratch_database(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP DATABASE {database} CASCADE")
 
 
+def database_folder(spark: SparkSession, database: str) -> str:
+    facts = spark.sql("DESCRIBE DATABASE IDENTIFIER(:database)", args={"database": database})
+    return unquote(dict(facts.collect())["Location"])
+
+
+def table_names(spark: SparkSession, database: str) -> list[str]:
+    tables = spark.sql("SHOW TABLES IN IDENTIFIER(:database)", args={"database": database}).collect()
+    return [table.tableName for table in tables if not table.isTemporary]
+
+
 def dated_name(name: str, as_of: date) -> str:
     return f"{name}_{as_of:%Y_%m_%d}"
 
@@ -53,9 +63,8 @@ def write_table(rows: DataFrame, name: str, database: str = DEFAULT_DATABASE) ->
     """
     spark = rows.sparkSession
     ensure_database(spark, database)
-    facts = spark.sql("DESCRIBE DATABASE IDENTIFIER(:database)", args={"database": database})
-    location = unquote(dict(facts.collect())["Location"])
-    rows.write.mode("overwrite").option("path", f"{location}/{name}").saveAsTable(f"{database}.{name}")
+    folder = f"{database_folder(spark, database)}/{name}"
+    rows.write.mode("overwrite").option("path", folder).saveAsTable(f"{database}.{name}")
     return spark.table(f"{database}.{name}")
 
 

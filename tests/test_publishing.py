@@ -14,7 +14,7 @@ from segmill.plans.history import SnapshotHistory
 from segmill.plans.incremental import SegmentTable
 from segmill.queries import daily, ledger_steps, live, reports, segment_steps
 from segmill.queries.extract import USUAL_TYPES
-from segmill.sources import catalog
+from segmill.sources import archive, catalog
 from segmill.sources.exports import ExportLoader
 from segmill.sources.raw_accounts import RawAccountLayout, load_accounts
 from segmill.sources.scratch import small_table
@@ -65,6 +65,25 @@ def test_files_that_the_catalog_does_not_know_are_replaced(spark, database, tmp_
     assert spark.read.parquet(str(location / "rfv")).count() == 1
 
 
+def test_a_stopped_archive_run_loses_no_row_and_no_share_column(spark, database):
+    for day in (1, 2, 3):
+        report = spark.range(1).selectExpr(f"{day} AS TPN", f"0.5d AS `type.{day}TPVshare`")
+        catalog.write_snapshot(report, "rfv_group_summary", date(2022, 7, day), database)
+    catalog.write_table(spark.range(1), "rfv_2022_13_01", database)
+    arguments = ["archive", "--database", database, "--as-of", "2022-07-10", "--retention-days"]
+    assert main([*arguments, "8"]) == 0
+    with stops_at(archive, "_control_totals", 1):
+        main([*arguments, "7"])
+    for _ in range(2):
+        assert main([*arguments, "7"]) == 0
+        left = {"rfv_2022_13_01", "rfv_group_summary_2022_07_03", "rfv_group_summary_history"}
+        assert set(catalog.table_names(spark, database)) == left
+        archived = rows_of(spark.table(f"{database}.rfv_group_summary_history"))
+        assert archived == [(1, 0.5, None, date(2022, 7, 1)), (2, None, 0.5, date(2022, 7, 2))]
+    spark.range(1).write.saveAsTable(f"{database}.rfv_2020_01_01")
+    assert main([*arguments, "7"]) == 1 and spark.table(f"{database}.rfv_2020_01_01").count() == 1
+
+
 def test_the_daily_command_publishes_operational_accounts_under_a_lookup(spark, odd_wallet, database, tmp_path):
     wallet, settings = Wallet(spark, odd_wallet), tmp_path / "settings.json"
     settings.write_text(json.dumps({"types": USUAL_TYPES}))
