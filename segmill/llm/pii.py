@@ -34,13 +34,13 @@ class PiiModel:
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, precision: float = 0.98, max_candidates: int = MAX_TRAINING_CANDIDATES
+        cls, examples: DataFrame, false_alarm_cost: float = 2.0, max_candidates: int = MAX_TRAINING_CANDIDATES
     ) -> "PiiModel":
         """Learns from at most ``max_candidates`` candidates in texts with known ``spans`` (``start``, ``end``).
 
         Candidates that cover only part of a span are no example either way. Two thirds of the others grow the
-        trees. The rest calibrate them and set each kind's threshold: the lowest probability, from one half up,
-        at which that kind's redactions reach the ``precision``.
+        trees. The rest calibrate them and set each kind's threshold: the probability, from one half up, at which
+        its errors cost least, if a missed span costs 1.
         """
         found = examples.select("text", "spans", F.inline(candidates(or_empty("text")))).where(~F.col("certain"))
         start, end = F.col("start"), F.col("end")
@@ -58,7 +58,7 @@ class PiiModel:
         margins, kinds, labels = trees.margins(features[spare]), kinds[spare], labels[spare]
         calibration = Calibration.fit(margins, labels, ridge=1.0)
         chances = calibration(margins)
-        thresholds = {kind: _threshold(chances[kinds == kind], labels[kinds == kind], precision) for kind in KINDS}
+        thresholds = {own: _threshold(chances[kinds == own], labels[kinds == own], false_alarm_cost) for own in KINDS}
         return cls(trees, calibration, thresholds)
 
     def spans(self, text: Column | str = "text") -> Column:
@@ -126,7 +126,8 @@ def _sorted_by(values: Column, key: Callable[[Column], Column]) -> Column:
     return F.sort_array(keyed)["value"]
 
 
-def _threshold(chances: np.ndarray, labels: np.ndarray, precision: float) -> float:
+def _threshold(chances: np.ndarray, labels: np.ndarray, false_alarm_cost: float) -> float:
     levels = np.arange(50, 100) / 100
-    reached = (level for level in levels if labels[chances >= level].sum() >= precision * (chances >= level).sum())
-    return float(next(reached, 1.0))
+    flagged = chances >= levels[:, None]
+    costs = false_alarm_cost * (flagged & ~labels).sum(axis=1) + (~flagged & labels).sum(axis=1)
+    return float(levels[costs.argmin()])
