@@ -14,7 +14,7 @@ from segmill.functions.amounts import is_true, or_zero
 from segmill.functions.scores import SCORES
 from segmill.functions.times import utc_column
 from segmill.operators.joins import may_match
-from segmill.operators.ledger import LEDGER_COLUMNS, absolute_amounts, owned_rows, prepare_ledger
+from segmill.operators.ledger import LEDGER_COLUMNS, absolute_amounts, count_copies, owned_rows, prepare_ledger
 from segmill.operators.segments import SEGMENT_COLUMNS
 from segmill.operators.totals import (
     ADDITIVE_TOTALS,
@@ -96,7 +96,8 @@ class LedgerState:
 
     def _recounted(self, months: DataFrame) -> DataFrame:
         nearby = self._rows.read().where(covering(months, "month") & covering(months, "aid"))
-        totals = account_totals(may_match(nearby, months, _MONTH_KEY), self._config, by=[_month()])
+        copies = count_copies(may_match(nearby, months, _MONTH_KEY).select(*LEDGER_COLUMNS, "month"))
+        totals = copies.groupBy(*_MONTH_KEY).agg(*named(total_measures(self._config)))
         return totals.join(months, _MONTH_KEY, "left_semi")
 
     def _effects(self, pending: range) -> DataFrame:
@@ -124,11 +125,14 @@ class LedgerState:
 
         latest, volume = F.col("max_tdate"), F.col("sum_value")
         latest_gone = (before["max_tdate"] == latest) & ~is_true(after["max_tdate"] >= latest)
+        # If the groups hold all of the month's scoring rows, what becomes of them is the whole result.
+        replaced = is_true(before["frequency"] == F.col("frequency"))
+        summed = F.when(F.coalesce(volume, after["sum_value"]).isNotNull(), adjusted("sum_value"))
         totals = {
             **{name: adjusted(name) for name in ADDITIVE_TOTALS},
-            "sum_value": F.when(F.coalesce(volume, after["sum_value"]).isNotNull(), adjusted("sum_value")),
-            "max_tdate": F.greatest(latest, after["max_tdate"]),
-            "unsure": is_true(latest_gone | (before["sum_value"] * 2 >= volume)),
+            "sum_value": F.when(replaced, after["sum_value"]).otherwise(summed),
+            "max_tdate": F.greatest(F.when(~replaced, latest), after["max_tdate"]),
+            "unsure": ~replaced & is_true(latest_gone | (before["sum_value"] * 2 >= volume)),
         }
         touched = self._totals.read(only=self._rows.read(pending).select("aid").distinct())
         saved = touched.select("aid", F.inline("months"))

@@ -4,6 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _LISTED_VALUES = 1000
+# Parquet checks pages against each value of a list this short, but only against the range of a longer one.
+_SHORT_LIST = 10
+_SHORT_LISTS = 20
 
 
 def covering(wanted: DataFrame, *columns: str) -> Column:
@@ -20,9 +23,15 @@ def covering(wanted: DataFrame, *columns: str) -> Column:
     if not few:
         return F.lit(False)
     if len(few) <= _LISTED_VALUES:
-        tests = (f"`{name}` IN ({', '.join(sorted({literal(name, row[name]) for row in few}))})" for name in columns)
+        tests = (_one_of(name, sorted({literal(name, row[name]) for row in few})) for name in columns)
     else:
         bounds = values.agg(*(F.array(F.min(name), F.max(name)).cast("array<string>") for name in columns)).first()
         ranges = ((name, literal(name, low), literal(name, high)) for name, (low, high) in zip(columns, bounds))
         tests = (f"`{name}` BETWEEN {low} AND {high}" for name, low, high in ranges)
     return F.expr(" AND ".join(tests))
+
+
+def _one_of(name: str, literals: list[str]) -> str:
+    size = _SHORT_LIST if len(literals) <= _SHORT_LIST * _SHORT_LISTS else len(literals)
+    lists = (", ".join(literals[start : start + size]) for start in range(0, len(literals), size))
+    return "(" + " OR ".join(f"`{name}` IN ({values})" for values in lists) + ")"
