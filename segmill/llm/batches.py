@@ -61,6 +61,14 @@ def text_slices(texts: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> I
     bounds = [0, *(np.flatnonzero(np.diff(before // size)) + 1).tolist(), len(texts)]
     for start, end in zip(bounds, bounds[1:]):
         yield texts[start:end].fill_null("")
+    if len(bounds) > 2:
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hands freed memory back to the system. Python workers outlive their tasks, and would otherwise keep it."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def text_function(of_slice: Callable[[pa.Array], pa.Array], kind: str) -> Callable[[Column | str], Column]:

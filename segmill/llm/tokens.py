@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from segmill.llm.batches import Ragged, count_up, offsets_of, text_slices
+from segmill.llm.batches import Ragged, count_up, offsets_of, release_memory, text_slices
 
-_SLICE_BYTES = 8 * 2**20
+_SLICE_BYTES = 4 * 2**20
 _REMEMBERED_WORDS = 2**20
 _ID_LISTS = pa.large_list(pa.uint32())
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
@@ -37,6 +37,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
             for texts in text_slices(batch["text"], _SLICE_BYTES):
                 yield _pieces(batch["doc_id"].slice(done, len(texts)), encoder.encode(texts), max_length, end_id)
                 done += len(texts)
+                release_memory()
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
