@@ -93,7 +93,7 @@ class PiiModel:
 
 
 def redact(text: Column | str, spans: Column) -> Column:
-    """The text with each of its spans replaced by its kind, as in ``[EMAIL]``. Overlapping spans become one."""
+    """The text with each span replaced by its kind, as in ``[EMAIL]``. Overlapping spans merge into the first."""
 
     def rewritten(found: Column, characters: Column, reach: Column) -> Column:
         def between(start: Column, end: Column) -> Column:

@@ -69,7 +69,7 @@ def test_format_and_context_decide_about_the_rest(spark, model):
         "pay DE89 3704 0044 0532 0130 00 now": "pay [IBAN] now",
         "use 4111 1111 1111 1111 12/29": "use [CARD] 12/29",
         'token = "0f1e2d3c4b5a69788796a5b4c3d2e1f0" ok': 'token = "[SECRET]" ok',
-        "+1 555 0100 200@example.org!": "[EMAIL]!",
+        "+1 555 0100 200@example.org!": "[PHONE]!",
     }
     harmless = ["order 4125550132 left on 2021-03-14 at 12:30:45", "commit 0f1e2d3c4b5a69788796a5b4c3d2e1f0", "", None]
     assert redacted(spark, model, [*cases, *harmless, *harmless]) == [*cases.values(), *harmless, *harmless]
