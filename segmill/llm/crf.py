@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from segmill.llm.batches import count_up, offsets_of
+from segmill.llm.batches import count_up
 from segmill.llm.fitting import minimise, sigmoid
 
 
@@ -18,8 +18,6 @@ class Chains:
         self.is_first = places == 0
         self.is_last = places == sizes[self.owners] - 1
         self.followers = np.flatnonzero(~self.is_first)
-        # All second items, all third items, and so on: one step of the recursion serves every chain.
-        self.steps = np.split(np.argsort(places, kind="stable"), offsets_of(np.bincount(places))[1:-1])[1:]
 
     def totals(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.owners, values, minlength=len(self.sizes))
@@ -64,12 +62,32 @@ class ChainCRF:
 
     def _forward_backward(self, scores: np.ndarray, chains: Chains) -> tuple[np.ndarray, np.ndarray]:
         """The log-odds of label 1 that come from the items up to each one, and from those after it."""
-        (stay_0, rise), (fall, stay_1) = self.transitions
-        forward, backward = scores.copy(), np.zeros(len(scores))
-        for items in chains.steps:
-            odds = forward[items - 1]
-            forward[items] += np.logaddexp(rise, odds + stay_1) - np.logaddexp(stay_0, odds + fall)
-        for items in reversed(chains.steps):
-            odds = scores[items] + backward[items]
-            backward[items - 1] = np.logaddexp(fall, odds + stay_1) - np.logaddexp(stay_0, odds + rise)
-        return forward, backward
+        forward = _sweep(scores, self.transitions, chains.sizes)
+        backward = _sweep(scores[::-1], self.transitions.T, chains.sizes[::-1])[::-1]
+        return forward, backward - scores
+
+
+def _sweep(scores: np.ndarray, transitions: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Each item's log-odds of label 1, given its chain up to and including it."""
+    steps = transitions[:, :, None] * (count_up(sizes) > 0).astype(float)
+    steps[:, 1] += scores
+    return _odds_after(steps, sizes)
+
+
+def _odds_after(steps: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The log-odds after each step, where ``steps[i, j, item]`` scores going from label i to label j at that item.
+
+    Neighbouring steps merge into one, which halves every chain, so a million items take twenty passes. Pairs are
+    counted from the start of their own chain, so not even its rounding depends on the chains around it.
+    """
+    places = count_up(sizes)
+    firsts, seconds = np.flatnonzero(places % 2 == 0), np.flatnonzero(places % 2)
+    odds = np.zeros(len(places))
+    if len(seconds):
+        left, right = steps.take(seconds - 1, axis=2), steps.take(seconds, axis=2)
+        merged = np.logaddexp(left[:, :1] + right[:1], left[:, 1:] + right[1:])
+        odds[seconds] = _odds_after(merged - merged[0, 0], sizes[sizes > 1] // 2)
+    (stay_0, rise), (fall, stay_1) = steps.take(firsts, axis=2)
+    before = np.where(places[firsts] > 0, odds[firsts - 1], 0.0)
+    odds[firsts] = np.logaddexp(rise, before + stay_1) - np.logaddexp(stay_0, before + fall)
+    return odds
