@@ -37,12 +37,11 @@ def fit_chain(snapshots: Snapshots) -> SegmentChain:
     groups = tuple(snapshots.config.segment_order)
     counts = (
         account_moves(snapshots)
-        .where(F.col("from_group").isin(*groups) & F.col("to_group").isin(*groups))
         .groupBy("from_group", "to_group")
         .agg(F.count("*").alias("moves"), F.sum("period_TPV").alias("volume"))
     )
     moves, volume = np.zeros((len(groups), len(groups)), dtype=np.int64), np.zeros(len(groups))
-    for row in sorted(counts.collect()):
+    for row in sorted(row for row in counts.collect() if row.from_group in groups and row.to_group in groups):
         origin = groups.index(row.from_group)
         moves[origin, groups.index(row.to_group)] = row.moves
         volume[origin] += row.volume

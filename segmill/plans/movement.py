@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from segmill.functions.amounts import ratio
 from segmill.functions.scores import FEATURES, SCORES, TOP_SCORE, group_or_none
-from segmill.operators.scoring import Edges, score_features_by
+from segmill.operators.scoring import score_features_by
 from segmill.operators.segments import is_scored
+from segmill.plans.segmentation import ScoredAccounts
 from segmill.plans.snapshots import Snapshots
 from segmill.sources.scratch import small_table
 
@@ -16,24 +17,25 @@ _SMOOTHING = 0.5
 
 def account_moves(snapshots: Snapshots) -> DataFrame:
     """Per id and snapshot after the first: ``from_group`` and ``to_group``, null where it had no segment."""
-    previous = F.lag("group").over(Window.partitionBy("aid").orderBy("snapshot"))
-    moves = snapshots.primary().select(
-        "snapshot", "snapshot_date", "period_TPV", previous.alias("from_group"), F.col("group").alias("to_group")
-    )
-    return moves.where(F.col("snapshot") > 0)
+    kept = ("snapshot", "snapshot_date", "period_TPV")
+    arrivals = snapshots.paired().primary().where(F.col("snapshot") > 0)
+    before = _under_earlier_edges(arrivals.select(*kept, F.col("group").alias("to_group"), "previous.*"), snapshots)
+    departures = ScoredAccounts(before, snapshots.config).primary()
+    return departures.select(*kept, F.col("group").alias("from_group"), "to_group")
 
 
 def migration_matrix(snapshots: Snapshots) -> DataFrame:
     """For each pair of consecutive snapshots, how many ids went from each group to each other."""
+    # Ids without a group on either side are left out by the count. A filter would make Spark derive both names twice.
     counts = (
         account_moves(snapshots)
-        .where(F.coalesce("from_group", "to_group").isNotNull())
         .groupBy(
             F.col("snapshot_date").alias("to_date"),
             group_or_none("from_group").alias("from_group"),
             group_or_none("to_group").alias("to_group"),
         )
-        .agg(F.count("*").alias("accounts"))
+        .agg(F.count(F.coalesce("from_group", "to_group")).alias("accounts"))
+        .where(F.col("accounts") > 0)
     )
     origin = Window.partitionBy("to_date", "from_group")
     return counts.withColumn("share", F.col("accounts") / F.sum("accounts").over(origin))
@@ -71,7 +73,7 @@ def edge_drift(snapshots: Snapshots) -> DataFrame:
         "edge1 double, edge2 double, edge3 double",
     )
     scored = snapshots.standing.where(is_scored())
-    now = score_features_by(scored.select("snapshot", *FEATURES), "snapshot", _earlier_edges(snapshots))
+    now = _under_earlier_edges(scored.select("snapshot", *FEATURES), snapshots)
     now = now.select("snapshot", F.lit(True).alias("now"), *SCORES)
     before = scored.select((F.col("snapshot") + 1).alias("snapshot"), F.lit(False).alias("now"), *SCORES)
     stability = (
@@ -90,13 +92,11 @@ def score_change_causes(snapshots: Snapshots) -> DataFrame:
     Per snapshot and score, over the ``accounts`` also scored in the snapshot before: how many ``rose`` and
     ``fell``, and how many of those did so ``by_edges``: under the earlier edges their score would have stayed.
     """
-    in_order = Window.partitionBy("aid").orderBy("snapshot")
     scores = F.array(*SCORES)
-    paired = snapshots.standing.select(
-        "snapshot", "snapshot_date", *FEATURES, F.lag(scores).over(in_order).alias("before"), scores.alias("after")
-    )
-    rescored = score_features_by(paired, "snapshot", _earlier_edges(snapshots))
-    by_score = F.arrays_zip(F.lit(list(SCORES)).alias("metric"), "before", "after", scores.alias("unmoved"))
+    unmoved = _under_earlier_edges(snapshots.paired().standing.withColumn("after", scores), snapshots)
+    earlier = unmoved.select("snapshot", "snapshot_date", "after", scores.alias("unmoved"), "previous.*")
+    rescored = _under_earlier_edges(earlier, snapshots)
+    by_score = F.arrays_zip(F.lit(list(SCORES)).alias("metric"), scores.alias("before"), "after", "unmoved")
     before, after = F.col("before"), F.col("after")
     return (
         rescored.select("snapshot_date", F.inline(by_score))
@@ -111,9 +111,9 @@ def score_change_causes(snapshots: Snapshots) -> DataFrame:
     )
 
 
-def _earlier_edges(snapshots: Snapshots) -> dict[int, Edges]:
-    """For each snapshot, the edges of the one before."""
-    return {index + 1: fitted for index, fitted in snapshots.edges.items()}
+def _under_earlier_edges(features: DataFrame, snapshots: Snapshots) -> DataFrame:
+    """Scores each row against the edges of the snapshot before its own."""
+    return score_features_by(features, "snapshot", {index + 1: fitted for index, fitted in snapshots.edges.items()})
 
 
 def _stability_index() -> Column:

@@ -42,6 +42,13 @@ class Snapshots(ScoredAccounts):
         """``snapshot_date`` and the six segment columns."""
         return self.members().select("snapshot_date", *SEGMENT_COLUMNS)
 
+    def paired(self) -> "Snapshots":
+        """Adds ``previous``: the id's cohort flags and features in the snapshot before, if it had a row there.
+
+        That takes a shuffle of all rows, unless the snapshots were taken ``paired``.
+        """
+        return self if "previous" in self.standing.columns else replace(self, standing=_with_previous(self.standing))
+
 
 def monthly_times(last: datetime, count: int) -> list[datetime]:
     """``count`` times, a calendar month apart, that end with ``last``."""
@@ -60,11 +67,13 @@ def take_snapshots(
     times: Iterable[datetime],
     config: RFVConfig,
     status_history: DataFrame | None = None,
+    paired: bool = False,
 ) -> Snapshots:
     """Segments the accounts at each time, with its own cohorts, features and edges.
 
     An account has the ``status`` of its latest entry in ``status_history`` by that time, even if that is null.
-    Without such an entry, it has its present one.
+    Without such an entry, it has its present one. Ask for ``paired`` snapshots to follow ids from one to the next:
+    each row then gets its predecessor while the rows of an id are still together.
     """
     times = _in_order(times)
     ledger = prepare_ledger(transactions).where(F.col("tdate") <= instant(times[-1]))
@@ -73,7 +82,7 @@ def take_snapshots(
         entries = prepare_status_history(status_history).where(F.col("effective_at") <= instant(times[-1]))
         latest = F.max(F.struct("effective_at", "entry_id", "status")).alias("entry")
         steps = steps.unionByName(entries.groupBy("aid", _period("effective_at", times)).agg(latest), True)
-    return _snapshots(accounts, steps, times, config)
+    return _snapshots(accounts, steps, times, config, paired)
 
 
 def past_and_present(
@@ -93,7 +102,9 @@ def _in_order(times: Iterable[datetime]) -> tuple[datetime, ...]:
     return ordered
 
 
-def _snapshots(accounts: DataFrame, totals: DataFrame, times: tuple[datetime, ...], config: RFVConfig) -> Snapshots:
+def _snapshots(
+    accounts: DataFrame, totals: DataFrame, times: tuple[datetime, ...], config: RFVConfig, paired: bool = False
+) -> Snapshots:
     activated = prepare_accounts(accounts).where(F.col("adate") <= instant(times[-1]))
     activations = activated.select("*", F.lit(True).alias("known"), _period("adate", times))
     steps = totals.unionByName(activations, allowMissingColumns=True)
@@ -103,12 +114,18 @@ def _snapshots(accounts: DataFrame, totals: DataFrame, times: tuple[datetime, ..
         overruled = F.col("known") & F.col("entry").isNotNull()
         ids = ids.withColumn("status", F.when(overruled, F.col("entry.status")).otherwise(F.col("status")))
     kept = ["aid", "snapshot", "snapshot_date", "status", "period_TPN", "period_TPV", *COHORT_RFV, *FEATURES]
-    standing = materialize(derive_standing(ids, as_of, config.exclusive).select(*kept))
+    standing = derive_standing(ids, as_of, config.exclusive).select(*kept)
+    standing = materialize(_with_previous(standing) if paired else standing)
     configs = {index: replace(config, as_of=time) for index, time in enumerate(times)}
     edges = quantile_edges_by(standing, "snapshot", configs)
     return Snapshots(score_features_by(standing, "snapshot", edges), config, times, edges)
 
 
+def _with_previous(standing: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("aid").orderBy("snapshot")
+    return standing.withColumn("previous", F.lag(F.struct(*COHORT_RFV, *FEATURES)).over(in_order))
+
+
 def _period(column: str, times: Sequence[datetime]) -> Column:
     """The first snapshot that sees a row; -1 if the row is older than the first period, null if none sees it."""
     period = F.when(F.col(column) <= instant(times[0] - relativedelta(months=1)), -1)

@@ -37,6 +37,6 @@ def model_of(spark: SparkSession, folder: str, config: RFVConfig = ANALYSIS) ->
     return RFVSegmenter(config).fit(wallet.accounts, wallet.transactions)
 
 
-def snapshots_of(spark: SparkSession, folder: str) -> Snapshots:
+def snapshots_of(spark: SparkSession, folder: str, paired: bool = False) -> Snapshots:
     wallet = Wallet(spark, folder)
-    return take_snapshots(wallet.accounts, wallet.transactions, PAST_YEAR, ANALYSIS)
+    return take_snapshots(wallet.accounts, wallet.transactions, PAST_YEAR, ANALYSIS, paired=paired)

@@ -57,7 +57,7 @@ FROM segments JOIN runs USING (run) LEFT JOIN owners USING (run, aid)
 
 def segment_migration_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """How accounts moved between segments from each month to the next."""
-    return movement.migration_matrix(snapshots_of(spark, folder))
+    return movement.migration_matrix(snapshots_of(spark, folder, paired=True))
 
 
 SEGMENT_MIGRATION_MATRIX_SQL = f"""{sql.SNAPSHOT_RULES}
@@ -132,7 +132,7 @@ LEFT JOIN (SELECT run, metric, sum((a - b) * ln(a / b)) AS psi FROM shares GROUP
 
 def score_change_causes(spark: SparkSession, folder: str) -> DataFrame:
     """How many scores rose and fell each month, and how many of them only because the edges moved."""
-    return movement.score_change_causes(snapshots_of(spark, folder))
+    return movement.score_change_causes(snapshots_of(spark, folder, paired=True))
 
 
 SCORE_CHANGE_CAUSES_SQL = f"""{sql.SNAPSHOT_RULES}, {sql.EDGES}
@@ -172,7 +172,7 @@ FROM features JOIN edges ON run = 'default'
 
 def segment_mix_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Today's segment sizes, projected two years ahead from the past year's moves."""
-    return forecast.mix_forecast(snapshots_of(spark, folder), months=24)
+    return forecast.mix_forecast(snapshots_of(spark, folder, paired=True), months=24)
 
 
 _CHAIN = f"""{sql.SNAPSHOT_RULES},
@@ -197,7 +197,7 @@ SELECT * FROM (
 
 def segment_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
     """The discounted volume that an account of each segment is expected to bring as it moves on."""
-    return forecast.lifetime_value(snapshots_of(spark, folder), discount=0.99)
+    return forecast.lifetime_value(snapshots_of(spark, folder, paired=True), discount=0.99)
 
 
 # Sums the discounted months one by one. After 3000 of them, the rest is below double precision's reach.

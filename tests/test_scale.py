@@ -15,7 +15,7 @@ from segmill.operators.joins import fits_broadcast, lookup_join, may_match
 from segmill.operators.ledger import count_copies
 from segmill.operators.spread import AccountSpread
 from segmill.plans.rhythm import transaction_gaps
-from segmill.queries import audits, daily, ledger_steps, reports, segment_steps
+from segmill.queries import audits, daily, history, ledger_steps, reports, segment_steps
 from segmill.queries.extract import ANALYSIS, COPIED_AT, USUAL_TYPES, model_of
 from segmill.sources.scratch import materialize
 from segmill.sources.tables import Wallet
@@ -93,6 +93,11 @@ def test_cohorts_and_the_cube_come_from_stored_totals(spark, odd_wallet):
         assert not [path for path in query(spark, odd_wallet).inputFiles() if odd_wallet in path]
 
 
+@pytest.mark.parametrize("query", [history.segment_migration_matrix, history.score_change_causes])
+def test_moves_between_snapshots_shuffle_no_account_again(spark, odd_wallet, capsys, query):
+    assert "hashpartitioning(aid" not in plan_of(query(spark, odd_wallet), capsys)
+
+
 def test_sole_transactions_do_not_sort_the_ledger(spark, odd_wallet, capsys):
     for query in (ledger_steps.sole_transactions, ledger_steps.bonus_hunters):
         assert "Sort" not in plan_of(query(spark, odd_wallet), capsys)
