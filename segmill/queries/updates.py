@@ -2,16 +2,19 @@
 
 from dataclasses import replace
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmill.functions.times import instant
+from segmill.operators.segments import SEGMENT_COLUMNS
 from segmill.plans import incremental
 from segmill.plans.closing import DaySources, close_day
+from segmill.plans.erasure import ErasableStore, deleted_accounts
 from segmill.plans.segmentation import account_standing, features_of, segment_accounts
 from segmill.queries import rules_sql as sql
-from segmill.queries.extract import ANALYSIS, COPIED_AT, FEED_ENDS_AT, segmentation_of
+from segmill.queries.extract import ANALYSIS, COPIED_AT, FEED_ENDS_AT, segmentation_of, snapshots_of
 from segmill.sources.catalog import scratch_database
 from segmill.sources.exports import ExportLoader
 from segmill.sources.scratch import materialize, scratch_folder
@@ -86,3 +89,32 @@ def all_sources_daily_close(spark: SparkSession, folder: str) -> DataFrame:
     """Closes the day from ledger, feed and exports, and returns what became of each source's rows."""
     with scratch_database(spark) as database:
         return close_day(DaySources.of(Wallet(spark, folder)), database, AFTER_FEED)
+
+
+def deleted_accounts_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """Saves ledger, accounts and segment history, erases the deleted accounts, and counts what went and what stays."""
+    wallet = Wallet(spark, folder)
+    history = snapshots_of(spark, folder).members().select("snapshot_date", *SEGMENT_COLUMNS)
+    stores = {
+        "ledger": ErasableStore(wallet.transactions, "tdate"),
+        "accounts": ErasableStore(wallet.accounts, "adate"),
+        "history": ErasableStore(history, "snapshot_date"),
+    }
+    deleted = deleted_accounts(wallet.table("account_changes"))
+    for store in stores.values():
+        store.erase(deleted)
+    reports = (store.report().select(F.lit(name).alias("store"), "*") for name, store in stores.items())
+    return reduce(DataFrame.union, reports)
+
+
+DELETED_ACCOUNTS_ERASURE_SQL = f"""
+SELECT store, date_trunc('month', moment)::DATE AS month,
+    count(*) FILTER (erased) AS erased_rows, count(DISTINCT aid) FILTER (erased) AS erased_accounts,
+    count(*) FILTER (erased IS NOT TRUE) AS kept_rows, count(DISTINCT aid) FILTER (erased IS NOT TRUE) AS kept_accounts
+FROM (
+    SELECT 'ledger' AS store, aid, tdate AS moment FROM wallet_transactions
+    UNION ALL SELECT 'accounts', aid, adate FROM wallet_accounts
+    UNION ALL ({sql.SNAPSHOT_RULES} SELECT 'history', aid, as_of FROM segments JOIN runs USING (run)))
+LEFT JOIN (SELECT aid, arg_max(op, change_id) = 'delete' AS erased FROM account_changes GROUP BY aid) USING (aid)
+GROUP BY ALL
+"""

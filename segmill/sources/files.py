@@ -53,3 +53,9 @@ class TemporaryFolder(SharedPath):
     def remove(self) -> None:
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)
+
+    def remove_part(self, *names: str) -> None:
+        """Removes the subfolder that the plain ``names`` lead down to."""
+        if not names or any(name in ("", ".", "..") or "/" in name for name in names):
+            raise ValueError(f"{names} does not name a part of this folder")
+        self._files.delete(self._path.suffix("/" + "/".join(names)), True)
