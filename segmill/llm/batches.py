@@ -1,16 +1,19 @@
 """Vectorised work on the Arrow batches that a task receives."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2**20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_SIZE = "4m"
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -65,6 +68,22 @@ def text_slices(texts: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> I
         release_memory()
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs run within the block send Python smaller batches, unless the session has chosen their size.
+
+    Spark's default is 64 MB, and a batch is held several times over on its way. Texts are never cut.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_BATCH_SETTING)
+
+
 def release_memory() -> None:
     """Hands freed memory back to the system. Python workers outlive their tasks, and would otherwise keep it."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):

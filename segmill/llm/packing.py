@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from segmill.llm.batches import small_batches
 from segmill.sources.scratch import materialize
 
 SHARD_TOKENS = 2**24
@@ -34,7 +35,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_tokens: int = SHARD_TOKE
     """
     pieces = pieces.drop("sequence_id", "offset")
     hashable = [f"`{name}`" for name, kind in pieces.dtypes if "map<" not in kind]
-    stored = materialize(pieces.select(F.struct("*").alias("row"), "length", F.xxhash64(*hashable).alias("draw")))
+    with small_batches(pieces.sparkSession):
+        stored = materialize(pieces.select(F.struct("*").alias("row"), "length", F.xxhash64(*hashable).alias("draw")))
     fits = F.coalesce(F.col("length").between(1, capacity), F.lit(False))
     load, misfits = stored.agg(F.sum(F.col("length") + _PIECE_OVERHEAD), F.count_if(~fits)).first()
     if misfits:
