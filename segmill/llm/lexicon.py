@@ -64,15 +64,19 @@ def folded_words(text: str | None) -> list[str]:
 class Lexicon:
     """``weights`` of whole words and phrases, or of stems, which end in ``*``.
 
-    A match that lies within one of the ``exceptions``, which are written the same way, doesn't count. A word
-    counts once however often it is repeated, with the weight of the narrowest term that matches it.
+    A match that lies within one of the ``exceptions``, which are written the same way, doesn't count. Every
+    other use of a word does, with the weight of the narrowest term that matches it.
     """
 
     weights: Mapping[str, float]
     exceptions: Sequence[str] = ()
 
     def density(self, text: str | None) -> float:
-        """The weight of a text's different matched words over the square root of its length in words."""
+        """The weight of a text's different matched words over the root of its length, plus that of repeats per word.
+
+        Different words run out as a text grows, and repeats don't. Taken per word, they keep a steady rate of matches
+        visible at any length, while stray ones don't pile up. In a very short text a repeat weighs like a first use.
+        """
         words = folded_words(text)
         folded = f" {' '.join(words)} "
         found = self._automaton.iter(folded) if len(self._automaton) else ()
@@ -81,8 +85,10 @@ class Lexicon:
             if not counts:
                 excused_until = max(excused_until, end)
             elif end > excused_until:
-                matched[folded[start : folded.index(" ", end)]] = weight
-        return sum(matched.values()) / (len(words) + _LENGTH_OFFSET) ** 0.5
+                matched[start, folded.index(" ", end)] = weight
+        different = sum({folded[start:end]: weight for (start, end), weight in matched.items()}.values())
+        repeated, length = sum(matched.values()) - different, len(words) + _LENGTH_OFFSET
+        return different / length**0.5 + _LENGTH_OFFSET**0.5 * repeated / length
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:

@@ -73,7 +73,7 @@ def test_lexicon_terms_stems_phrases_and_exceptions():
     lexicon = Lexicon({"snarf": 2, "grob*": 3, "zib off": 5}, exceptions=["snarf soup", "grobian*"])
     weights = {
         "snarfs unsnarf ingrob zib": 0,
-        "Snarf snarf sn4rf": 2,
+        "Snarf snarf sn4rf": 6,
         "grob grobnik, zib\noff": 11,
         "snarf soup for grobians": 0,
         "snarf soup snarf grobnik": 5,
@@ -81,6 +81,23 @@ def test_lexicon_terms_stems_phrases_and_exceptions():
     assert {text: round(lexicon.density(text) * (len(text.split()) + 50) ** 0.5) for text in weights} == weights
 
 
+def test_each_use_of_a_word_counts_for_its_narrowest_term_alone():
+    text = "grobnik " * 20
+    assert Lexicon({"grob*": 3, "grobn*": 4, "grobnik": 1}).density(text) == Lexicon({"grobnik": 1}).density(text)
+
+
+def test_long_and_repetitive_toxic_texts_are_flagged(spark, sample_corpus):
+    def sprinkled(insults: list[str], every: int) -> str:
+        return " ".join(word if n % every else insults[n // every % len(insults)] for n, word in enumerate(words))
+
+    words = prose(1, 200_000).split()
+    model = ToxicityModel.fit(table(spark, sample_corpus, "documents"), training_labels(spark, sample_corpus))
+    # Abusive texts made up for the test.
+    toxic = [sprinkled(["idiot", "moron", "loser"], 55), sprinkled(["idiot"], 55), "idiot " * 1000]
+    clean = [" ".join(words), sprinkled(["trash"], 2000)]
+    assert [score >= 0.5 for score in scores(spark, model.score(), [*toxic, *clean])] == [True] * 3 + [False] * 2
+
+
 def test_toxicity_learns_stems_and_their_exceptions(spark):
     def text(n: int) -> str:
         return f"{prose(n, 40)} the and {f'grobz{prose(-n, 1)} snarf' if n % 6 == 0 else 'grobzeal' * (n % 40 == 1)}"
