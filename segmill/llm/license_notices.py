@@ -1,27 +1,47 @@
-"""The wordings by which common licenses are declared."""
+"""The wordings by which common licenses are declared, and the clauses that tell their texts apart."""
 
 from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
 class Notice:
-    """A ``text`` that declares a ``license``. Its ``terms`` are permissive, copyleft or restricted."""
+    """A ``text`` that declares a ``license``. Its ``terms`` are permissive, copyleft or restricted.
+
+    They are unstated for an opening that a family of licenses shares, since the clauses after it decide.
+    """
 
     license: str
     terms: str
     text: str
 
 
-# Short declarations and opening sentences of public licenses, under their SPDX names.
+# Declarations and distinguishing clauses of public licenses, under their SPDX names or that of their family.
 _WORDINGS = {
     ("Apache-2.0", "permissive"): (
         "under the Apache License, Version 2.0",
         "www.apache.org/licenses/LICENSE-2.0",
+        "Apache License Version 2.0, January 2004",
+        "Subject to the terms and conditions of this License, each Contributor hereby grants to You a perpetual, "
+        "worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license to reproduce, prepare "
+        "Derivative Works of, publicly display, publicly perform, sublicense, and distribute the Work and such "
+        "Derivative Works in Source or Object form",
     ),
-    ("BSD", "permissive"): (
+    ("BSD", "unstated"): (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met",
     ),
+    # Each BSD license holds all clauses of the shorter ones, so they differ in what follows the second clause.
+    ("BSD-2-Clause", "permissive"): ("provided with the distribution. THIS SOFTWARE IS PROVIDED",),
+    ("BSD-3-Clause", "permissive"): (
+        "provided with the distribution. 3. Neither the name",
+        "provided with the distribution. Neither the name",
+        "with the distribution. 3. The name of the author",
+        "with the distribution. The name of the author",
+    ),
+    ("BSD-4-Clause", "permissive"): (
+        "All advertising materials mentioning features or use of this software must display the following "
+        "acknowledgement",
+    ),
     ("CC0-1.0", "permissive"): ("CC0 1.0 Universal",),
     ("ISC", "permissive"): (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
@@ -29,6 +49,17 @@ _WORDINGS = {
     ),
     ("MIT", "permissive"): (
         "under the MIT License",
+        "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, "
+        "merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom "
+        "the Software is furnished to do so, subject to the following conditions: The above copyright notice and "
+        "this permission notice shall be included in all copies or substantial portions of the Software. THE "
+        "SOFTWARE IS PROVIDED 'AS IS', WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED "
+        "TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT "
+        "SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN "
+        "ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE "
+        "OR OTHER DEALINGS IN THE SOFTWARE",
+    ),
+    ("MIT-style", "unstated"): (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files",
     ),
@@ -41,6 +72,8 @@ _WORDINGS = {
     ("GPL-3.0", "copyleft"): ("GNU General Public License, version 3",),
     ("LGPL", "copyleft"): ("GNU Lesser General Public License",),
     ("MPL-2.0", "copyleft"): ("Mozilla Public License, v. 2.0", "Mozilla Public License, Version 2.0"),
+    ("Commons-Clause", "restricted"): ("the License does not grant to you, the right to Sell the Software",),
+    ("JSON", "restricted"): ("The Software shall be used for Good, not Evil",),
     ("Proprietary", "restricted"): ("All rights reserved",),
 }
 

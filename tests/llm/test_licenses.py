@@ -50,6 +50,44 @@ def test_edited_notices_match_down_to_the_threshold(spark):
     assert rows_of(scan_licenses(documents(spark, rows), notices), "doc_id", "license", "containment") == wanted
 
 
+def test_license_bodies_are_told_apart(spark):
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+        that the following conditions are met: 1. Redistributions of source code must retain the above copyright
+        notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce
+        the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or
+        other materials provided with the distribution. {} THIS SOFTWARE IS PROVIDED BY THE AUTHORS "AS IS"."""
+    opening = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+        associated documentation files (the "Software"), """
+    body = """to deal in the Software without restriction, including without limitation the rights to use, copy,
+        modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to
+        whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and
+        this permission notice shall be included in all copies or substantial portions of the Software. {}
+        THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED
+        TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL
+        THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF
+        CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER
+        DEALINGS IN THE SOFTWARE."""
+    # The company and the ban on selling are made up for the test.
+    endorsing = """Neither the name of Zib Ltd nor the names of its contributors may be used to endorse or promote
+        products derived from this software without specific prior written permission."""
+    advertising = """All advertising materials mentioning features or use of this software must display the following
+        acknowledgement: This product includes software developed by Zib Ltd."""
+    wanted = {
+        "Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/": {"Apache-2.0"},
+        bsd.format(""): {"BSD", "BSD-2-Clause"},
+        bsd.format(f"3. {endorsing}"): {"BSD", "BSD-3-Clause"},
+        bsd.format(f"* {endorsing}"): {"BSD", "BSD-3-Clause"},
+        bsd.format(f"3. {advertising} 4. {endorsing}"): {"BSD", "BSD-4-Clause"},
+        opening + body.format(""): {"MIT-style", "MIT"},
+        opening + body.format("The Software shall be used for Good, not Evil."): {"MIT-style", "MIT", "JSON"},
+        opening + "to read it, but never to copy or sell it.": {"MIT-style"},
+    }
+    found = scan_licenses(documents(spark, enumerate(wanted))).collect()
+    assert [{row.license for row in found if row.doc_id == n} for n in range(len(wanted))] == list(wanted.values())
+    assert {row.doc_id for row in found if row.terms == "permissive" and row.containment == 1} == set(range(7))
+    assert [(row.doc_id, row.license) for row in found if row.terms == "restricted"] == [(6, "JSON")]
+
+
 def test_the_bands_cover_the_weakest_match():
     size = WindowSize.for_templates([(10, 10)], percent=80, miss_probability=1e-6)
     weakest = 8 / (size.width + 2)
