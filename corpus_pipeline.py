@@ -5,13 +5,15 @@ return the documents with their columns unchanged. The operators' modules say ho
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from segmill.llm import corpus
 from segmill.llm.exact_dedup import drop_exact_duplicates
 from segmill.llm.mixing import mix_sources
 from segmill.llm.near_dedup import drop_near_duplicates
+from segmill.llm.packing import pack_token_pieces
 from segmill.llm.quality import QualityModel
-from segmill.llm.queries import packing_layout
+from segmill.llm.tokens import token_pieces
 from segmill.sources.scratch import materialize
 
 
@@ -43,8 +45,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places the pieces of every row, repeats included, in sequences. A null text is the end token alone."""
-    return packing_layout(docs)
+    """Places the pieces of every row, repeats included, in sequences. A null text is the end token alone.
+
+    Each piece comes with its token ``ids`` and their checksum; ``assemble_sequences`` gives one row per sequence.
+    """
+    pieces = token_pieces(docs, corpus.tokenizer_file(), corpus.SEQUENCE_TOKENS, corpus.END_OF_DOCUMENT)
+    return pack_token_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), corpus.SEQUENCE_TOKENS)
 
 
 STAGES = [

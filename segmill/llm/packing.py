@@ -56,6 +56,18 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_tokens: int = SHARD_TOKE
     return dealt.groupBy("shard").applyInArrow(pack, schema).select("row.*", "sequence_id", "offset")
 
 
+def pack_token_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Like ``pack_pieces``, for token pieces. Their ``ids`` become the last column.
+
+    Placing needs only the lengths, so the ids are stored meanwhile and joined back by their digest. No Python worker
+    has to hold those of a whole shard.
+    """
+    with small_batches(pieces.sparkSession):
+        stored = materialize(pieces.withColumn("ids_sha256", F.unhex(F.sha2("ids", 256))))
+    ids = stored.select("ids_sha256", "ids").dropDuplicates(["ids_sha256"])
+    return pack_pieces(stored.drop("ids"), capacity).join(ids, "ids_sha256").drop("ids_sha256")
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence of packed token pieces: its ``length``, ``ids`` and the ``pieces`` for attention masks."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "length", "ids")))

@@ -1,9 +1,12 @@
 from collections import Counter
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from segmill.llm.corpus import table
+from segmill.llm.corpus import END_OF_DOCUMENT, SEQUENCE_TOKENS, table, tokenizer_file
+from segmill.llm.packing import assemble_sequences
 from segmill.sources.scratch import materialize
 from tests.compare import rows_of
 from tests.llm.corpora import documents, lower_ascii, near_duplicate_rows, prose, words_of
@@ -36,6 +39,22 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, sample_corpus):
     assert rows_of(corpus_pipeline.run(spark, sample_corpus).where("piece = 0"), "doc_id") == [(n,) for n in packed]
 
 
+def test_the_packed_sequences_hold_every_token(spark):
+    rows = [(1, None), (2, ""), *[(3, prose(1, 300))] * 2, (4, prose(2, 5000)), (None, "One"), (None, "Another")]
+    encode = Tokenizer.from_file(tokenizer_file()).encode
+    wanted = Counter()
+    for doc_id, text in rows:
+        ids = [*encode(text or "", add_special_tokens=False).ids, END_OF_DOCUMENT]
+        starts = enumerate(range(0, len(ids), SEQUENCE_TOKENS))
+        wanted.update((doc_id, piece, *ids[at : at + SEQUENCE_TOKENS]) for piece, at in starts)
+    found = Counter()
+    for sequence in assemble_sequences(corpus_pipeline.pack_sequences(spark, documents(spark, rows), "")).collect():
+        ids = np.frombuffer(sequence.ids, "<u4").tolist()
+        assert len(ids) == sequence.length <= SEQUENCE_TOKENS
+        found.update((own.doc_id, own.piece, *ids[own.offset : own.offset + own.length]) for own in sequence.pieces)
+    assert found == wanted
+
+
 def test_odd_rows_pass_through_all_stages(spark, sample_corpus):
     twin, near = prose(1, 200), prose(2, 200)
     rows = [(1, None), (2, ""), (3, twin), (3, twin), (4, near), (5, near + " More."), (6, prose(3, 50_000))]
