@@ -1,5 +1,11 @@
-"""Dealing a ledger out to tasks by account, without overloading any task."""
+"""Dealing a ledger out to tasks, without overloading any task.
 
+Nearly all rows of a ledger are distinct, so a task that counts copies holds every row that it gets. The number of
+tasks therefore follows the number of rows, and the session's shuffle partitions are only its lower limit.
+"""
+
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -7,12 +13,14 @@ from pyspark.sql import functions as F
 
 from segmill.operators import joins
 
+ROWS_PER_TASK = 500_000
+
 _LEAST_PROBED_ROWS = 10
 
 
 @dataclass(frozen=True)
 class AccountSpread:
-    """An ordinary account goes to one task. Each ``hot`` one, and the rows without any, are cut into ``parts``.
+    """An ordinary account goes to one of ``parts`` tasks. Each ``hot`` one, and the rows without any, go to many.
 
     Copies of a row always share their part. If one row is ``copied_heavily``, copies are combined beforehand.
     """
@@ -23,14 +31,14 @@ class AccountSpread:
 
     @classmethod
     def probe(cls, ledger: DataFrame) -> "AccountSpread":
-        """Estimates the spread from a sample. There are at most four hot accounts per shuffle partition."""
-        parts = joins.shuffle_partitions(ledger)
-        copies = ledger.sample(joins.PROBE_FRACTION, seed=0).groupBy(*ledger.columns).count()
-        sizes = copies.groupBy("aid").agg(F.sum("count").alias("rows"), F.max("count").alias("copies"))
-        piece = copies.agg(F.sum("count")).scalar() / (joins.PIECES_PER_TASK * parts)
-        measured = sizes.withColumn("limit", F.greatest(piece, F.lit(_LEAST_PROBED_ROWS)))
+        """Estimates the spread from a sample. There are at most four hot accounts per task."""
+        copies = _sampled_copies(ledger)
+        # The rollup's grand total comes back with the hot accounts, as the largest of them.
+        sizes = copies.rollup("aid").agg(F.sum("count").alias("rows"), F.max("count").alias("copies"))
+        measured = sizes.withColumn("limit", _hot_limit(ledger, copies.agg(F.sum("count")).scalar()))
         hot = measured.where(F.col("rows") >= F.col("limit")).collect()
         ids = sorted(row.aid for row in hot if row.aid is not None)
+        parts = _tasks_for(ledger, max((row.rows for row in hot), default=0))
         return cls(tuple(ids), parts, any(row.copies >= row.limit for row in hot))
 
     def is_cut(self) -> Column:
@@ -39,12 +47,41 @@ class AccountSpread:
     def count_copies(self, ledger: DataFrame) -> DataFrame:
         """Each distinct row with its ``part`` and its number of ``copies``, partitioned by ``aid`` and ``part``."""
         part = F.when(self.is_cut(), F.pmod(F.hash(*ledger.columns), F.lit(self.parts))).otherwise(0)
-        rows = ledger.groupBy(*ledger.columns).count() if self.copied_heavily else ledger
-        copies = F.sum("count") if self.copied_heavily else F.count("*")
-        dealt = rows.withColumn("part", part).repartition("aid", "part")
-        return dealt.groupBy(*ledger.columns, "part").agg(copies.alias("copies"))
+        return _tally(ledger.withColumn("part", part), ["aid", "part"], self.parts, self.copied_heavily)
 
     def to_every_part(self, accounts: DataFrame) -> DataFrame:
         """Each account once for each ``part`` that it has, to be joined without moving the ledger again."""
         last = F.when(self.is_cut(), self.parts - 1).otherwise(0)
         return accounts.withColumn("part", F.explode(F.sequence(F.lit(0), last)))
+
+
+def _sampled_copies(rows: DataFrame) -> DataFrame:
+    return rows.sample(joins.PROBE_FRACTION, seed=0).groupBy(*rows.columns).count()
+
+
+def _tasks_for(rows: DataFrame, sampled: int) -> int:
+    return max(joins.shuffle_partitions(rows), math.ceil(sampled / joins.PROBE_FRACTION / ROWS_PER_TASK))
+
+
+def _hot_limit(rows: DataFrame, sampled: Column) -> Column:
+    """From how many of the ``sampled`` rows on a key is too large to be left to one task."""
+    per_task = F.least(sampled / joins.shuffle_partitions(rows), F.lit(joins.PROBE_FRACTION * ROWS_PER_TASK))
+    return F.greatest(per_task / joins.PIECES_PER_TASK, F.lit(_LEAST_PROBED_ROWS))
+
+
+def _deal(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Where the session's partitions are enough, adaptive execution stays free to merge them."""
+    return rows.repartition(tasks, *keys) if tasks > joins.shuffle_partitions(rows) else rows.repartition(*keys)
+
+
+def _tally(rows: DataFrame, keys: Sequence[str], tasks: int, copied_heavily: bool) -> DataFrame:
+    """Each distinct row with its number of ``copies``, partitioned by ``keys``."""
+    columns = rows.columns
+    counts = [F.count("*").alias("copies")]
+    if copied_heavily:
+        # Only copies from one input partition meet in a task. Combining them in place would hold the whole partition.
+        local = [*columns, "_source"]
+        sourced = _deal(rows.withColumn("_source", F.spark_partition_id()), local, tasks)
+        rows = sourced.groupBy(*local).agg(*counts).drop("_source")
+        counts = [F.sum("copies").alias("copies")]
+    return _deal(rows, keys, tasks).groupBy(*columns).agg(*counts)
