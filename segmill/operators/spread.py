@@ -49,12 +49,21 @@ class AccountSpread:
         part = F.when(self.is_cut(), F.pmod(F.hash(*ledger.columns), F.lit(self.parts))).otherwise(0)
         return _tally(ledger.withColumn("part", part), ["aid", "part"], self.parts, self.copied_heavily)
 
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Partitions rows that stem from ``count_copies`` by ``aid`` and ``part`` again, after they were stored."""
+        return _deal(rows, ["aid", "part"], self.parts)
+
     def to_every_part(self, accounts: DataFrame) -> DataFrame:
         """Each account once for each ``part`` that it has, to be joined without moving the ledger again."""
         last = F.when(self.is_cut(), self.parts - 1).otherwise(0)
         return accounts.withColumn("part", F.explode(F.sequence(F.lit(0), last)))
 
 
+def fits_session(rows: DataFrame) -> bool:
+    """Whether the session's shuffle partitions are enough for these rows, which are counted to tell."""
+    return rows.count() <= joins.shuffle_partitions(rows) * ROWS_PER_TASK
+
+
 def _sampled_copies(rows: DataFrame) -> DataFrame:
     return rows.sample(joins.PROBE_FRACTION, seed=0).groupBy(*rows.columns).count()
 

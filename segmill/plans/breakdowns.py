@@ -8,9 +8,10 @@ from segmill.functions.amounts import ratio
 from segmill.functions.scores import FEATURES, SCORES, group_or_none
 from segmill.functions.times import month_start
 from segmill.operators.joins import lookup_join
-from segmill.operators.ledger import distinct_transactions, owned_rows, prepare_ledger
+from segmill.operators.ledger import owned_rows, prepare_ledger
 from segmill.operators.ranking import quantile_of_ranks, value_ranks, with_ranks
 from segmill.operators.segments import segment_code
+from segmill.operators.spread import AccountSpread
 from segmill.operators.totals import merge_totals, named, total_measures
 from segmill.plans.segmentation import Segmentation, segment_from_totals
 from segmill.sources.scratch import materialize
@@ -86,27 +87,36 @@ def month_type_cube(accounts: DataFrame, transactions: DataFrame, config: RFVCon
 
     Each transaction counts once, under its account's first segment. As an account then has one segment,
     customers add up across segments, and only month and type need a count of distinct accounts. That halves
-    the rows a plain cube would make, and they are made from monthly totals instead of the ledger.
+    the rows a plain cube would make, and they are made from monthly totals instead of the ledger. Those totals
+    still grow with the ledger, so every step that holds them is dealt out like the ledger itself.
     """
-    grain = [month_start(F.col("tdate")).alias("month"), "ttype"]
-    copies = distinct_transactions(prepare_ledger(transactions))
-    monthly = materialize(copies.groupBy("aid", *grain).agg(*named(total_measures(config))))
+    ledger = prepare_ledger(transactions)
+    spread = AccountSpread.probe(ledger)
+    grain = ["aid", "part", month_start(F.col("tdate")).alias("month"), "ttype"]
+    monthly = materialize(spread.count_copies(ledger).groupBy(*grain).agg(*named(total_measures(config))))
     groups = segment_from_totals(accounts, merge_totals(owned_rows(monthly)), config).primary().select("aid", "group")
-    labelled = lookup_join(monthly.select("aid", "month", "ttype", "TPN", "TPV"), groups, ["aid"], "left")
+    volumes = spread.deal(monthly.select("aid", "part", "month", "ttype", "TPN", "TPV"))
+    labelled = volumes.join(spread.to_every_part(groups), ["aid", "part"], "left")
     sums = [F.sum("TPN").alias("TPN"), F.sum("TPV").alias("TPV")]
 
-    def split_by(name: str) -> Column:
-        return (F.grouping(name) == 0).alias(f"by_{name}")
+    def split_by(*names: str) -> Column:
+        flags = [F.lit(name in names).alias(f"by_{name}") for name in ("month", "ttype")]
+        values = [F.when(F.lit(name in names), F.col(name)).alias(name) for name in ("month", "ttype")]
+        return F.struct(*flags, *values)
 
-    splits = [["aid", "group", *split] for split in (["month", "ttype"], ["month"], ["ttype"], [])]
+    # Unlike grouping sets, a generator keeps the partitioning, so an account's cells are added up where they are.
+    splits = F.inline(F.array(split_by("month", "ttype"), split_by("month"), split_by("ttype"), split_by()))
     cell = ["by_month", "by_ttype", "month", "ttype"]
+    # An account that was cut keeps its id until its parts have met, and is then one customer.
+    cut_aid = F.when(spread.is_cut(), F.col("aid")).alias("cut_aid")
+    customers = F.when(F.col("cut_aid").isNull(), F.col("accounts")).otherwise(1)
     return (
-        labelled.withColumn("group", group_or_none())
-        .groupingSets(splits, *splits[0])
-        .agg(split_by("month"), split_by("ttype"), *sums)
-        .groupBy("group", *cell)
-        .agg(F.count("aid").alias("customers"), *sums)
+        labelled.select("aid", "part", group_or_none().alias("group"), splits, "TPN", "TPV")
+        .groupBy("aid", "part", "group", *cell)
+        .agg(*sums)
+        .groupBy(cut_aid, "group", *cell)
+        .agg(F.count("aid").alias("accounts"), *sums)
         .groupingSets([["group", *cell], cell], "group", *cell)
-        .agg(split_by("group"), F.sum("customers").alias("customers"), *sums)
+        .agg((F.grouping("group") == 0).alias("by_group"), F.sum(customers).alias("customers"), *sums)
         .select("by_group", "by_month", "by_ttype", "group", "month", "ttype", "customers", "TPN", "TPV")
     )

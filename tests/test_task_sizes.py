@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmill.operators import ledger, spread
-from segmill.queries import audits
+from segmill.queries import audits, reports
 from segmill.sources.tables import Wallet
 from tests.compare import assert_matches_sql, assert_same_table
 from tests.tables import plan_of
@@ -58,3 +58,13 @@ def test_the_quality_report_runs_in_small_tasks(spark, wallet, capsys):
     report = audits.transaction_quality_report(spark, wallet.folder)
     assert ROWS / fewest_tasks(report, capsys) < 2 * ROWS_PER_TASK
     assert_matches_sql(report, audits.TRANSACTION_QUALITY_REPORT_SQL, wallet.folder)
+
+
+def test_the_cube_runs_in_small_tasks_and_counts_a_cut_account_once(spark, wallet, capsys):
+    cube = reports.segment_month_type_cube(spark, wallet.folder)
+    assert ROWS / fewest_tasks(cube, capsys) < 2 * ROWS_PER_TASK
+    assert_matches_sql(cube, reports.SEGMENT_MONTH_TYPE_CUBE_SQL, wallet.folder)
+
+
+def test_totals_start_from_small_tasks(wallet):
+    assert largest_task(ledger.distinct_transactions(ledger.prepare_ledger(wallet.transactions))) < 2 * ROWS_PER_TASK
