@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmill.operators import ledger, spread
-from segmill.queries import audits, reports
+from segmill.queries import audits, ledger_steps, reports
 from segmill.sources.tables import Wallet
 from tests.compare import assert_matches_sql, assert_same_table
 from tests.tables import plan_of
@@ -68,3 +68,9 @@ def test_the_cube_runs_in_small_tasks_and_counts_a_cut_account_once(spark, walle
 
 def test_totals_start_from_small_tasks(wallet):
     assert largest_task(ledger.distinct_transactions(ledger.prepare_ledger(wallet.transactions))) < 2 * ROWS_PER_TASK
+
+
+def test_scoring_transactions_are_picked_in_small_tasks(spark, wallet, capsys):
+    rows = ledger_steps.scoring_transactions(spark, wallet.folder)
+    assert ROWS / fewest_tasks(rows, capsys) < 2 * ROWS_PER_TASK
+    assert_matches_sql(rows, ledger_steps.SCORING_TRANSACTIONS_SQL, wallet.folder)
