@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from segmill.functions.amounts import is_true, total
 from segmill.operators import joins
 
 ROWS_PER_TASK = 500_000
@@ -59,6 +60,18 @@ class AccountSpread:
         return accounts.withColumn("part", F.explode(F.sequence(F.lit(0), last)))
 
 
+def tally_copies(rows: DataFrame, flags: Sequence[str] = ()) -> DataFrame:
+    """Each distinct row with its number of ``copies``, dealt out by its whole value. Nulls equal nulls.
+
+    The boolean columns ``flags`` don't tell rows apart. Each becomes the number of copies for which it is true.
+    """
+    values, sampled = rows.drop(*flags), total("count")
+    # Numbered columns can't clash with the sample's count, whatever the caller named them.
+    copies = _sampled_copies(values.toDF(*(f"_{place}" for place in range(len(values.columns)))))
+    size, copied_heavily = copies.agg(sampled, is_true(F.max("count") >= _hot_limit(rows, sampled))).first()
+    return _tally(rows, values.columns, _tasks_for(rows, size), copied_heavily, flags)
+
+
 def fits_session(rows: DataFrame) -> bool:
     """Whether the session's shuffle partitions are enough for these rows, which are counted to tell."""
     return rows.count() <= joins.shuffle_partitions(rows) * ROWS_PER_TASK
@@ -83,14 +96,16 @@ def _deal(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
     return rows.repartition(tasks, *keys) if tasks > joins.shuffle_partitions(rows) else rows.repartition(*keys)
 
 
-def _tally(rows: DataFrame, keys: Sequence[str], tasks: int, copied_heavily: bool) -> DataFrame:
-    """Each distinct row with its number of ``copies``, partitioned by ``keys``."""
-    columns = rows.columns
-    counts = [F.count("*").alias("copies")]
+def _tally(
+    rows: DataFrame, keys: Sequence[str], tasks: int, copied_heavily: bool, flags: Sequence[str] = ()
+) -> DataFrame:
+    """Each distinct row with its number of ``copies`` and of true ``flags``, partitioned by ``keys``."""
+    columns = [name for name in rows.columns if name not in flags]
+    counts = [F.count("*").alias("copies"), *(F.count_if(name).alias(name) for name in flags)]
     if copied_heavily:
         # Only copies from one input partition meet in a task. Combining them in place would hold the whole partition.
         local = [*columns, "_source"]
         sourced = _deal(rows.withColumn("_source", F.spark_partition_id()), local, tasks)
         rows = sourced.groupBy(*local).agg(*counts).drop("_source")
-        counts = [F.sum("copies").alias("copies")]
+        counts = [F.sum(name).alias(name) for name in ("copies", *flags)]
     return _deal(rows, keys, tasks).groupBy(*columns).agg(*counts)

@@ -11,7 +11,7 @@ from segmill.functions.scores import COHORT_RFV, NO_SEGMENT, SEGMENT_ORDER
 from segmill.functions.times import days_since, instant, month_start
 from segmill.operators.ledger import LEDGER_COLUMNS, absolute_amounts, owned_rows, prepare_ledger
 from segmill.operators.segments import is_scored, is_segmented
-from segmill.operators.spread import AccountSpread
+from segmill.operators.spread import AccountSpread, tally_copies
 from segmill.operators.totals import account_volumes
 from segmill.plans.segmentation import Segmentation
 from segmill.sources.raw_accounts import STANDARD_LAYOUT, RawAccountLayout
@@ -50,13 +50,13 @@ def quality_report(
 
 def repeated_transactions(transactions: DataFrame) -> DataFrame:
     """The groups of copies that scoring discards. A ``reversal`` has copies of both signs."""
-    value = F.col("value")
-    kind = F.when((F.min(value) < 0) & (F.max(value) > 0), "reversal").otherwise("repeat")
+    signs = {"negatives": F.col("value") < 0, "positives": F.col("value") > 0}
+    kind = F.when((F.col("negatives") > 0) & (F.col("positives") > 0), "reversal").otherwise("repeat")
+    ledger = owned_rows(absolute_amounts(validate_transactions(transactions), keep=["value"]))
     return (
-        owned_rows(absolute_amounts(validate_transactions(transactions), keep=["value"]))
-        .groupBy(*LEDGER_COLUMNS)
-        .agg(F.count("*").alias("copies"), F.count_if(value < 0).alias("negatives"), kind.alias("kind"))
+        tally_copies(ledger.withColumns(signs).drop("value"), flags=list(signs))
         .where(F.col("copies") > 1)
+        .select(*LEDGER_COLUMNS, "copies", "negatives", kind.alias("kind"))
     )
 
 

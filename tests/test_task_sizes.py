@@ -74,3 +74,15 @@ def test_scoring_transactions_are_picked_in_small_tasks(spark, wallet, capsys):
     rows = ledger_steps.scoring_transactions(spark, wallet.folder)
     assert ROWS / fewest_tasks(rows, capsys) < 2 * ROWS_PER_TASK
     assert_matches_sql(rows, ledger_steps.SCORING_TRANSACTIONS_SQL, wallet.folder)
+
+
+def test_repeated_transactions_are_found_in_small_tasks(spark, wallet, capsys):
+    repeats = audits.repeated_transactions(spark, wallet.folder)
+    assert ROWS / fewest_tasks(repeats, capsys) < 2 * ROWS_PER_TASK
+    assert_matches_sql(repeats, audits.REPEATED_TRANSACTIONS_SQL, wallet.folder)
+
+
+def test_unrepeated_rows_are_found_in_small_tasks(spark, wallet, capsys):
+    rows = ledger_steps.unrepeated_rows(spark, wallet.folder)
+    assert ROWS / fewest_tasks(rows, capsys) < 2 * ROWS_PER_TASK
+    assert_matches_sql(rows, ledger_steps.UNREPEATED_ROWS_SQL, wallet.folder)
