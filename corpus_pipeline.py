@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmill.llm import corpus
+from segmill.llm.batches import small_batches
 from segmill.llm.exact_dedup import drop_exact_duplicates
 from segmill.llm.mixing import mix_sources
 from segmill.llm.near_dedup import drop_near_duplicates
@@ -20,7 +21,8 @@ from segmill.sources.scratch import materialize
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops what the quality model rejects, which includes null and blank texts. Repeated rows share their fate."""
     model = QualityModel.fit(corpus.table(spark, sf_dir, "documents"), corpus.training_labels(spark, sf_dir))
-    return docs.where(model.score() >= corpus.QUALITY_THRESHOLD)
+    with small_batches(spark):
+        return materialize(docs.where(model.score() >= corpus.QUALITY_THRESHOLD))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

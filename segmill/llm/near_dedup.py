@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmill.llm.batches import text_slices
+from segmill.llm.batches import small_batches, text_slices
 from segmill.llm.columns import WORD
 from segmill.llm.components import component_roots
 from segmill.llm.minhash import MinHash, shingle_sets
@@ -38,7 +38,8 @@ _ROW_OVERHEAD = 64
 def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` (its smallest id) and ``kept``."""
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    sketches = materialize(_sketches(texts, minhash))
+    with small_batches(docs.sparkSession):
+        sketches = materialize(_sketches(texts, minhash))
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     classes = materialize(
         linkable.groupBy("fingerprint", "n_shingles", "buckets").agg(

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from segmill.llm.batches import Ragged, count_up, offsets_of, release_memory, text_slices
+from segmill.llm.batches import Ragged, count_up, offsets_of, release_memory, shared_heap, text_slices
 
-_SLICE_BYTES = 4 * 2**20
 _REMEMBERED_WORDS = 2**20
+_MOST_CHUNKS = 64
 _ID_LISTS = pa.large_list(pa.uint32())
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _PLAIN_WORD = f"^(?P<letters>[{_LETTERS}]+)(?P<marks>[.,;:!?#$%&*)]*)$"
@@ -31,13 +31,15 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         encoder = Encoder(definition)
         for batch in batches:
             done = 0
-            for texts in text_slices(batch["text"], _SLICE_BYTES):
+            for texts in text_slices(batch["text"]):
                 yield _pieces(batch["doc_id"].slice(done, len(texts)), encoder.encode(texts), max_length, end_id)
                 done += len(texts)
-                release_memory()
+        del encoder
+        release_memory()
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
@@ -74,29 +76,29 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._spelling = {ord(letter): self._as_the_model_sees(letter) for letter in _LETTERS}
-        self._words = _Memory(self._encode_words)
-        self._runs = _Memory(self._encode_respelled)
-        self._others = _Memory(self._encode_whole)
+        self._words, self._runs, self._others = _Memory(), _Memory(), _Memory()
         probe = pa.array([_PROBE])
         self.by_word = np.array_equal(self._encode_by_word(probe).values, self._encode_whole(probe).values)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of texts that aren't null, with no special tokens added."""
         if self.by_word:
-            return self._encode_by_word(texts)
+            with shared_heap():
+                return self._encode_by_word(texts)
         lists = self._encode_whole(texts)
         return Ragged(lists.offsets.to_numpy(), lists.values.to_numpy())
 
     def _encode_by_word(self, texts: pa.Array) -> Ragged:
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        lists = self._words(words.flatten())
+        lists = self._words.ids_of(words.flatten(), self._encode_words)
         return Ragged(lists.offsets.to_numpy()[words.offsets.to_numpy()], lists.values.to_numpy())
 
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
         letters, marks = pc.extract_regex(words, _PLAIN_WORD).flatten()
         respelled = " ".join(letters.fill_null("").to_pylist()).translate(self._spelling)
         runs = pc.split_pattern(pa.array([respelled]), " ").values[: len(words)]
-        halves = pa.concat_arrays([self._runs(runs), self._others(pc.coalesce(marks, words))])
+        heads = self._runs.ids_of(runs, self._encode_respelled)
+        halves = pa.concat_arrays([heads, self._others.ids_of(pc.coalesce(marks, words), self._encode_whole)])
         paired = halves.take(np.arange(len(halves)).reshape(2, -1).T.ravel())
         return pa.LargeListArray.from_arrays(paired.offsets.to_numpy()[::2], paired.values)
 
@@ -116,20 +118,33 @@ class Encoder:
 
 
 class _Memory:
-    """Encodes each distinct string once. It starts afresh when it holds too many."""
+    """Encodes each distinct string once. It starts afresh when it holds too many.
 
-    def __init__(self, encode: Callable[[pa.Array], pa.LargeListArray]) -> None:
-        self._encode = encode
+    Only the strings asked for go into a hash table. The remembered ones, which are far more, are looked up in it.
+    """
+
+    def __init__(self) -> None:
         self._forget()
 
-    def __call__(self, strings: pa.Array) -> pa.LargeListArray:
-        if len(self._strings) > _REMEMBERED_WORDS:
+    def ids_of(self, strings: pa.Array, encode: Callable[[pa.Array], pa.LargeListArray]) -> pa.LargeListArray:
+        if len(self._known) > _REMEMBERED_WORDS:
             self._forget()
-        known = len(self._strings)
-        numbered = pa.concat_arrays([self._strings, strings]).dictionary_encode()
-        self._strings = numbered.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encode(self._strings[known:])])
-        return self._ids.take(numbered.indices[known:])
+        numbered = strings.dictionary_encode()
+        numbers = pc.index_in(self._known["string"], numbered.dictionary)
+        old = numbers.drop_null().to_numpy()
+        new = np.delete(np.arange(len(numbered.dictionary)), old)
+        new_strings = numbered.dictionary.take(new)
+        new_ids = encode(new_strings)
+        ids = pa.concat_arrays([*self._known["ids"].filter(numbers.is_valid()).chunks, new_ids])
+        places = np.empty(len(ids), np.int32)
+        places[np.concatenate((old, new))] = np.arange(len(ids))
+        self._remember(new_strings, new_ids)
+        return ids.take(places[numbered.indices.to_numpy()])
+
+    def _remember(self, strings: pa.Array, ids: pa.LargeListArray) -> None:
+        self._known = pa.concat_tables([self._known, pa.table({"string": strings, "ids": ids})])
+        if self._known["ids"].num_chunks > _MOST_CHUNKS:
+            self._known = self._known.combine_chunks()
 
     def _forget(self) -> None:
-        self._strings, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+        self._known = pa.table({"string": pa.array([], pa.string()), "ids": pa.array([], _ID_LISTS)})
