@@ -24,11 +24,13 @@ class AccountSpread:
     """An ordinary account goes to one of ``parts`` tasks. Each ``hot`` one, and the rows without any, go to many.
 
     Copies of a row always share their part. If one row is ``copied_heavily``, copies are combined beforehand.
+    The tasks are ``mergeable`` if the whole ledger would fit one of them.
     """
 
     hot: tuple[int, ...]
     parts: int
     copied_heavily: bool
+    mergeable: bool = True
 
     @classmethod
     def probe(cls, ledger: DataFrame) -> "AccountSpread":
@@ -39,8 +41,9 @@ class AccountSpread:
         measured = sizes.withColumn("limit", _hot_limit(ledger, copies.agg(F.sum("count")).scalar()))
         hot = measured.where(F.col("rows") >= F.col("limit")).collect()
         ids = sorted(row.aid for row in hot if row.aid is not None)
-        parts = _tasks_for(ledger, max((row.rows for row in hot), default=0))
-        return cls(tuple(ids), parts, any(row.copies >= row.limit for row in hot))
+        sampled = max((row.rows for row in hot), default=0)
+        copied_heavily = any(row.copies >= row.limit for row in hot)
+        return cls(tuple(ids), _tasks_for(ledger, sampled), copied_heavily, _fits_one_task(sampled))
 
     def is_cut(self) -> Column:
         return F.col("aid").isNull() | F.col("aid").isin(list(self.hot))
@@ -48,11 +51,11 @@ class AccountSpread:
     def count_copies(self, ledger: DataFrame) -> DataFrame:
         """Each distinct row with its ``part`` and its number of ``copies``, partitioned by ``aid`` and ``part``."""
         part = F.when(self.is_cut(), F.pmod(F.hash(*ledger.columns), F.lit(self.parts))).otherwise(0)
-        return _tally(ledger.withColumn("part", part), ["aid", "part"], self.parts, self.copied_heavily)
+        return _tally(ledger.withColumn("part", part), ["aid", "part"], self.parts, self.mergeable, self.copied_heavily)
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Partitions rows that stem from ``count_copies`` by ``aid`` and ``part`` again, after they were stored."""
-        return _deal(rows, ["aid", "part"], self.parts)
+        return _deal(rows, ["aid", "part"], self.parts, self.mergeable)
 
     def to_every_part(self, accounts: DataFrame) -> DataFrame:
         """Each account once for each ``part`` that it has, to be joined without moving the ledger again."""
@@ -69,7 +72,7 @@ def tally_copies(rows: DataFrame, flags: Sequence[str] = ()) -> DataFrame:
     # Numbered columns can't clash with the sample's count, whatever the caller named them.
     copies = _sampled_copies(values.toDF(*(f"_{place}" for place in range(len(values.columns)))))
     size, copied_heavily = copies.agg(sampled, is_true(F.max("count") >= _hot_limit(rows, sampled))).first()
-    return _tally(rows, values.columns, _tasks_for(rows, size), copied_heavily, flags)
+    return _tally(rows, values.columns, _tasks_for(rows, size), _fits_one_task(size), copied_heavily, flags)
 
 
 def fits_session(rows: DataFrame) -> bool:
@@ -85,19 +88,23 @@ def _tasks_for(rows: DataFrame, sampled: int) -> int:
     return max(joins.shuffle_partitions(rows), math.ceil(sampled / joins.PROBE_FRACTION / ROWS_PER_TASK))
 
 
+def _fits_one_task(sampled: int) -> bool:
+    return sampled / joins.PROBE_FRACTION <= ROWS_PER_TASK
+
+
 def _hot_limit(rows: DataFrame, sampled: Column) -> Column:
     """From how many of the ``sampled`` rows on a key is too large to be left to one task."""
     per_task = F.least(sampled / joins.shuffle_partitions(rows), F.lit(joins.PROBE_FRACTION * ROWS_PER_TASK))
     return F.greatest(per_task / joins.PIECES_PER_TASK, F.lit(_LEAST_PROBED_ROWS))
 
 
-def _deal(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
-    """Where the session's partitions are enough, adaptive execution stays free to merge them."""
-    return rows.repartition(tasks, *keys) if tasks > joins.shuffle_partitions(rows) else rows.repartition(*keys)
+def _deal(rows: DataFrame, keys: Sequence[str], tasks: int, mergeable: bool) -> DataFrame:
+    """Naming the number of tasks stops adaptive execution from merging them by bytes, to millions of rows each."""
+    return rows.repartition(*keys) if mergeable else rows.repartition(tasks, *keys)
 
 
 def _tally(
-    rows: DataFrame, keys: Sequence[str], tasks: int, copied_heavily: bool, flags: Sequence[str] = ()
+    rows: DataFrame, keys: Sequence[str], tasks: int, mergeable: bool, copied_heavily: bool, flags: Sequence[str] = ()
 ) -> DataFrame:
     """Each distinct row with its number of ``copies`` and of true ``flags``, partitioned by ``keys``."""
     columns = [name for name in rows.columns if name not in flags]
@@ -105,7 +112,7 @@ def _tally(
     if copied_heavily:
         # Only copies from one input partition meet in a task. Combining them in place would hold the whole partition.
         local = [*columns, "_source"]
-        sourced = _deal(rows.withColumn("_source", F.spark_partition_id()), local, tasks)
+        sourced = _deal(rows.withColumn("_source", F.spark_partition_id()), local, tasks, mergeable)
         rows = sourced.groupBy(*local).agg(*counts).drop("_source")
         counts = [F.sum(name).alias(name) for name in ("copies", *flags)]
-    return _deal(rows, keys, tasks).groupBy(*columns).agg(*counts)
+    return _deal(rows, keys, tasks, mergeable).groupBy(*columns).agg(*counts)

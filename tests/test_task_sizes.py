@@ -86,3 +86,28 @@ def test_unrepeated_rows_are_found_in_small_tasks(spark, wallet, capsys):
     rows = ledger_steps.unrepeated_rows(spark, wallet.folder)
     assert ROWS / fewest_tasks(rows, capsys) < 2 * ROWS_PER_TASK
     assert_matches_sql(rows, ledger_steps.UNREPEATED_ROWS_SQL, wallet.folder)
+
+
+@pytest.fixture
+def many_merged_partitions(small_tasks, set_conf):
+    set_conf("spark.sql.shuffle.partitions", "40")
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (ledger_steps.scoring_transactions, ledger_steps.SCORING_TRANSACTIONS_SQL),
+        (ledger_steps.unrepeated_rows, ledger_steps.UNREPEATED_ROWS_SQL),
+    ],
+    ids=["by account", "by value"],
+)
+def test_small_tasks_are_not_merged_into_large_ones(spark, wallet, many_merged_partitions, query, statement):
+    rows = query(spark, wallet.folder)
+    assert largest_task(rows) < ROWS_PER_TASK
+    assert_matches_sql(rows, statement, wallet.folder)
+
+
+def test_rows_that_fit_one_task_are_still_merged(spark, wallet, many_merged_partitions, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 2 * ROWS)
+    assert ledger_steps.scoring_transactions(spark, wallet.folder).rdd.getNumPartitions() == 1
